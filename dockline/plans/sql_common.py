@@ -123,3 +123,49 @@ dim AS (
 
 def with_ctes(ctes: str, select: str) -> str:
     return f"WITH {ctes.strip()}\n{select.strip()}"
+
+
+# The existing dimension with the feed applied: current rows act as
+# observations at their valid_from; all other rows are kept.
+APPLIED_CTE = OBS_CTE + """,
+dd AS (SELECT DISTINCT * FROM dim_history),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY bike_point_id
+      ORDER BY valid_from DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST,
+               common_name DESC NULLS LAST, nb_docks DESC NULLS LAST,
+               installed DESC NULLS LAST, locked DESC NULLS LAST,
+               install_date DESC NULLS LAST, removal_date DESC NULLS LAST) AS rn
+    FROM dd WHERE bike_point_id IS NOT NULL AND valid_to IS NULL)
+  WHERE rn = 1
+),
+kept AS (SELECT * FROM dd EXCEPT SELECT * FROM cur),
+aseq0 AS (
+  SELECT bike_point_id, lat, lon, common_name, nb_docks, installed, locked,
+         install_date, removal_date, ord, extract_timestamp FROM obs
+  UNION ALL
+  SELECT bike_point_id, lat, lon, common_name, nb_docks, installed, locked,
+         install_date, removal_date, valid_from AS ord,
+         CAST(NULL AS TIMESTAMP) AS extract_timestamp FROM cur
+),
+aseq AS (
+  SELECT *, lag(locked) OVER w AS p_locked, lag(nb_docks) OVER w AS p_docks,
+         lag(removal_date) OVER w AS p_removal, row_number() OVER w AS rn
+  FROM aseq0
+  WINDOW w AS (PARTITION BY bike_point_id ORDER BY ord NULLS FIRST, extract_timestamp NULLS FIRST)
+),
+astarts AS (
+  SELECT * FROM aseq
+  WHERE rn = 1 OR locked IS DISTINCT FROM p_locked
+     OR nb_docks IS DISTINCT FROM p_docks OR removal_date IS DISTINCT FROM p_removal
+),
+applied AS (
+  SELECT * FROM kept
+  UNION ALL
+  SELECT bike_point_id, lat, lon, common_name, nb_docks, installed, locked,
+         install_date, removal_date, ord AS valid_from,
+         lead(ord) OVER (PARTITION BY bike_point_id
+                         ORDER BY ord NULLS FIRST, extract_timestamp NULLS FIRST) AS valid_to
+  FROM astarts
+)"""

@@ -15,6 +15,7 @@ from dockline.operators.incremental import append_fact as append_fact_op
 from dockline.operators.incremental import high_water_mark as hwm_op
 from dockline.plans.common import base_of, dimension_of, observations_of
 from dockline.plans.sql_common import (
+    APPLIED_CTE,
     BASE_CTE,
     DIM_CTE,
     DOCS_CTE,
@@ -259,3 +260,23 @@ def dim_change_log(spark: SparkSession, folder: str) -> DataFrame:
                             observations_of(spark, folder))
     return merge.change_log(before, after)
 
+
+
+SCD2_APPLY_SQL = with_ctes(APPLIED_CTE, "SELECT * FROM applied")
+
+DIM_CURRENT_SQL = with_ctes(APPLIED_CTE + """,
+op AS (SELECT DISTINCT bike_point_id, lat, lon, common_name, nb_docks, installed, locked,
+              install_date, removal_date, valid_from
+       FROM applied WHERE bike_point_id IS NOT NULL AND valid_to IS NULL),
+top AS (SELECT o.* FROM op o
+        WHERE o.valid_from IS NOT DISTINCT FROM
+              (SELECT max(valid_from) FROM op i WHERE i.bike_point_id = o.bike_point_id))""", """
+SELECT * FROM top WHERE bike_point_id IN
+  (SELECT bike_point_id FROM top GROUP BY bike_point_id HAVING count(*) = 1)""")
+
+DIM_CHANGE_LOG_SQL = with_ctes(APPLIED_CTE, """
+SELECT 'inserted' AS event, bike_point_id, valid_from, valid_to
+FROM (SELECT * FROM applied EXCEPT SELECT * FROM dd)
+UNION ALL
+SELECT 'removed' AS event, bike_point_id, valid_from, valid_to
+FROM (SELECT * FROM dd EXCEPT SELECT * FROM applied)""")
