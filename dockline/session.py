@@ -6,6 +6,7 @@ The library relies on three session settings:
   shift.
 * ``spark.sql.ansi.enabled=true``: label parsing fails loudly on a bad name.
 * adaptive execution, so shuffle partitions coalesce and skewed joins split.
+* one JSON parse per station document (see ``SESSION_CONF``).
 
 Jobs that write tables or cut lineage put their files under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``), never a machine-local
@@ -27,6 +28,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keep one JSON parse per document: without this, Catalyst splits a
+    # from_json whose fields are read separately into one parse per field.
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 

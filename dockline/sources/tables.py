@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline import spec
+from dockline.session import apply_conf
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,6 +17,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table; pins the session settings the jobs depend on."""
+    apply_conf(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
