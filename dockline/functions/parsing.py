@@ -24,21 +24,26 @@ def label_of(filename: Column) -> Column:
 
 
 def snapshot_time(filename: Column, strict: bool = True) -> Column:
-    """Snapshot time of a bare feed file name, ``yyyy-MM-dd_HH-mm-ss.json``.
+    """Snapshot time of a feed file name, ``yyyy-MM-dd_HH-mm-ss.json``.
 
-    Strict parsing fails the job on a name that does not fit; otherwise the
-    result is NULL for such names.
+    Only the last path segment counts, so landing-relative names such as
+    ``zone_07/2024-01-05_13-00-00.json`` work too. Strict parsing fails the
+    job on a name that does not fit; otherwise the result is NULL for such
+    names.
     """
-    label = label_of(filename)
+    label = label_of(F.regexp_extract(filename, r"([^/]*)$", 1))
     if strict:
         return F.to_timestamp_ntz(label, F.lit(LABEL_FORMAT))
     return F.try_to_timestamp(label, F.lit(LABEL_FORMAT)).cast("timestamp_ntz")
 
 
 def path_snapshot_time(path: Column) -> Column:
-    """Snapshot time found in the last segment of a landing-relative path."""
-    segment = F.regexp_extract(path, r"([^/]*)$", 1)
-    label = F.regexp_extract(segment, LABEL_REGEX, 1)
+    """Snapshot time of the last label found in a landing-relative path.
+
+    Feed files carry the label in their own name; snapshot folders written
+    by the sink carry it in a folder name. A path without a label fails.
+    """
+    label = F.regexp_extract(path, ".*" + LABEL_REGEX, 1)
     return F.to_timestamp_ntz(label, F.lit(LABEL_FORMAT))
 
 

@@ -15,7 +15,8 @@ docs AS (
          json_extract_string(json, '$.commonName') AS common_name,
          CASE WHEN json_type(json, '$.additionalProperties') = 'ARRAY'
               THEN json_extract(json, '$.additionalProperties') END AS bag,
-         strptime(replace(filename, '.json', ''), '%Y-%m-%d_%H-%M-%S') AS extract_timestamp
+         strptime(replace(regexp_extract(filename, '[^/]*$'), '.json', ''),
+                  '%Y-%m-%d_%H-%M-%S') AS extract_timestamp
   FROM station_raw
 )"""
 
