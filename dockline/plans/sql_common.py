@@ -23,12 +23,12 @@ docs AS (
 # One row per kept property entry.
 PROPS_CTE = DOCS_CTE + r""",
 entries AS (
-  SELECT d.landed_at, d.bike_point_id, d.lat, d.lon, d.common_name, d.extract_timestamp,
-         unnest(json_extract(d.bag, '$[*]')) AS entry
+  SELECT d.landed_at, d.filename, d.bike_point_id, d.lat, d.lon, d.common_name,
+         d.extract_timestamp, unnest(json_extract(d.bag, '$[*]')) AS entry
   FROM docs d WHERE d.bag IS NOT NULL
 ),
 props AS (
-  SELECT landed_at, bike_point_id, lat, lon, common_name, extract_timestamp,
+  SELECT landed_at, filename, bike_point_id, lat, lon, common_name, extract_timestamp,
          json_extract_string(entry, '$.key') AS key,
          json_extract_string(entry, '$.value') AS value,
          TRY_CAST(regexp_replace(json_extract_string(entry, '$.modified'),
@@ -170,3 +170,30 @@ applied AS (
                          ORDER BY ord NULLS FIRST, extract_timestamp NULLS FIRST) AS valid_to
   FROM astarts
 )"""
+
+
+# Base built per load (distinct landed_at), with each load's mark: the
+# newest snapshot in the fact table before that load.
+LOADS_CTE = PROPS_CTE + f""",
+lpivot AS (
+  SELECT landed_at, filename, bike_point_id, lat, lon, common_name, extract_timestamp, modified,
+  {PIVOT_SQL_COLUMNS}
+  FROM props
+  GROUP BY landed_at, filename, bike_point_id, lat, lon, common_name, extract_timestamp, modified
+),
+lbase AS (
+  SELECT landed_at, filename, bike_point_id, lat, lon, common_name, extract_timestamp, modified,
+  {CAST_SQL_COLUMNS}
+  FROM lpivot
+),
+lmax AS (SELECT landed_at, max(extract_timestamp) AS m FROM lbase GROUP BY landed_at),
+lmark AS (
+  SELECT landed_at,
+         greatest(coalesce((SELECT max(extract_timestamp) FROM fact_history),
+                           TIMESTAMP '1900-01-01 00:00:00'),
+                  coalesce(max(m) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING
+                                        AND 1 PRECEDING), TIMESTAMP '1900-01-01 00:00:00')) AS mark
+  FROM lmax
+),
+lfact AS (SELECT b.*, k.mark, coalesce(b.extract_timestamp > k.mark, false) AS passed
+          FROM lbase b JOIN lmark k USING (landed_at))"""
