@@ -179,8 +179,10 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     marked = base.join(marks, on=base["landed_at"].eqNullSafe(marks["landed_at"])).drop(
         marks["landed_at"])
     passed = F.coalesce(F.col(TS) > F.col("mark"), F.lit(False))
-    fact = marked.where(passed).select(*spec.FACT_COLUMNS)
+    fact = marked.where(passed).select(*spec.FACT_COLUMNS).persist()
+    fact_rows = fact.count()
     _write_partition(fact.withColumn("batch_id", F.lit(n).cast("bigint")), silver.fact)
+    fact.unpersist()
     skipped = marked.where(~passed).groupBy("filename", TS).agg(
         F.count(F.lit(1)).alias("skipped_rows"), F.max("mark").alias("mark"))
     _write_partition(skipped.withColumn("batch_id", F.lit(n).cast("bigint")), silver.skipped)
@@ -190,7 +192,6 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     dim_closed, dim_opened = _refresh_dimension(spark, silver, base, n)
     hook("dimension", n)
 
-    fact_rows = spark.read.parquet(f"{silver.fact}/batch_id={n}").count()
     counts = base.agg(
         F.count(F.lit(1)).alias("base_rows"),
         F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_key_rows"),
