@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dockline import spec
 from dockline.functions.parsing import (
     feed_date,
-    snapshot_time,
+    path_snapshot_time,
     strict_cast,
     zoneless_timestamp,
 )
@@ -37,8 +37,9 @@ def project_station(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pull id, coordinates, name, property bag and snapshot time from raw.
 
     ``lat`` and ``lon`` accept numbers and numeric strings; other values are
-    NULL. The snapshot time comes from the file name and a name that does
-    not fit fails the job. ``keep`` names raw columns to carry along.
+    NULL. The snapshot time is the last ``yyyy-MM-dd_HH-mm-ss`` label in the
+    file's landing-relative name (its own name for feed files, a folder
+    name for the snapshot sink's output); a name without one fails the job. ``keep`` names raw columns to carry along.
     """
     doc = parse_document(F.col("json"))
     return raw.select(
@@ -48,7 +49,7 @@ def project_station(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         doc.getField("lon").try_cast("double").alias("lon"),
         doc.getField("commonName").alias("common_name"),
         doc.getField("additionalProperties").alias("properties"),
-        snapshot_time(F.col("filename")).alias("extract_timestamp"),
+        path_snapshot_time(F.col("filename")).alias("extract_timestamp"),
     )
 
 
