@@ -25,6 +25,20 @@ def _as_cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+_KEY = "_seq_key"
+
+
+def _keyed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """Add the internal key and bucket columns.
+
+    The key is wrapped in a one-field struct: a struct holding NULL is not
+    NULL and equals another such struct, so rows with a NULL key form one
+    sequence and still join back on plain equality, which keeps the join
+    co-partitioned with the window that precedes it.
+    """
+    return df.withColumn(_KEY, F.struct(F.col(key).alias("k"))).withColumn(_BKT, bucket)
+
+
 def with_neighbour(df: DataFrame, key: str, order: Sequence[str],
                    cols: Sequence[str], bucket: Column,
                    direction: str = "previous",
@@ -41,8 +55,8 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str],
         "prev_" if direction == "previous" else "next_")
     ordering = _as_cols(order)
     carried = list(cols) + ["_seq_exists"]
-    d = df.withColumn(_BKT, bucket).withColumn("_seq_exists", F.lit(True))
-    w = Window.partitionBy(key, _BKT).orderBy(*ordering)
+    d = _keyed(df, key, bucket).withColumn("_seq_exists", F.lit(True))
+    w = Window.partitionBy(_KEY, _BKT).orderBy(*ordering)
     shift = F.lag if direction == "previous" else F.lead
     for c in carried:
         d = d.withColumn(f"_seq_in_{c}", shift(F.col(c)).over(w))
@@ -51,14 +65,14 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str],
     # row of the nearest non-empty bucket before (or after) it.
     edge = F.max_by if direction == "previous" else F.min_by
     summary = (
-        d.groupBy(key, _BKT)
+        d.groupBy(_KEY, _BKT)
         .agg(edge(F.struct(*[F.col(c) for c in carried]),
                   F.struct(*ordering)).alias("_seq_edge"))
     )
-    wb = Window.partitionBy(key).orderBy(F.col(_BKT))
+    wb = Window.partitionBy(_KEY).orderBy(F.col(_BKT))
     summary = summary.select(
-        key, _BKT, shift(F.col("_seq_edge")).over(wb).alias("_seq_carry"))
-    d = d.join(summary, on=[key, _BKT], how="left")
+        _KEY, _BKT, shift(F.col("_seq_edge")).over(wb).alias("_seq_carry"))
+    d = d.join(summary, on=[_KEY, _BKT], how="left")
 
     out = d
     for c in carried:
@@ -71,7 +85,7 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str],
         )
     out = out.withColumn(prefix + "exists",
                          F.coalesce(F.col(prefix + "exists"), F.lit(False)))
-    drop = [_BKT, "_seq_exists", "_seq_carry"] + [f"_seq_in_{c}" for c in carried]
+    drop = [_KEY, _BKT, "_seq_exists", "_seq_carry"] + [f"_seq_in_{c}" for c in carried]
     return out.drop(*drop)
 
 
@@ -79,19 +93,19 @@ def with_running_sum(df: DataFrame, key: str, order: Sequence[str],
                      value: Column, bucket: Column, name: str) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order``, inclusive."""
     ordering = _as_cols(order)
-    d = df.withColumn(_BKT, bucket).withColumn("_seq_v", value)
-    w = (Window.partitionBy(key, _BKT).orderBy(*ordering)
+    d = _keyed(df, key, bucket).withColumn("_seq_v", value)
+    w = (Window.partitionBy(_KEY, _BKT).orderBy(*ordering)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_seq_local", F.sum("_seq_v").over(w))
-    totals = d.groupBy(key, _BKT).agg(F.sum("_seq_v").alias("_seq_total"))
-    wb = (Window.partitionBy(key).orderBy(F.col(_BKT))
+    totals = d.groupBy(_KEY, _BKT).agg(F.sum("_seq_v").alias("_seq_total"))
+    wb = (Window.partitionBy(_KEY).orderBy(F.col(_BKT))
           .rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select(
-        key, _BKT,
+        _KEY, _BKT,
         F.coalesce(F.sum("_seq_total").over(wb), F.lit(0)).alias("_seq_before"))
-    d = d.join(totals, on=[key, _BKT], how="left")
+    d = d.join(totals, on=[_KEY, _BKT], how="left")
     d = d.withColumn(name, F.col("_seq_before") + F.coalesce(F.col("_seq_local"), F.lit(0)))
-    return d.drop(_BKT, "_seq_v", "_seq_local", "_seq_before")
+    return d.drop(_KEY, _BKT, "_seq_v", "_seq_local", "_seq_before")
 
 
 def day_bucket(ts: Column) -> Column:

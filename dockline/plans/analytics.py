@@ -505,11 +505,10 @@ def vanished_stations(spark: SparkSession, folder: str) -> DataFrame:
     docs = project_station(read_raw(spark, folder), keep=("filename",))
     latest = latest_full_snapshot(docs)
     base = base_of(spark, folder).where(F.col(KEY).isNotNull())
-    seen = base.groupBy(KEY).agg(
-        F.max(TS).alias("last_seen"),
-        F.max((F.col(TS) == latest).cast("int")).alias("_in_latest"))
+    seen = base.groupBy(KEY).agg(F.max(TS).alias("last_seen"))
+    listed = base.where(F.col(TS) == latest).select(KEY).distinct()
     open_ids = dimension_of(spark, folder).where(F.col("valid_to").isNull()).select(KEY).distinct()
-    v = seen.join(open_ids, on=KEY).where(F.col("_in_latest") == 0)
+    v = seen.join(open_ids, on=KEY).join(listed, on=KEY, how="left_anti")
     return v.select(KEY, "last_seen", _hours(F.col("last_seen"), latest).alias("hours_missing"))
 
 

@@ -20,6 +20,7 @@ from dockline.streaming.refresh import (
     init_silver,
     read_fact,
     read_log,
+    read_or_empty,
     run_once,
 )
 
@@ -48,7 +49,8 @@ def late_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose base rows never reached the fact table, and the mark that
     kept them out."""
     silver = _run_stream(spark, folder, "late")
-    skipped = spark.read.parquet(silver.skipped)
+    skipped = read_or_empty(spark, silver.skipped, "filename string, extract_timestamp timestamp_ntz, "
+                            "skipped_rows bigint, mark timestamp_ntz")
     return skipped.groupBy("filename").agg(
         F.max("extract_timestamp").alias("extract_timestamp"),
         F.sum("skipped_rows").alias("skipped_rows"),

@@ -14,6 +14,7 @@ from dockline.plans.sql_common import BASE_CTE, with_ctes
 from dockline.session import work_dir
 from dockline.sources.tables import table_path
 from dockline.streaming import aggregates as agg
+from dockline.streaming.refresh import read_or_empty
 
 
 def _await(q) -> None:
@@ -45,7 +46,8 @@ def stream_dedup_raw(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "dedup")
     _await(agg.start_dedup(spark, table_path(folder, "station_raw"), f"{root}/out",
                            f"{root}/_checkpoints/dedup"))
-    return spark.read.parquet(f"{root}/out").select("filename", "json", "landed_at")
+    return read_or_empty(spark, f"{root}/out",
+                         "filename string, json string, landed_at timestamp_ntz")
 
 
 STREAM_DEDUP_RAW_SQL = """
@@ -56,8 +58,9 @@ def stream_late_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose snapshot label is older than one received before them."""
     root = work_dir(spark, "late-files")
     _await(agg.start_late_file_alerts(spark, table_path(folder, "station_raw"), root))
-    return spark.read.parquet(f"{root}/alerts").select(
-        "filename", "snapshot_time", "landed_at", F.col("lag_seconds").cast("bigint"))
+    alerts = read_or_empty(spark, f"{root}/alerts", "filename string, snapshot_time timestamp_ntz, "
+                           "landed_at timestamp_ntz, lag_seconds bigint")
+    return alerts.select("filename", "snapshot_time", "landed_at", "lag_seconds")
 
 
 STREAM_LATE_FILE_ALERTS_SQL = """
@@ -76,4 +79,5 @@ def stream_windowed_availability(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "windows")
     _await(agg.start_windowed_availability(spark, table_path(folder, "station_raw"),
                                            f"{root}/out", f"{root}/_checkpoints/windows"))
-    return spark.read.parquet(f"{root}/out")
+    return read_or_empty(spark, f"{root}/out", "window_start timestamp_ntz, window_end timestamp_ntz, "
+                         "bike_point_id string, observations bigint, avg_bikes double")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockline.functions.parsing import snapshot_time
 from dockline.operators.base import build_base, parse_document
-from dockline.streaming.refresh import _exists, raw_stream
+from dockline.streaming.refresh import _exists, raw_stream, read_or_empty
 
 KEY = "bike_point_id"
 TS = "extract_timestamp"
@@ -86,7 +86,9 @@ def start_network_totals(spark: SparkSession, raw_path: str, root: str,
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/totals").select(
+    return read_or_empty(spark, f"{root}/totals", (
+        "extract_timestamp timestamp_ntz, stations bigint, standard_bikes bigint, "
+        "e_bikes bigint, empty_docks bigint")).select(
         TS, "stations", "standard_bikes", "e_bikes", "empty_docks")
 
 

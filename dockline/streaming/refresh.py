@@ -89,17 +89,13 @@ def _write_partition(df: DataFrame, path: str) -> None:
 
 
 def read_base(spark: SparkSession, silver: Silver, upto: int | None = None) -> DataFrame:
-    df = spark.read.schema(spec.BASE_DDL + ", landed_at TIMESTAMP_NTZ, filename STRING, "
-                           "batch_id BIGINT").parquet(silver.base) \
-        if _exists(spark, silver.base) else None
-    if df is None:
-        return spark.createDataFrame([], spec.BASE_DDL + ", landed_at TIMESTAMP_NTZ, "
-                                         "filename STRING, batch_id BIGINT")
+    df = read_or_empty(spark, silver.base, spec.BASE_DDL + ", landed_at TIMESTAMP_NTZ, "
+                                           "filename STRING, batch_id BIGINT")
     return df if upto is None else df.where(F.col("batch_id") <= upto)
 
 
 def read_fact(spark: SparkSession, silver: Silver) -> DataFrame:
-    return spark.read.schema(spec.FACT_DDL + ", batch_id BIGINT").parquet(silver.fact)
+    return read_or_empty(spark, silver.fact, spec.FACT_DDL + ", batch_id BIGINT")
 
 
 def read_dimension(spark: SparkSession, silver: Silver, version: int | None = None) -> DataFrame:
@@ -116,6 +112,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path`` with schema ``ddl``; empty if it holds no
+    data files yet (a table that has only ever received empty writes)."""
+    if _exists(spark, path):
+        try:
+            return spark.read.schema(ddl).parquet(path)
+        except Exception:
+            pass
+    return spark.createDataFrame([], ddl)
+
+
 def init_silver(spark: SparkSession, silver: Silver, fact: DataFrame | None = None,
                 dimension: DataFrame | None = None) -> None:
     """Start the tables: fact and dimension from existing ones (or empty),
