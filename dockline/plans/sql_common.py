@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs.
+"""SQL building blocks shared by the SQL statements of the jobs.
 
 They are DuckDB SQL over the feed's tables registered as views under their
 own names, and they state the same rules as the DataFrame code, in plain

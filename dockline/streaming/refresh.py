@@ -243,7 +243,7 @@ def _refresh_dimension(spark: SparkSession, silver: Silver, base: DataFrame,
     # already seen for it (or repeats a snapshot already seen).
     check = obs.join(seen, KEY, "left").groupBy(KEY).agg(
         F.max(F.coalesce((F.col(TS) <= F.col("last_ts")) | (F.col("ord") <= F.col("last_ord")),
-                         F.lit(False)).cast("int")).alias("_late"))
+                         F.lit(False)).cast("int")).alias("_late")).persist()
     late = check.where(F.col("_late") == 1).select(KEY)
     touched = check.select(KEY)
     fast_ids = check.where(F.col("_late") == 0).select(KEY)
@@ -252,10 +252,12 @@ def _refresh_dimension(spark: SparkSession, silver: Silver, base: DataFrame,
     untouched = keyed.join(touched, KEY, "left_anti").unionByName(
         prev.where(F.col(KEY).isNull()))
     fast = scd2_apply(keyed.join(fast_ids, KEY, "left_semi"), obs.join(fast_ids, KEY, "left_semi"))
-    initial = read_dimension(spark, silver, INITIAL).join(late, KEY, "left_semi")
-    history = read_base(spark, silver, upto=n).select(*spec.BASE_COLUMNS).join(late, KEY, "left_semi")
-    rebuilt = scd2_apply(initial, collapse_observations(history))
-    new_dim = untouched.unionByName(fast).unionByName(rebuilt)
+    new_dim = untouched.unionByName(fast)
+    if not late.isEmpty():
+        initial = read_dimension(spark, silver, INITIAL).join(late, KEY, "left_semi")
+        history = read_base(spark, silver, upto=n).select(*spec.BASE_COLUMNS).join(
+            late, KEY, "left_semi")
+        new_dim = new_dim.unionByName(scd2_apply(initial, collapse_observations(history)))
     new_dim.write.mode("overwrite").parquet(silver.version("dimension", n))
 
     new_seen = seen.unionByName(obs.groupBy(KEY).agg(
@@ -264,14 +266,16 @@ def _refresh_dimension(spark: SparkSession, silver: Silver, base: DataFrame,
     new_seen.write.mode("overwrite").parquet(silver.version("seen", n))
     obs.unpersist()
 
-    before = prev.distinct()
-    after = read_dimension(spark, silver, n)
+    # Only touched stations can change; compare their rows alone.
+    before = prev.join(touched, KEY, "left_semi").distinct()
+    after = read_dimension(spark, silver, n).join(touched, KEY, "left_semi")
     gone = before.subtract(after)
     added = after.subtract(before)
     attrs = [c for c in spec.DIM_COLUMNS if c != "valid_to"]
     closed = _closed(gone, added, attrs)
     n_closed = closed.count()
     n_added = added.count()
+    check.unpersist()
     return n_closed, n_added - n_closed
 
 
