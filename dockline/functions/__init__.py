@@ -2,6 +2,7 @@
 
 from dockline.functions.parsing import (
     feed_date,
+    format_label,
     label_of,
     snapshot_time,
     strict_cast,

@@ -23,6 +23,11 @@ def label_of(filename: Column) -> Column:
     return F.replace(filename, F.lit(".json"), F.lit(""))
 
 
+def format_label(ts: Column) -> Column:
+    """A snapshot time as its file label, ``yyyy-MM-dd_HH-mm-ss``."""
+    return F.date_format(ts, LABEL_FORMAT)
+
+
 def snapshot_time(filename: Column, strict: bool = True) -> Column:
     """Snapshot time of a feed file name, ``yyyy-MM-dd_HH-mm-ss.json``.
 

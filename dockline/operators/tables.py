@@ -29,9 +29,19 @@ def truncate(spark: SparkSession, path: str) -> None:
 
 
 def append(df: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path`` (columns by name)."""
     df.write.mode("append").parquet(path)
 
 
+def replace(df: DataFrame, path: str) -> None:
+    """Store a query result at ``path``, replacing the table there.
+
+    ``df`` must not read ``path`` itself; write to a new version with
+    ``write_version`` for tables that are read while being replaced.
+    """
+    df.write.mode("overwrite").parquet(path)
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     v = version if version is not None else latest_version(spark, root)
     if v is None:

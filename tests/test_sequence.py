@@ -41,3 +41,21 @@ def test_running_sum_matches_window(spark):
     got = with_running_sum(df, "k", ["ts", "i"], F.coalesce("v", F.lit(0)),
                            bucket=day_bucket(F.col("ts")), name="s")
     assert {(r.k, r.i): r.s for r in got.collect()} == want
+
+
+def test_type2_plan_never_windows_by_station_alone(spark):
+    """Row-level windows of the dimension build partition by station and day;
+    only the per-day summaries (one row per station and day) are windowed
+    by station."""
+    import re
+    from dockline import spec
+    from dockline.operators.observations import collapse_observations
+    from dockline.operators.scd2 import scd2_rebuild
+    base = spark.createDataFrame([], spec.BASE_DDL)
+    plan = scd2_rebuild(collapse_observations(base))._jdf.queryExecution().executedPlan().toString()
+    windows = [ln for ln in plan.splitlines() if "Window [" in ln]
+    row_level = [ln for ln in windows if "AS _seq_in_" in ln]
+    summaries = [ln for ln in windows if "AS _seq_carry" in ln]
+    assert row_level and summaries and len(row_level) + len(summaries) == len(windows)
+    for ln in row_level:
+        assert re.search(r"windowspecdefinition\(_seq_key#\d+, _seq_bucket#\d+, ", ln), ln
