@@ -85,7 +85,11 @@ def merge_update_matched(dim: DataFrame, source: DataFrame) -> DataFrame:
     tracked column gets ``valid_to`` = the earliest ``valid_from`` among
     those source rows; ``candidates`` counts them, so rows that several
     source rows would update are visible instead of silently multiplied.
-    Other rows are unchanged (``candidates`` = 0).
+    Other rows are unchanged (``candidates`` = 0). Repeated rows stay
+    repeated.
+
+    Identical dimension rows are handled once (keyed by a struct of all
+    their columns, in which NULLs compare equal) and repeated at the end.
     """
     src = (source.where(F.col(KEY).isNotNull())
            .groupBy(KEY, *TRACKED)
@@ -93,16 +97,18 @@ def merge_update_matched(dim: DataFrame, source: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("_n")))
     src = src.select(*[F.col(c).alias(f"_s_{c}") for c in [KEY] + TRACKED],
                      "_from", "_n")
-    d = dim.select(*spec.DIM_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
-    pairs = d.join(src, on=d[KEY] == src[f"_s_{KEY}"], how="inner").where(
+    rows = (dim.select(F.struct(*spec.DIM_COLUMNS).alias("_row"))
+            .groupBy("_row").agg(F.count(F.lit(1)).alias("_mult")))
+    flat = rows.select("_row", "_mult", *[F.col(f"_row.{c}").alias(c) for c in [KEY] + TRACKED])
+    pairs = flat.join(src, flat[KEY] == src[f"_s_{KEY}"], "inner").where(
         any_differs(TRACKED, prefix="_s_"))
     per_row = pairs.groupBy("_row").agg(F.min("_from").alias("_close"),
                                         F.sum("_n").alias("candidates"))
-    out = d.join(per_row, on="_row", how="left")
+    out = rows.join(per_row, "_row", "left").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_mult").cast("int"))))
     return out.select(
-        *CONFIG, "valid_from",
-        F.when(F.col("_close").isNotNull(), F.col("_close"))
-        .otherwise(F.col("valid_to")).alias("valid_to"),
+        *[F.col(f"_row.{c}").alias(c) for c in CONFIG], F.col("_row.valid_from").alias("valid_from"),
+        F.coalesce(F.col("_close"), F.col("_row.valid_to")).alias("valid_to"),
         F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
     )
 

@@ -280,3 +280,14 @@ FROM (SELECT * FROM applied EXCEPT SELECT * FROM dd)
 UNION ALL
 SELECT 'removed' AS event, bike_point_id, valid_from, valid_to
 FROM (SELECT * FROM dd EXCEPT SELECT * FROM applied)""")
+
+_DIFFERS = """n.bike_point_id = d.bike_point_id
+  AND (d.locked IS DISTINCT FROM n.locked OR d.nb_docks IS DISTINCT FROM n.nb_docks
+       OR d.removal_date IS DISTINCT FROM n.removal_date)"""
+
+MERGE_UPDATE_MATCHED_SQL = with_ctes(_SRC_CTE, f"""
+SELECT d.bike_point_id, d.lat, d.lon, d.common_name, d.nb_docks, d.installed, d.locked,
+       d.install_date, d.removal_date, d.valid_from,
+       coalesce((SELECT min(n.valid_from) FROM src n WHERE {_DIFFERS}), d.valid_to) AS valid_to,
+       (SELECT count(*) FROM src n WHERE {_DIFFERS}) AS candidates
+FROM dim_history d""")
