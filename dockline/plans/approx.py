@@ -54,3 +54,9 @@ def heavy_hitter_stations(spark: SparkSession, folder: str,
     counts = ids.groupBy(KEY).agg(F.count(F.lit(1)).alias("docs_approx"))
     total = ids.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("docs_approx") > total * F.lit(share))
+
+
+HEAVY_HITTER_STATIONS_SQL = """
+WITH c AS (SELECT json_extract_string(json, '$.id') AS bike_point_id, count(*) AS docs_approx
+           FROM station_raw WHERE json_extract_string(json, '$.id') IS NOT NULL GROUP BY 1)
+SELECT * FROM c WHERE docs_approx > 0.05 * (SELECT sum(docs_approx) FROM c)"""

@@ -112,3 +112,16 @@ SELECT CAST(floor(lat * 100) AS BIGINT) AS cell_lat, CAST(floor(lon * 100) AS BI
        count(*) AS stations, coalesce(sum(nb_docks), 0) AS docks
 FROM dim WHERE valid_to IS NULL AND lat IS NOT NULL AND lon IS NOT NULL
 GROUP BY 1, 2""")
+
+
+STATION_PROXIMITY_COMPONENTS_SQL = "WITH RECURSIVE" + with_ctes(DIM_CTE + f""",
+p AS (SELECT bike_point_id AS id, lat, lon FROM dim
+      WHERE valid_to IS NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+e AS (SELECT a.id AS x, b.id AS y FROM p a JOIN p b ON a.id <> b.id
+      WHERE {_HAVERSINE_SQL.format(a='a', b='b')} < 300),
+reach(src, dst) AS (
+  SELECT id, id FROM p
+  UNION
+  SELECT r.src, e.y FROM reach r JOIN e ON r.dst = e.x
+)""", """
+SELECT src AS bike_point_id, min(dst) AS component, count(*) AS size FROM reach GROUP BY src""")[4:]
