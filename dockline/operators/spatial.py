@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.geo import EARTH_RADIUS_M, chord_for_metres, haversine_m, unit_vector
+from dockline.session import checkpoint_root
 
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
@@ -123,6 +124,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     spread along edges as minima until nothing changes; lineage is cut with
     reliable checkpoints in the session's checkpoint folder.
     """
+    checkpoint_root(vertices.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct()

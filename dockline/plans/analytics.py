@@ -523,3 +523,31 @@ FROM base
 WHERE bike_point_id IN (SELECT bike_point_id FROM dim WHERE valid_to IS NULL)
 GROUP BY bike_point_id
 HAVING count(*) FILTER (WHERE extract_timestamp = (SELECT t FROM lf)) = 0""")
+
+
+def station_rebalancing_needs(spark: SparkSession, folder: str,
+                              target_fill: float = 0.5) -> DataFrame:
+    """Bikes to deliver (positive) or collect (negative) per station and hour
+    of day to bring its typical availability to ``target_fill`` of capacity.
+
+    Typical availability is the mean bike count of the station's observations
+    in that hour of day; capacity is the mean dock count there. Only hours
+    with known bikes and a positive capacity count.
+    """
+    obs = observations_of(spark, folder).withColumn("bikes", bikes()).where(
+        F.col("bikes").isNotNull() & (F.col("nb_docks") > 0))
+    per = obs.groupBy(KEY, F.hour(TS).alias("hour")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg("bikes").alias("avg_bikes"),
+        F.avg("nb_docks").alias("avg_docks"))
+    target = F.col("avg_docks") * F.lit(target_fill)
+    return per.select(KEY, "hour", "observations", "avg_bikes", "avg_docks",
+                      F.round(target - F.col("avg_bikes")).cast("bigint").alias("bikes_to_move"))
+
+
+STATION_REBALANCING_NEEDS_SQL = with_ctes(OBS_CTE, f"""
+SELECT bike_point_id, CAST(hour(extract_timestamp) AS INTEGER) AS hour, count(*) AS observations,
+       avg({_BIKES_SQL}) AS avg_bikes, avg(nb_docks) AS avg_docks,
+       CAST(round(avg(nb_docks) * 0.5 - avg({_BIKES_SQL})) AS BIGINT) AS bikes_to_move
+FROM obs WHERE {_BIKES_SQL} IS NOT NULL AND nb_docks > 0
+GROUP BY 1, 2""")
