@@ -114,7 +114,10 @@ def start_dedup(spark: SparkSession, raw_path: str, out_path: str, checkpoint: s
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
         newest = rows["landed_at"].max()
         if not state.exists:
             first = rows.loc[[rows["landed_at"].idxmin()], ["filename", "json", "landed_at"]]
