@@ -92,3 +92,25 @@ def test_sink_round_trip(spark):
 def test_raw_rows_keep_document_text(spark, landing_dir):
     rows = raw_rows(explode_documents(read_lines(spark, landing_dir))).collect()
     assert {json.loads(r.json).get("id") for r in rows} == {"a", 7, "solo", "sp+ace"}
+
+
+def test_inbox_takes_json_once_and_cleans_up_only_taken_files(spark):
+    from dockline.streaming.ingest import start_inbox
+    work = tempfile.mkdtemp(prefix="dockline-inbox-")
+    inbox = os.path.join(work, "inbox")
+    _write(inbox, "a/2024-03-05_13-00-00.json", json.dumps([{"id": "a"}]))
+    _write(inbox, "a/2024-03-05_13-00-00.json.tmp", '[{"id"')
+    _write(inbox, "a/_manifest.csv", "x\n")
+    for _ in range(2):
+        q = start_inbox(spark, inbox, os.path.join(work, "taken"), os.path.join(work, "ckpt"),
+                        cleanup=True)
+        q.awaitTermination()
+        _write(inbox, "a/2024-03-05_14-00-00.json", json.dumps([{"id": "b"}]))
+    q = start_inbox(spark, inbox, os.path.join(work, "taken"), os.path.join(work, "ckpt"),
+                    cleanup=True)
+    q.awaitTermination()
+    taken = sorted(r.filename for r in spark.read.parquet(os.path.join(work, "taken")).collect())
+    assert taken == ["a/2024-03-05_13-00-00.json", "a/2024-03-05_14-00-00.json"]
+    left = sorted(os.listdir(os.path.join(inbox, "a")))
+    assert "_manifest.csv" in left and "2024-03-05_13-00-00.json.tmp" in left
+    assert "2024-03-05_13-00-00.json" not in left
