@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from dockline import spec
 from dockline.functions.parsing import feed_date, label_of, snapshot_time
-from dockline.operators.base import flatten_properties as flatten_op
 from dockline.operators.base import parse_document, project_station
 from dockline.operators.base import build_fact
 from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum

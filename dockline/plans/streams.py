@@ -8,7 +8,6 @@ the result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockline.plans.sql_common import BASE_CTE, with_ctes
 from dockline.session import work_dir
