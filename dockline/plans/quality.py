@@ -418,6 +418,8 @@ def dim_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     nd = distinct_rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_distinct"))
     iv = distinct_rows.where(F.col("valid_from").isNotNull()
                              & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+    # A tie-break among events at the same instant; the pair total does not
+    # depend on how ties are ordered, so any unique value will do.
     iv = iv.withColumn("_tb", F.monotonically_increasing_id())
     starts = iv.select(KEY, F.col("valid_from").alias("_t"), F.lit(1).alias("_type"), "_tb",
                        F.lit(1).alias("_d"))
