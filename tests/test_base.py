@@ -87,3 +87,14 @@ def test_numeric_string_coordinates_and_odd_names(spark):
 def test_plan_has_no_python_udf(spark):
     plan = _base(spark, {FILE: [doc()]})._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_one_shuffle_when_input_has_enough_splits(spark):
+    rows = raw_rows({FILE: [doc(station=f"S{i}") for i in range(32)]})
+    cores = spark.sparkContext.defaultParallelism
+    raw = spark.createDataFrame(rows, RAW_DDL).repartition(cores * 2)
+    raw = spark.createDataFrame(raw.rdd, raw.schema)
+    plan = build_base(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "RoundRobinPartitioning" not in plan
+    assert build_base(raw).count() == 32
