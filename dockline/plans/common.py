@@ -23,3 +23,19 @@ def observations_of(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_of(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 dimension rebuilt from all of the folder's observations."""
     return scd2_rebuild(observations_of(spark, folder))
+
+
+def publish(spark: SparkSession, df: DataFrame, name: str,
+            metrics: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` in a new work folder and return it read back.
+
+    ``metrics`` (a small DataFrame of counts) is stored beside the table as
+    ``_metrics``, for example the rows an incremental load skipped.
+    """
+    from dockline.operators.tables import replace
+    from dockline.session import work_dir
+    root = work_dir(spark, name)
+    replace(df, f"{root}/{name}")
+    if metrics is not None:
+        replace(metrics, f"{root}/_metrics")
+    return spark.read.schema(df.schema).parquet(f"{root}/{name}")

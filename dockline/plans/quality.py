@@ -15,7 +15,7 @@ from dockline.functions.parsing import feed_date, label_of, snapshot_time
 from dockline.operators.base import parse_document, project_station
 from dockline.operators.base import build_fact
 from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum
-from dockline.plans.common import base_of
+from dockline.plans.common import base_of, publish
 from dockline.plans.sql_common import BASE_CTE, DOCS_CTE, feed_date_sql, with_ctes
 from dockline.plans.tables import append_fact
 from dockline.sources.tables import read_dim_history, read_fact_history, read_raw
@@ -290,8 +290,19 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_bad_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows that would fail or vanish in the base build, with reasons."""
-    return quarantine_split(read_raw(spark, folder))[1]
+    """Raw rows that would fail or vanish in the base build, with reasons.
+
+    The quarantine is written as its own table and the load continues with
+    the clean rows: base is built from them and written beside it.
+    """
+    from dockline.operators.base import build_base
+    from dockline.operators.tables import replace
+    from dockline.session import work_dir
+    clean, bad = quarantine_split(read_raw(spark, folder))
+    root = work_dir(spark, "quarantine")
+    replace(bad, f"{root}/quarantine")
+    replace(build_base(clean), f"{root}/base")
+    return spark.read.schema(bad.schema).parquet(f"{root}/quarantine")
 
 
 QUARANTINE_BAD_DOCUMENTS_SQL = """
@@ -475,8 +486,9 @@ def repair_dimension(dim: DataFrame) -> DataFrame:
 
 
 def dim_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The existing dimension rewritten into valid type-2 form."""
-    return repair_dimension(read_dim_history(spark, folder))
+    """The existing dimension rewritten into valid type-2 form, written as the
+    new dimension table."""
+    return publish(spark, repair_dimension(read_dim_history(spark, folder)), "dimension")
 
 
 DIM_REPAIR_SQL = """

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from dockline.operators import base as base_ops
 from dockline.operators import merge, scd2
-from dockline.operators.incremental import append_fact as append_fact_op
 from dockline.operators.incremental import high_water_mark as hwm_op
-from dockline.plans.common import base_of, dimension_of, observations_of
+from dockline.operators.incremental import past_mark, skipped_by_mark
+from dockline.operators.observations import collapse_observations, null_key_rows
+from dockline.plans.common import base_of, dimension_of, observations_of, publish
 from dockline.plans.sql_common import (
     APPLIED_CTE,
     BASE_CTE,
@@ -22,7 +23,10 @@ from dockline.plans.sql_common import (
     PROPS_CTE,
     with_ctes,
 )
+from dockline.session import work_dir
 from dockline.sources.tables import read_dim_history, read_fact_history, read_raw
+from dockline.spec import FACT_COLUMNS, FACT_DDL
+from dockline.streaming.refresh import read_or_empty
 
 
 # -- raw documents --------------------------------------------------------
@@ -79,16 +83,20 @@ FROM props GROUP BY bike_point_id, extract_timestamp, modified""")
 # -- base and fact --------------------------------------------------------
 
 def build_base(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed base table built from every raw document."""
-    return base_of(spark, folder)
+    """The typed base table built from every raw document, written as a table.
+
+    A flag or counter that does not cast fails the job.
+    """
+    return publish(spark, base_of(spark, folder), "base")
 
 
 BUILD_BASE_SQL = with_ctes(BASE_CTE, "SELECT * FROM base")
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The availability fact: one row per base row, counts as they are."""
-    return base_ops.build_fact(base_of(spark, folder))
+    """The availability fact: one row per base row, counts as they are,
+    written as a table."""
+    return publish(spark, base_ops.build_fact(base_of(spark, folder)), "fact")
 
 
 BUILD_FACT_SQL = with_ctes(BASE_CTE, """
@@ -108,9 +116,23 @@ FROM fact_history"""
 
 
 def append_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The existing fact table plus base snapshots newer than its mark."""
-    return append_fact_op(read_fact_history(spark, folder),
-                          base_of(spark, folder))
+    """The existing fact table plus base snapshots newer than its mark.
+
+    The existing table is copied to a work folder and the new rows are
+    appended as their own batch partition (so a replay adds nothing); the
+    base rows the mark kept out are counted beside the table.
+    """
+    fact = read_fact_history(spark, folder)
+    base = base_of(spark, folder).persist()
+    root = work_dir(spark, "fact")
+    path = f"{root}/fact"
+    for batch_id, rows in ((-1, fact), (0, past_mark(base, fact))):
+        (rows.select(*FACT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+    skipped_by_mark(base, fact).write.mode("overwrite").parquet(f"{root}/_metrics")
+    base.unpersist()
+    return read_or_empty(spark, path, FACT_DDL).select(*FACT_COLUMNS)
 
 
 APPEND_FACT_SQL = with_ctes(BASE_CTE, """
@@ -127,8 +149,9 @@ WHERE extract_timestamp > (SELECT coalesce(max(extract_timestamp),
 # -- dimension ------------------------------------------------------------
 
 def build_dim_initial(spark: SparkSession, folder: str) -> DataFrame:
-    """One open row per distinct configuration, dated by its first sighting."""
-    return merge.build_dim_initial(base_of(spark, folder))
+    """One open row per distinct configuration, dated by its first sighting,
+    written as the dimension table."""
+    return publish(spark, merge.build_dim_initial(base_of(spark, folder)), "dimension")
 
 
 _CONFIG = ("bike_point_id, lat, lon, common_name, nb_docks, installed, locked, "
@@ -158,17 +181,26 @@ SELECT {_CONFIG}, max(modified) AS last_modified FROM base GROUP BY {_CONFIG}"""
 
 
 def scd2_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 station history from all observations."""
-    return dimension_of(spark, folder)
+    """Type-2 station history from all observations, written as the dimension
+    table; base rows left out for a NULL station id are counted beside it."""
+    base = base_of(spark, folder).persist()
+    dim = scd2.scd2_rebuild(collapse_observations(base))
+    out = publish(spark, dim, "dimension", metrics=null_key_rows(base))
+    base.unpersist()
+    return out
 
 
 SCD2_REBUILD_SQL = with_ctes(DIM_CTE, "SELECT * FROM dim")
 
 
 def scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """The existing dimension with the feed's observations merged in."""
-    return scd2.scd2_apply(read_dim_history(spark, folder),
-                           observations_of(spark, folder))
+    """The existing dimension with the feed's observations merged in, written
+    as the new dimension table; NULL-id base rows are counted beside it."""
+    base = base_of(spark, folder).persist()
+    applied = scd2.scd2_apply(read_dim_history(spark, folder), collapse_observations(base))
+    out = publish(spark, applied, "dimension", metrics=null_key_rows(base))
+    base.unpersist()
+    return out
 
 
 def changed_versions_join(spark: SparkSession, folder: str) -> DataFrame:
