@@ -43,10 +43,8 @@ FROM o GROUP BY 1""")
 def stream_dedup_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows without repeats of a document already ingested from the same file."""
     root = work_dir(spark, "dedup")
-    _await(agg.start_dedup(spark, table_path(folder, "station_raw"), f"{root}/out",
-                           f"{root}/_checkpoints/dedup"))
-    return read_or_empty(spark, f"{root}/out",
-                         "filename string, json string, landed_at timestamp_ntz")
+    _await(agg.start_dedup(spark, table_path(folder, "station_raw"), root))
+    return agg.read_dedup(spark, root)
 
 
 STREAM_DEDUP_RAW_SQL = """

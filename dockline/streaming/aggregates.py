@@ -4,8 +4,8 @@
   per-batch merge into a day-partitioned state table (late rows update
   their own snapshot; nothing is dropped for lateness).
 * ``start_dedup``: drops raw rows repeating a document already ingested
-  from the same file, with keyed state that expires after a retention
-  period of event time.
+  from the same file, with a keyed state table whose entries stop counting
+  after a retention period of landing time.
 * ``start_late_file_alerts``: flags files whose snapshot label is older
   than one already received.
 * ``start_windowed_availability``: hourly event-time windows of mean bikes
@@ -96,54 +96,50 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # -- de-duplication -------------------------------------------------------
 
-def start_dedup(spark: SparkSession, raw_path: str, out_path: str, checkpoint: str,
-                retention: str = "30 days", available_now: bool = True,
-                interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
-    """Keep the first arrival of each (filename, json) pair.
-
-    State is keyed by file and a SHA-256 of the document text and holds a
-    single flag; it expires once event time (``landed_at``) has passed the
-    key's last arrival by ``retention``, which bounds the state.
+def dedup_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                retention: str = "30 days") -> None:
+    """Keep the first arrival of each (filename, json) pair in one batch.
+
+    Copies are reduced to their first arrival per key with a map-side
+    combined aggregate, so a document repeated many times costs one row per
+    partition. Keys already seen in earlier batches are dropped with an
+    anti-join against the keyed state table; state older than ``retention``
+    (by landing time, behind the newest arrival so far) is ignored, which
+    bounds it. Output and state are written per batch partition, so a
+    replayed batch writes the same rows again.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    seconds = _interval_seconds(spark, retention)
-
-    def first_arrival(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        newest = rows["landed_at"].max()
-        if not state.exists:
-            first = rows.loc[[rows["landed_at"].idxmin()], ["filename", "json", "landed_at"]]
-            state.update((True,))
-            yield first
-        expiry = int((pd.Timestamp(newest).value // 1_000_000) + seconds * 1000)
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-
-    rows = (raw_stream(spark, raw_path, max_files)
-            .withColumn("_key", F.sha2(F.col("json"), 256))
-            .withColumn("_event", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_event", retention))
-    out = rows.groupBy("filename", "_key").applyInPandasWithState(
-        first_arrival, outputStructType="filename string, json string, landed_at timestamp_ntz",
-        stateStructType="seen boolean", outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout)
-    w = (out.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start(out_path)
+    out_path, state_path = f"{root}/out", f"{root}/_state"
+    keyed = batch.select("filename", "json", "landed_at",
+                         F.sha2(F.col("json"), 256).alias("_key"))
+    firsts = keyed.groupBy("filename", "_key").agg(
+        F.min_by(F.struct("json", "landed_at"), F.col("landed_at")).alias("_f"))
+    firsts = firsts.select("filename", "_key", "_f.json", "_f.landed_at")
+    state_ddl = "filename string, _key string, landed_at timestamp_ntz, batch_id bigint"
+    state = read_or_empty(spark, state_path, state_ddl).where(F.col("batch_id") < batch_id)
+    horizon = state.agg(F.max("landed_at")).scalar() - F.expr(f"INTERVAL {retention}")
+    live = state.where(F.col("landed_at") >= horizon).select("filename", "_key")
+    new = firsts.join(live, ["filename", "_key"], "left_anti").persist()
+    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+    for df, path in ((new.select("filename", "json", "landed_at", tag), out_path),
+                     (new.select("filename", "_key", "landed_at", tag), state_path)):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+    new.unpersist()
+
+
+def start_dedup(spark: SparkSession, raw_path: str, root: str, retention: str = "30 days",
+                available_now: bool = True, interval: str = "1 minute",
+                max_files: int | None = None) -> StreamingQuery:
+    """Stream the raw table, keeping the first arrival of each (filename, json)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dedup_batch(batch.sparkSession, root, batch, batch_id, retention)
+    return _start(raw_stream(spark, raw_path, max_files), handle,
+                  f"{root}/_checkpoints/dedup", available_now, interval)
 
 
-def _interval_seconds(spark: SparkSession, text: str) -> int:
-    start = F.lit("2000-01-01 00:00:00").cast("timestamp")
-    return int(spark.range(1).select(
-        F.unix_seconds(start + F.expr(f"INTERVAL {text}")) - F.unix_seconds(start)).first()[0])
+def read_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return read_or_empty(spark, f"{root}/out", "filename string, json string, "
+                         "landed_at timestamp_ntz").select("filename", "json", "landed_at")
 
 
 # -- late file alerts ------------------------------------------------------

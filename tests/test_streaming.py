@@ -99,3 +99,21 @@ def test_crash_after_each_write_recovers(spark):
         a, b = read_dimension(spark, clean), read_dimension(spark, crashed)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert len(fired) == 3
+
+
+def test_dedup_keeps_first_arrival_across_batches_and_replays(spark):
+    import datetime as dt
+    from dockline import spec
+    from dockline.streaming.aggregates import dedup_batch, read_dedup
+    root = tempfile.mkdtemp(prefix="dockline-dedup-")
+    t = [dt.datetime(2024, 3, 5, h) for h in range(6)]
+    # Made-up documents: the same text arrives in several loads and twice in one.
+    b0 = [('{"id":"a"}', "f1.json", t[1]), ('{"id":"a"}', "f1.json", t[0]),
+          ('{"id":"b"}', "f1.json", t[1])]
+    b1 = [('{"id":"a"}', "f1.json", t[3]), ('{"id":"a"}', "f2.json", t[3]),
+          ('{"id":"c"}', "f1.json", t[4])]
+    for n, rows in ((0, b0), (1, b1), (1, b1)):
+        dedup_batch(spark, root, spark.createDataFrame(rows, spec.RAW_DDL), n)
+    got = sorted((r.filename, r.json, r.landed_at.hour) for r in read_dedup(spark, root).collect())
+    assert got == [("f1.json", '{"id":"a"}', 0), ("f1.json", '{"id":"b"}', 1),
+                   ("f1.json", '{"id":"c"}', 4), ("f2.json", '{"id":"a"}', 3)]
