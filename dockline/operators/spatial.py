@@ -120,9 +120,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = 1000, checkpoint_every: int = 4) -> DataFrame:
     """Label every vertex with the least vertex id of its connected component.
 
-    ``vertices`` has ``id``; ``edges`` has ``a``, ``b`` (undirected). Labels
-    spread along edges as minima until nothing changes; lineage is cut with
-    reliable checkpoints in the session's checkpoint folder.
+    ``vertices`` has ``id``; ``edges`` has ``a``, ``b`` (undirected). Each
+    round a vertex takes the least label among itself and its neighbours,
+    then the label of its label (pointer jumping), so long chains collapse
+    in a number of rounds logarithmic in their length. Labels are always
+    ids of the same component and the least one is a fixed point, so the
+    rounds end with every vertex labelled by its component's least id.
+    Lineage is cut with reliable checkpoints in the session's checkpoint
+    folder.
     """
     checkpoint_root(vertices.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -132,11 +137,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(
             F.col("a").alias("id"), F.col("label").alias("offer"))
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "id", "left").select(
+        step = labels.join(best, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
+            F.col("label").alias("_old"))
+        hop = step.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
+        new = step.join(hop, step["label"] == hop["_via"], "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
+            "_old")
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        changed = new.where(F.col("_changed")).limit(1).count() > 0
+        changed = new.where(F.col("label") != F.col("_old")).limit(1).count() > 0
         labels = new.select("id", "label")
         if not changed:
             return labels
