@@ -14,8 +14,8 @@ confirmed on the full sets.
 
 Groups of near copies are never expanded into all pairs. In each band bucket
 every set is first compared with two members only. What these links leave in
-different components is then compared across components, so no link that
-could join two components is skipped.
+different components is then compared across components inside blocks of the
+bucket, and only links that join two components leave the task.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ SIMILARITY_PERCENT = 75
 REGISTERS = 256
 BAND_ROWS = 5
 MANTISSA_BITS = 10
+# Members of a band bucket that one task compares with one another.
+BLOCK_MEMBERS = 1024
 # Five standard deviations of the estimate at the threshold.
 ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 
@@ -149,6 +151,12 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(pack, "node long, shingles binary")
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets of hashes reach the similarity."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= SIMILARITY_PERCENT * (len(x) + len(y) - both)
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the pairs (a, b), those whose full sets are similar enough."""
     def side(table, key, name):
@@ -165,9 +173,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= SIMILARITY_PERCENT * (len(x) + len(y) - both))
+                keep.append(_alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     near = pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b") \
@@ -176,6 +182,37 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
         .mapInArrow(confirm, "a long, b long")
 
 
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Similar pairs of one block of a band bucket that join two components.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    node, label, block = (table.column(c).to_numpy() for c in ("node", "label", "block"))
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+    size = np.array([len(s) for s in sets])
+    regs = np.stack([registers(s) for s in sets])
+    keys = band_keys(regs).view(np.int64)
+    band = int(np.flatnonzero(keys[0] == table.column("key")[0].as_py())[0])
+    across = table.column("i")[0] != table.column("j")[0]
+    values, label = np.unique(label, return_inverse=True)
+    largest = np.bincount(label).argmax()
+    joined = np.arange(len(values))
+    found = []
+    for x in np.flatnonzero(label != largest):
+        near = (label != label[x]) & ((label == largest) | (np.arange(len(node)) > x))
+        near &= 100 * np.minimum(size, size[x]) >= SIMILARITY_PERCENT * np.maximum(size, size[x])
+        if across:
+            near &= block != block[x]
+        at = np.flatnonzero(near)
+        at = at[(keys[at] == keys[x]).argmax(axis=1) == band]
+        at = at[estimated_similarity(regs[at], regs[x]) >= SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN]
+        for y in at:
+            if joined[label[x]] != joined[label[y]] and _alike(sets[x], sets[y]):
+                joined[joined == joined[label[y]]] = joined[label[x]]
+                found.append((node[x], node[y]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents linked by chains of similar shingle sets.
 
@@ -186,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     judged on their own text. Other columns are ignored.
     """
     sketched = staged(sketch_documents(docs), "sketches")
-    bands = sketched.where(F.col("node").isNotNull()).select("node", "n_shingles", F.explode("bands").alias("key"))
+    bands = sketched.where(F.col("node").isNotNull()).select("node", F.explode("bands").alias("key"))
     shared = bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .where(F.col("low") < F.col("high"))
     members = staged(bands.join(shared, "key").distinct(), "band-members")
@@ -198,24 +235,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(ids.withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"), "left_semi")
     sets = staged(full_sets(texts).join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
 
-    def links(pairs):
-        return staged(_similar(pairs, sketches, sets), "links")
-
     stars = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    found = links(stars)
+    found = staged(_similar(stars, sketches, sets), "links")
     labels = connected_components(nodes.withColumnRenamed("node", "id"), found)
 
-    labelled = members.join(labels.withColumnRenamed("id", "node"), "node").select("key", "node", "n_shingles", "label")
-    parted = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    labelled = staged(labelled.join(parted.select("key"), "key", "left_semi"), "open-bands")
-    other = labelled.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "label")))
-    across = labelled.join(other, "key").where(
-        (F.col("label") < F.col("label_b"))
-        & (100 * F.least("n_shingles", "n_shingles_b") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "n_shingles_b"))) \
-        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct() \
-        .join(stars, ["a", "b"], "left_anti")
-    more = links(across)
+    labelled = members.join(labels.withColumnRenamed("id", "node"), "node").select("key", "node", "label")
+    parted = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")) \
+        .where("low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+    blocks = labelled.join(parted, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .select("key", "node", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    more = staged(blocks.join(sets, "node").groupBy("key", "i", "j").applyInArrow(_joining_links, "a long, b long"), "links")
     labels = connected_components(nodes.withColumnRenamed("node", "id"), found.unionByName(more))
 
     grouped = sketched.select("doc_id", "n_shingles", "node").join(labels.withColumnRenamed("id", "node"), "node", "left") \
