@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm.text_blocks import text_blocks, word_codes, word_ranges
+from dockline.llm.text_blocks import staged, text_blocks, word_codes, word_ranges
 from dockline.sources.tables import read_table
 
 GROUP = 32
 VOCABULARY = GROUP * GROUP
 BUCKETS = 256  # of the vocabulary, for words that are not frequent
-HIDDEN = 32
+HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 4096
@@ -35,9 +35,15 @@ _SHAPES = {"context": (len(OFFSETS), VOCABULARY + 1, HIDDEN), "bias": (HIDDEN,),
            "member": (GROUP, HIDDEN, GROUP), "member_bias": (GROUP, GROUP)}
 
 
-def initial_weights() -> dict[str, np.ndarray]:
+def initial_weights(share: np.ndarray) -> dict[str, np.ndarray]:
+    """Small random weights, with biases that predict each token by its share of the corpus."""
     rng = np.random.default_rng(5)
-    return {k: rng.normal(0, 0.0 if "bias" in k else 0.1, shape).astype(np.float32) for k, shape in _SHAPES.items()}
+    w = {k: rng.normal(0, 0.1, shape).astype(np.float32) for k, shape in _SHAPES.items()}
+    groups = share.reshape(GROUP, GROUP)
+    w["bias"][:] = 0
+    w["group_bias"][:] = np.log(groups.sum(axis=1))
+    w["member_bias"][:] = np.log(groups / groups.sum(axis=1, keepdims=True))
+    return w
 
 
 def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -61,10 +67,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame) -> np.ndarray:
-    """Codes of the most frequent words, sorted; at most VOCABULARY - BUCKETS."""
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(VOCABULARY - BUCKETS).collect()
-    return np.sort(np.array([row.word for row in top], np.int64).view(np.uint64))
+def learn_vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the most frequent words, sorted, and the share of each token id in all documents."""
+    counts = staged(count_words(docs), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    top = sorted((np.uint64(row.word % 2**64), row.n)
+                 for row in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - BUCKETS).collect())
+    share = np.full(VOCABULARY, (total - sum(n for _, n in top) + 1) / BUCKETS)
+    share[:VOCABULARY - BUCKETS] = 0.5  # ids that no word has
+    share[:len(top)] = [n for _, n in top]
+    return np.array([code for code, _ in top], np.uint64), share / share.sum()
 
 
 def token_blocks(column: pa.Array, vocabulary: np.ndarray):
@@ -72,26 +84,34 @@ def token_blocks(column: pa.Array, vocabulary: np.ndarray):
     for lo, hi, data, offsets in text_blocks(column):
         starts, ends, first = word_ranges(data, offsets)
         codes = word_codes(data, starts, ends)
-        ids = (VOCABULARY - BUCKETS + codes % np.uint64(BUCKETS)).astype(np.int64)
+        ids = (VOCABULARY - BUCKETS + codes % np.uint64(BUCKETS)).astype(np.int16)
         if len(vocabulary):
             place = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
-            ids = np.where(vocabulary[place] == codes, place, ids)
+            ids = np.where(vocabulary[place] == codes, place.astype(np.int16), ids)
         row = np.repeat(np.arange(hi - lo), np.diff(first))
         at = np.arange(len(ids))
-        context = np.full((len(OFFSETS), len(ids)), VOCABULARY)  # beyond either end of the text
+        context = np.full((len(OFFSETS), len(ids)), VOCABULARY, np.int16)  # beyond either end of the text
         for k, offset in enumerate(OFFSETS):
             inside = (at + offset >= first[row]) & (at + offset < first[row + 1])
             context[k, inside] = ids[at[inside] + offset]
         yield lo, hi, ids, context, first
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen(scores: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the target under a softmax of each row; ``scores`` turn into probabilities."""
+    picked = scores[np.arange(len(target)), target]
+    np.exp(scores, out=scores)  # weights stay small, so this cannot overflow
+    total = scores.sum(axis=1)
+    scores /= total[:, None]
+    return picked - np.log(total), scores
 
 
 def _hidden(w: dict[str, np.ndarray], context: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(w["context"][k][context[k]] for k in range(len(OFFSETS))) + w["bias"])
+    h = w["context"][0].take(context[0], axis=0)
+    for k in range(1, len(OFFSETS)):
+        h += w["context"][k].take(context[k], axis=0)
+    h += w["bias"]
+    return np.tanh(h, out=h)
 
 
 def _by_group(ids: np.ndarray):
@@ -104,12 +124,12 @@ def _by_group(ids: np.ndarray):
 def log_probabilities(w: dict[str, np.ndarray], ids: np.ndarray, context: np.ndarray) -> np.ndarray:
     """Log-probability of each token given its context."""
     out = np.zeros(len(ids))
-    for lo in range(0, len(ids), 16 * BATCH):
-        own = ids[lo:lo + 16 * BATCH]
-        h = _hidden(w, context[:, lo:lo + 16 * BATCH])
-        part = _log_softmax(h @ w["group"] + w["group_bias"])[np.arange(len(own)), own // GROUP]
+    for lo in range(0, len(ids), BATCH):
+        own = ids[lo:lo + BATCH]
+        h = _hidden(w, context[:, lo:lo + BATCH])
+        part, _ = _chosen(h @ w["group"] + w["group_bias"], own // GROUP)
         for g, at in _by_group(own):
-            part[at] += _log_softmax(h[at] @ w["member"][g] + w["member_bias"][g])[np.arange(len(at)), own[at] % GROUP]
+            part[at] += _chosen(h[at] @ w["member"][g] + w["member_bias"][g], own[at] % GROUP)[0]
         out[lo:lo + len(own)] = part
     return out
 
@@ -118,13 +138,13 @@ def train_step(w: dict[str, np.ndarray], ids: np.ndarray, context: np.ndarray, r
     """One step of gradient descent on a batch of tokens, in place."""
     h = _hidden(w, context)
     n, rate = len(ids), np.float32(rate)
-    error = np.exp(_log_softmax(h @ w["group"] + w["group_bias"]))
+    _, error = _chosen(h @ w["group"] + w["group_bias"], ids // GROUP)
     error[np.arange(n), ids // GROUP] -= 1
     back = error @ w["group"].T
     w["group"] -= rate / n * (h.T @ error)
     w["group_bias"] -= rate / n * error.sum(axis=0)
     for g, at in _by_group(ids):
-        error = np.exp(_log_softmax(h[at] @ w["member"][g] + w["member_bias"][g]))
+        _, error = _chosen(h[at] @ w["member"][g] + w["member_bias"][g], ids[at] % GROUP)
         error[np.arange(len(at)), ids[at] % GROUP] -= 1
         back[at] += error @ w["member"][g].T
         w["member"][g] -= rate / n * (h[at].T @ error)
@@ -140,9 +160,9 @@ def train_step(w: dict[str, np.ndarray], ids: np.ndarray, context: np.ndarray, r
         w["context"][k][token[first]] -= rate * np.add.reduceat(back[order], first) / np.sqrt(n * count).astype(np.float32)
 
 
-def train(docs: DataFrame, vocabulary: np.ndarray) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, vocabulary: np.ndarray, share: np.ndarray) -> dict[str, np.ndarray]:
     """Weights trained on all documents: one part of them per round, averaged over tasks."""
-    weights = initial_weights()
+    weights = initial_weights(share)
     texts = docs.select("text", F.pmod(F.xxhash64("text"), F.lit(ROUNDS)).alias("round"))
     for r in range(ROUNDS):
         start = _flat(weights)
@@ -172,8 +192,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Natural logarithms. A null or empty text has no tokens, the sum 0 and a null
     mean. Repeated rows get equal scores; other columns are ignored.
     """
-    vocabulary = learn_vocabulary(docs)
-    weights = train(docs, vocabulary)
+    vocabulary, share = learn_vocabulary(docs)
+    weights = train(docs, vocabulary, share)
 
     def score(batches):
         for batch in batches:
