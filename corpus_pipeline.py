@@ -7,8 +7,9 @@ own, so that a lost executor repeats part of a stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockline.llm import divergence_rules, hyperminhash
+from dockline.llm import byte_bpe, contextual_pii, divergence_rules, hyperminhash, string_tiling
 from dockline.llm.text_blocks import staged
 from dockline.sources.tables import read_table
 
@@ -23,9 +24,32 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return hyperminhash.deduplicate(docs)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold an item of the ``benchmark`` table."""
+    return string_tiling.decontaminate(docs, read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data in the texts by its kind; ``n_chars``, if there, follows the text."""
+    clean = contextual_pii.redact(docs)
+    if "n_chars" not in clean.columns:
+        return clean
+    kind = clean.schema["n_chars"].dataType
+    return clean.withColumn("n_chars", F.length("text").cast(kind)).select(*docs.columns)
+
+
+def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every text, as packed little-endian 32-bit integers, and the text they decode to."""
+    out = byte_bpe.encode_documents(docs, byte_bpe.default_rank_file())
+    return out.select("doc_id", "n_tokens", "ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("personal data", personal_data),
+    ("tokens", tokens),
 ]
 
 
