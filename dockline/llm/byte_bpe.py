@@ -119,7 +119,10 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-_loaded = cache(ByteBpe)  # one model per worker and vocabulary
+@cache
+def _loaded(rank_lines: bytes) -> ByteBpe:
+    """One model per worker and vocabulary."""
+    return ByteBpe(rank_lines)
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
