@@ -41,7 +41,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, as packed little-endian 32-bit integers, and the text they decode to."""
     out = byte_bpe.encode_documents(docs, byte_bpe.default_rank_file())
-    return out.select("doc_id", "n_tokens", "ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+    return out.select("doc_id", "n_tokens", "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
