@@ -89,6 +89,6 @@ def feed_date(text: Column) -> Column:
     )
     iso = F.try_to_date(text, "yyyy-MM-dd")
     return (
-        F.when(text.rlike(r"^[0-9]+$"), epoch_day)
-        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), iso)
+        F.when(text.rlike(r"\A[0-9]+\z"), epoch_day)
+        .when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso)
     )

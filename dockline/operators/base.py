@@ -33,24 +33,14 @@ def parse_document(json_text: Column) -> Column:
     return F.from_json(json_text, spec.DOCUMENT_SCHEMA)
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Spread raw rows over all cores when the scan yields fewer splits.
+def property_bag(doc: Column) -> Column:
+    """The property entries of a parsed document; NULL if it has no array of them.
 
-    JSON parsing is the costliest per-row step. A raw table stored as a few
-    large files (or one row group) scans as fewer tasks than there are
-    cores; a round-robin repartition then lets every core parse. With many
-    input splits, as at scale, the plan is left alone.
+    Every element is parsed on its own. One that is not an object gives an
+    entry without a key and leaves the others as they are.
     """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    # The always-true non-deterministic guard keeps the optimizer from
-    # pushing filters on parsed fields (such as a non-NULL station id)
-    # back below the repartition, which would parse in the scan task.
-    spread = raw.repartition(cores)
-    return spread.withColumn("json", F.when(F.rand(0) >= 0, F.col("json")))
+    return F.transform(doc.getField("additionalProperties"),
+                       lambda e: F.from_json(e, spec.PROPERTY_SCHEMA))
 
 
 def project_station(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -62,13 +52,13 @@ def project_station(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     name for the snapshot sink's output); a name without one fails the job. ``keep`` names raw columns to carry along.
     """
     doc = parse_document(F.col("json"))
-    return spread_for_parsing(raw).select(
+    return raw.select(
         *keep,
         doc.getField("id").alias("bike_point_id"),
         doc.getField("lat").try_cast("double").alias("lat"),
         doc.getField("lon").try_cast("double").alias("lon"),
         doc.getField("commonName").alias("common_name"),
-        doc.getField("additionalProperties").alias("properties"),
+        property_bag(doc).alias("properties"),
         path_snapshot_time(F.col("filename")).alias("extract_timestamp"),
     )
 

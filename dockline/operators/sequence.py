@@ -109,5 +109,8 @@ def with_running_sum(df: DataFrame, key: str, order: Sequence[str],
 
 
 def day_bucket(ts: Column) -> Column:
-    """Default bucket: the calendar day of a timestamp."""
-    return F.to_date(ts)
+    """Default bucket: the calendar day of a timestamp.
+
+    Rows without a time come first in every order, so they share the first day.
+    """
+    return F.coalesce(F.to_date(ts), F.date_from_unix_date(F.lit(-719162)))

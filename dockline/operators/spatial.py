@@ -63,7 +63,7 @@ def pairs_within(points: DataFrame, metres: float) -> DataFrame:
 
 def k_nearest(queries: DataFrame, candidates: DataFrame, k: int,
               exclude_self: bool = True, start_metres: float = 300.0,
-              growth: float = 16.0) -> DataFrame:
+              growth: float = 2.0) -> DataFrame:
     """The ``k`` nearest candidates of every query point, exactly.
 
     Both inputs have ``id``, ``lat``, ``lon`` (non-NULL). Returns ``id``,

@@ -58,6 +58,12 @@ def file_count(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getFileCount())
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def compact(spark: SparkSession, root: str, target_bytes: int = 128 << 20) -> int:
     """Rewrite the newest version of a versioned table into files of about
     ``target_bytes``, as the next version; returns that version.
@@ -69,9 +75,7 @@ def compact(spark: SparkSession, root: str, target_bytes: int = 128 << 20) -> in
     if v is None:
         raise FileNotFoundError(f"no committed version under {root}")
     src = f"{root}/v={v}"
-    fs, p = _fs(spark, src)
-    size = int(fs.getContentSummary(p).getLength())
-    files = max(1, math.ceil(size / target_bytes))
+    files = max(1, math.ceil(table_bytes(spark, src) / target_bytes))
     write_version(spark.read.parquet(src).repartition(files), root, v + 1)
     return v + 1
 

@@ -7,12 +7,12 @@ share of the rows is combined map-side rather than in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline import spec
 from dockline.functions.parsing import feed_date, label_of, snapshot_time
-from dockline.operators.base import parse_document, project_station
+from dockline.operators.base import parse_document, project_station, property_bag
 from dockline.operators.base import build_fact
 from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum
 from dockline.plans.common import base_of, publish
@@ -29,7 +29,7 @@ def _entries(raw: DataFrame, keep=("filename",)) -> DataFrame:
     doc = parse_document(F.col("json"))
     return raw.select(
         *keep, doc.getField("id").alias(KEY),
-        F.explode(doc.getField("additionalProperties")).alias("e"),
+        F.explode(property_bag(doc)).alias("e"),
     ).select(*keep, KEY, F.col("e.key").alias("key"), F.col("e.value").alias("value"),
              F.col("e.modified").alias("modified"))
 
@@ -251,6 +251,11 @@ SELECT extract_timestamp, count(*) AS rows, min(g) AS min_lag_s, max(g) AS max_l
 FROM l GROUP BY 1""")
 
 
+def _is_number(text: Column) -> Column:
+    """Whether the text is a plain decimal number; "NaN" and "1d" are none, though they cast."""
+    return F.coalesce(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.lit(False))
+
+
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (clean, quarantine).
 
@@ -258,7 +263,7 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     make it fail or vanish in the base build, with sorted reason codes.
     """
     doc = parse_document(F.col("json"))
-    bag = doc.getField("additionalProperties")
+    bag = property_bag(doc)
     keys = F.transform(bag, lambda e: e.getField("key"))
     kept = F.filter(keys, lambda k: k.isNotNull() & ~k.isin(*spec.EXCLUDED_KEYS))
 
@@ -270,8 +275,8 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     counters = [k for k, _, kind in spec.PIVOT_KEYS if kind == "bigint"]
     lat, lon = doc.getField("lat"), doc.getField("lon")
     checks = [
-        ("bad_coordinates", lat.try_cast("double").isNull() | lon.try_cast("double").isNull()),
-        ("bad_counter", F.coalesce(any_entry(counters, lambda v: ~v.rlike("^[0-9]+$")),
+        ("bad_coordinates", ~_is_number(lat) | ~_is_number(lon)),
+        ("bad_counter", F.coalesce(any_entry(counters, lambda v: ~v.rlike(r"\A[0-9]+\z")),
                                    F.lit(False))),
         ("bad_flag", F.coalesce(any_entry(flags, lambda v: ~F.lower(v).isin("true", "false")),
                                 F.lit(False))),

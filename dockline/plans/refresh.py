@@ -19,8 +19,8 @@ from dockline.streaming.refresh import (
     Silver,
     init_silver,
     read_fact,
-    read_log,
     read_or_empty,
+    refresh_call,
     run_once,
 )
 
@@ -58,16 +58,10 @@ def late_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_procedure_call(spark: SparkSession, folder: str) -> DataFrame:
-    """One refresh over all pending raw rows as a single batch, with row
-    counts per step; a second call finds nothing pending and runs no batch."""
-    silver = _run_stream(spark, folder, "procedure", split_loads=False)
-    run_once(spark, table_path(folder, "station_raw"), silver.root, split_loads=False)
-    log = read_log(spark, silver).where(F.col("batch_id") >= 0)
-    steps = ["base_rows", "fact_rows", "fact_skipped", "dim_closed", "dim_opened"]
-    stacked = log.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("step"), F.col(s).cast("bigint").alias("rows")) for s in steps
-    ])).alias("s")).select("s.*")
-    return stacked.groupBy("step").agg(F.sum("rows").alias("rows"))
+    """One refresh over all pending raw rows as a single batch, with row counts per step."""
+    silver = Silver(work_dir(spark, "procedure"))
+    init_silver(spark, silver, fact=read_fact_history(spark, folder), dimension=read_dim_history(spark, folder))
+    return refresh_call(spark, table_path(folder, "station_raw"), silver.root, split_loads=False)
 
 
 def half_landed_cutoff(raw: DataFrame):

@@ -95,5 +95,6 @@ DOCUMENT_SCHEMA = StructType([
     StructField("lat", StringType()),
     StructField("lon", StringType()),
     StructField("commonName", StringType()),
-    StructField("additionalProperties", ArrayType(PROPERTY_SCHEMA)),
+    # Elements stay text here, so that an odd one does not spoil the array.
+    StructField("additionalProperties", ArrayType(StringType())),
 ])

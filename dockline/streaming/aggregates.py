@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 from dockline.functions.parsing import snapshot_time
-from dockline.operators.base import build_base, parse_document
+from dockline.operators.base import build_base, parse_document, property_bag
 from dockline.session import checkpoint_root
 from dockline.streaming.refresh import _exists, raw_stream, read_or_empty
 
@@ -211,7 +211,7 @@ def start_windowed_availability(spark: SparkSession, raw_path: str, out_path: st
     seen are dropped, and a window is written once the watermark passes it.
     """
     doc = parse_document(F.col("json"))
-    bag = doc.getField("additionalProperties")
+    bag = property_bag(doc)
     bikes = (document_value(bag, "NbStandardBikes").try_cast("bigint")
              + document_value(bag, "NbEBikes").try_cast("bigint"))
     docs = raw_stream(spark, raw_path, max_files).select(

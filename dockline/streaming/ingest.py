@@ -64,7 +64,7 @@ def start_inbox(spark: SparkSession, inbox: str, log_path: str, checkpoint: str,
 
     def record(batch: DataFrame, batch_id: int) -> None:
         (batch.select("filename", "file_modified", F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(log_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
 
     return (taken.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -113,13 +113,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The Parquet table at ``path`` with schema ``ddl``; empty if it holds no
-    data files yet (a table that has only ever received empty writes)."""
+    """The Parquet table at ``path`` with schema ``ddl``; empty if there is no such path yet.
+
+    Any other trouble with reading it fails the job."""
     if _exists(spark, path):
-        try:
-            return spark.read.schema(ddl).parquet(path)
-        except Exception:
-            pass
+        return spark.read.schema(ddl).parquet(path)
     return spark.createDataFrame([], ddl)
 
 
@@ -334,3 +332,25 @@ def run_once(spark: SparkSession, raw_path: str, root: str, **options) -> None:
     q.awaitTermination()
     if q.exception():
         raise q.exception()
+
+
+STEPS = ("base_rows", "fact_rows", "fact_skipped", "dim_closed", "dim_opened")
+
+
+def refresh_call(spark: SparkSession, raw_path: str, root: str, **options) -> DataFrame:
+    """Process every pending raw row and report this call's row counts.
+
+    Returns one row (``step``, ``rows``) for each of STEPS; all are zero when
+    nothing was pending.
+    """
+    silver = Silver(root)
+
+    def last_batch() -> int:
+        return read_log(spark, silver).agg(F.max("batch_id")).first()[0]
+
+    before = last_batch()
+    run_once(spark, raw_path, root, **options)
+    own = read_log(spark, silver).where(F.col("batch_id").between(before + 1, last_batch()))
+    sums = own.agg(*(F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in STEPS))
+    return sums.select(F.explode(F.array(*(
+        F.struct(F.lit(s).alias("step"), F.col(s).alias("rows")) for s in STEPS))).alias("s")).select("s.*")
