@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.llm.link_groups import group_labels
 from dockline.llm.text_blocks import (
     lower_ascii,
     mix,
@@ -35,7 +36,6 @@ from dockline.llm.text_blocks import (
     word_codes,
     word_ranges,
 )
-from dockline.operators.spatial import connected_components
 from dockline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -183,11 +183,11 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
 
 
 def _joining_links(table: pa.Table) -> pa.Table:
-    """Similar pairs of one block of a band bucket that join two components.
+    """Labels of the components that similar pairs of one block of a band bucket join.
 
     A pair that shares several bands is compared in the first of them only.
     """
-    node, label, block = (table.column(c).to_numpy() for c in ("node", "label", "block"))
+    label, block = (table.column(c).to_numpy() for c in ("label", "block"))
     sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
     size = np.array([len(s) for s in sets])
     regs = np.stack([registers(s) for s in sets])
@@ -199,7 +199,7 @@ def _joining_links(table: pa.Table) -> pa.Table:
     joined = np.arange(len(values))
     found = []
     for x in np.flatnonzero(label != largest):
-        near = (label != label[x]) & ((label == largest) | (np.arange(len(node)) > x))
+        near = (label != label[x]) & ((label == largest) | (np.arange(len(label)) > x))
         near &= 100 * np.minimum(size, size[x]) >= SIMILARITY_PERCENT * np.maximum(size, size[x])
         if across:
             near &= block != block[x]
@@ -209,7 +209,7 @@ def _joining_links(table: pa.Table) -> pa.Table:
         for y in at:
             if joined[label[x]] != joined[label[y]] and _alike(sets[x], sets[y]):
                 joined[joined == joined[label[y]]] = joined[label[x]]
-                found.append((node[x], node[y]))
+                found.append((values[label[x]], values[label[y]]))
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
@@ -238,19 +238,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     found = staged(_similar(stars, sketches, sets), "links")
-    labels = connected_components(nodes.withColumnRenamed("node", "id"), found)
+    labels = group_labels(found).withColumnRenamed("id", "node")
 
-    labelled = members.join(labels.withColumnRenamed("id", "node"), "node").select("key", "node", "label")
+    labelled = members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     parted = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")) \
         .where("low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
     blocks = labelled.join(parted, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .select("key", "node", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     more = staged(blocks.join(sets, "node").groupBy("key", "i", "j").applyInArrow(_joining_links, "a long, b long"), "links")
-    labels = connected_components(nodes.withColumnRenamed("node", "id"), found.unionByName(more))
+    wider = group_labels(more).select(F.col("id").alias("label"), F.col("label").alias("wider"))
 
-    grouped = sketched.select("doc_id", "n_shingles", "node").join(labels.withColumnRenamed("id", "node"), "node", "left") \
-        .withColumn("label", F.coalesce("label", "node"))
+    grouped = sketched.select("doc_id", "n_shingles", "node").join(labels, "node", "left") \
+        .withColumn("label", F.coalesce("label", "node")).join(wider, "label", "left") \
+        .withColumn("label", F.coalesce("wider", "label"))
     least = grouped.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id"))
     out = grouped.join(least, "label", "left")
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
