@@ -25,6 +25,7 @@ from dockline.llm.text_blocks import (
     chosen_bytes,
     covered,
     pieces_of,
+    range_hashes,
     runs,
     staged,
     text_blocks,
@@ -50,12 +51,11 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, size: int):
-    """Places of all windows within a text, their hashes and the least prefix hash in each, and the picked suffixes."""
+    """Places of all windows within a text and the least prefix hash in each; places and prefix hashes of the picked suffixes."""
     if len(data) < size:
-        none = np.zeros(0, np.uint64)
-        return np.zeros(0, np.int64), none, none, none
-    codes = _BYTE_CODES[data]
-    prefixes = window_hashes(codes, PREFIX_BYTES)
+        nowhere, none = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return nowhere, none, nowhere, none
+    prefixes = window_hashes(_BYTE_CODES[data], PREFIX_BYTES)
     width = size - PREFIX_BYTES + 1
     least = _sliding(prefixes, width, np.minimum)
     end = np.repeat(offsets[1:], np.diff(offsets))[:len(least)]
@@ -63,9 +63,9 @@ def _windows(data: np.ndarray, offsets: np.ndarray, size: int):
     # A place is picked if some window within the text has its hash as the least.
     around = np.zeros(len(least) + 2 * (width - 1), np.uint64)
     around[width - 1:width - 1 + len(least)] = np.where(inside, least, 0)
-    picked = prefixes[prefixes == _sliding(around, width, np.maximum)]
+    picked = np.flatnonzero(prefixes == _sliding(around, width, np.maximum))
     at = np.flatnonzero(inside)
-    return at, window_hashes(codes, size)[at], least[at], picked
+    return at, least[at], picked, prefixes[picked]
 
 
 class SuffixIndex:
@@ -111,19 +111,28 @@ def remove_repeated_strings(docs: DataFrame, size: int = MATCH_BYTES, piece_byte
     pieces = pieces_of(docs, piece_bytes)
     cut = with_pieces(docs, pieces)
 
-    def index(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = [_windows(data, offsets, size)[3] for _, _, data, offsets in text_blocks(table.column("text").combine_chunks())]
-        keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        return pa.table({"piece": pa.array(np.full(len(keys), key[0].as_py()), pa.int64()), "key": pa.array(keys.view(np.int64)),
-                         "n": pa.array(n, pa.int64())})
-
-    suffixes = staged(cut.groupBy("piece").applyInArrow(index, "piece long, key long, n long"), "piece-suffixes")
+    def index(batches):
+        for batch in batches:
+            piece_of = batch.column("piece").to_numpy()
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            for lo, _, data, offsets in text_blocks(batch.column("text")):
+                _, _, places, keys = _windows(data, offsets, size)
+                found.append((piece_of[lo + np.searchsorted(offsets, places, "right") - 1], keys))
+            piece, keys = map(np.concatenate, zip(*found, strict=True))
+            order = np.lexsort((keys, piece))
+            piece, keys = piece[order], keys[order]
+            first = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (keys[1:] != keys[:-1])])[:len(keys)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(piece[first], pa.int64()), pa.array(keys[first].view(np.int64)),
+                 pa.array(np.diff(first, append=len(keys)), pa.int64())], ["piece", "key", "n"])
+
+    suffixes = staged(cut.select("piece", "text").mapInArrow(index, "piece long, key long, n long"), "piece-suffixes")
     family = SuffixIndex()
     for batch in range(BATCHES):
         family.add(suffixes.where(F.col("piece") % BATCHES == batch))
 
     def together(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        keys = np.sort(table.column("key").to_numpy().view(np.uint64))
+        keys = np.unique(table.column("key").to_numpy().view(np.uint64))
         return pa.table({"piece": pa.array([key[0].as_py()], pa.int64()), "bucket": pa.array([_SUFFIXES], pa.int64()),
                          "again": pa.array([keys.tobytes()], pa.binary())})
 
@@ -136,12 +145,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = MATCH_BYTES, piece_byte
             np.frombuffer(x.as_py(), np.uint64) for b, x in zip(known.column("bucket").to_pylist(), known.column("again"), strict=True)
             if b == _SUFFIXES)])
         for lo, hi, data, offsets in text_blocks(texts.combine_chunks()):
-            at, hashes, least, _ = _windows(data, offsets, size)
-            if len(keys) and len(at):
-                maybe = keys[np.minimum(np.searchsorted(keys, least), len(keys) - 1)] == least
-            else:
-                maybe = np.zeros(len(at), bool)
-            yield lo, hi, data, offsets, at[maybe], hashes[maybe]
+            at, least, _, _ = _windows(data, offsets, size)
+            at = at[keys[np.minimum(np.searchsorted(keys, least), len(keys) - 1)] == least] if len(keys) else at[:0]
+            yield lo, hi, data, offsets, at, range_hashes(_BYTE_CODES[data], at, at + size)
 
     def send(docs: pa.Table, known: pa.Table) -> pa.Table:
         if not docs.num_rows:
