@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockline.llm.text_blocks import mix
+from dockline.llm.text_blocks import mix, staged
 from dockline.sources.tables import read_table
 
 CELLS = 1 << 18
@@ -100,8 +100,9 @@ class LanguageFilter:
 
 def learn(docs: DataFrame) -> LanguageFilter:
     """Fit the filter on all documents with a text and a ``lang``."""
-    counts = count_sequences(docs)
-    share = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
+    counts = staged(count_sequences(docs), "sequence-counts")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    share = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total"))
     typical = share.withColumn("most", F.max("share").over(Window.partitionBy("seq"))) \
         .where(F.col("share") >= RELATIVE_USE * F.col("most"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "seq"))
