@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators.observations import bikes
+from dockline.operators.observations import bikes, collapse_observations
+from dockline.operators.scd2 import scd2_rebuild
 from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum
-from dockline.plans.common import base_of, dimension_of, observations_of
+from dockline.plans.common import base_from, base_of, dimension_of, observations_of, publish, stations_of
 from dockline.plans.sql_common import BASE_CTE, DIM_CTE, OBS_CTE, with_ctes
 
 KEY = "bike_point_id"
@@ -500,14 +501,13 @@ def latest_full_snapshot(raw_docs: DataFrame):
 
 def vanished_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Open stations that the latest full snapshot no longer lists."""
-    from dockline.operators.base import project_station
-    from dockline.sources.tables import read_raw
-    docs = project_station(read_raw(spark, folder), keep=("filename",))
+    docs = stations_of(spark, folder)
     latest = latest_full_snapshot(docs)
-    base = base_of(spark, folder).where(F.col(KEY).isNotNull())
+    base = publish(spark, base_from(docs).where(F.col(KEY).isNotNull()), "base")
     seen = base.groupBy(KEY).agg(F.max(TS).alias("last_seen"))
     listed = base.where(F.col(TS) == latest).select(KEY).distinct()
-    open_ids = dimension_of(spark, folder).where(F.col("valid_to").isNull()).select(KEY).distinct()
+    dim = scd2_rebuild(collapse_observations(base))
+    open_ids = dim.where(F.col("valid_to").isNull()).select(KEY).distinct()
     v = seen.join(open_ids, on=KEY).join(listed, on=KEY, how="left_anti")
     return v.select(KEY, "last_seen", _hours(F.col("last_seen"), latest).alias("hours_missing"))
 

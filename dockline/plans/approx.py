@@ -52,7 +52,7 @@ def heavy_hitter_stations(spark: SparkSession, folder: str,
     ids = raw.select(parse_document(F.col("json")).getField("id").alias(KEY)).where(
         F.col(KEY).isNotNull())
     counts = ids.groupBy(KEY).agg(F.count(F.lit(1)).alias("docs_approx"))
-    total = ids.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("docs_approx")).scalar()
     return counts.where(F.col("docs_approx") > total * F.lit(share))
 
 

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.operators.base import build_base
+from dockline.operators.base import (
+    build_base,
+    cast_base,
+    flatten_properties,
+    pivot_properties,
+    project_station,
+)
 from dockline.operators.observations import collapse_observations
 from dockline.operators.scd2 import scd2_rebuild
 from dockline.sources.tables import read_raw
@@ -15,6 +21,16 @@ def base_of(spark: SparkSession, folder: str) -> DataFrame:
     return build_base(read_raw(spark, folder))
 
 
+def stations_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed raw documents with their file's name, written once for jobs that use them repeatedly."""
+    return publish(spark, project_station(read_raw(spark, folder), keep=("filename",)), "stations")
+
+
+def base_from(stations: DataFrame) -> DataFrame:
+    """The base table built from parsed documents."""
+    return cast_base(pivot_properties(flatten_properties(stations)))
+
+
 def observations_of(spark: SparkSession, folder: str) -> DataFrame:
     """Observations (one per station and snapshot) of the folder's feed."""
     return collapse_observations(base_of(spark, folder))

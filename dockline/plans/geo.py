@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators.base import project_station
-from dockline.operators.observations import bikes
+from dockline.operators.observations import bikes, collapse_observations
 from dockline.operators.spatial import connected_components, k_nearest, pairs_within
 from dockline.plans.analytics import latest_full_snapshot
-from dockline.plans.common import dimension_of, observations_of
+from dockline.plans.common import base_from, dimension_of, stations_of
 from dockline.plans.sql_common import DIM_CTE, with_ctes
 from dockline.session import checkpoint_root
-from dockline.sources.tables import read_raw
 
 KEY = "bike_point_id"
 
@@ -56,9 +54,9 @@ WHERE rank <= 3""")
 def nearest_bike_for_empty(spark: SparkSession, folder: str) -> DataFrame:
     """For each station empty in the latest full snapshot, the nearest one with a bike."""
     checkpoint_root(spark)
-    docs = project_station(read_raw(spark, folder), keep=("filename",))
+    docs = stations_of(spark, folder)
     latest = latest_full_snapshot(docs)
-    obs = observations_of(spark, folder).where(F.col("extract_timestamp") == latest)
+    obs = collapse_observations(base_from(docs.where(F.col("extract_timestamp") == latest)))
     obs = obs.withColumn("bikes", bikes()).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     obs = obs.select(F.col(KEY).alias("id"), "lat", "lon", "bikes").cache()
     empty = obs.where(F.col("bikes") == 0)

@@ -63,7 +63,8 @@ def forecast_features(obs: DataFrame) -> DataFrame:
     """Per observation: its bikes and features known before it was taken.
 
     Features: previous two bike counts and the time since the previous
-    observation, the station's mean of all earlier counts, capacity, hour
+    observation, the station's mean of all earlier counts, its capacity then
+    (0 if unknown), hour
     and weekday.
     """
     o = obs.withColumn("bikes", bikes()).select(KEY, TS, "bikes", "nb_docks")
@@ -82,7 +83,7 @@ def forecast_features(obs: DataFrame) -> DataFrame:
         F.coalesce(F.col("p2_prev_bikes"), F.col("prev_bikes")).cast("double").alias("prev2_bikes"),
         (F.timestamp_diff("MINUTE", F.col(f"prev_{TS}"), F.col(TS))).cast("double").alias("gap_min"),
         F.when(before_cnt > 0, before_sum / before_cnt).otherwise(F.col("prev_bikes")).alias("hist_mean"),
-        F.coalesce(F.col("prev_nb_docks"), F.col("nb_docks")).cast("double").alias("docks"),
+        F.coalesce(F.col("prev_nb_docks"), F.lit(0)).cast("double").alias("docks"),
         F.hour(TS).cast("double").alias("hour"),
         F.weekday(TS).cast("double").alias("dow"),
     )

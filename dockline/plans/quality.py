@@ -139,7 +139,8 @@ def snapshot_station_counts(spark: SparkSession, folder: str) -> DataFrame:
     station, so no snapshot's station list is gathered in one place; only
     the chain of full snapshots (one row per file) is ordered globally.
     """
-    docs = project_station(read_raw(spark, folder), keep=("filename",))
+    docs = publish(spark, project_station(read_raw(spark, folder), keep=("filename",)).select("filename", KEY, TS),
+                   "snapshot-members")
     members = docs.where(F.col(KEY).isNotNull()).select("filename", KEY).distinct()
     files = docs.groupBy("filename").agg(F.max(TS).alias("snapshot_time"))
     counts = members.groupBy("filename").agg(F.count(F.lit(1)).alias("stations"))

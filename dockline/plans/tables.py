@@ -122,8 +122,13 @@ def append_fact(spark: SparkSession, folder: str) -> DataFrame:
     appended as their own batch partition (so a replay adds nothing); the
     base rows the mark kept out are counted beside the table.
     """
-    fact = read_fact_history(spark, folder)
     base = base_of(spark, folder).persist()
+    fact = _append_base(spark, read_fact_history(spark, folder), base)
+    base.unpersist()
+    return fact
+
+
+def _append_base(spark: SparkSession, fact: DataFrame, base: DataFrame) -> DataFrame:
     root = work_dir(spark, "fact")
     path = f"{root}/fact"
     for batch_id, rows in ((-1, fact), (0, past_mark(base, fact))):
@@ -131,7 +136,6 @@ def append_fact(spark: SparkSession, folder: str) -> DataFrame:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
     skipped_by_mark(base, fact).write.mode("overwrite").parquet(f"{root}/_metrics")
-    base.unpersist()
     return read_or_empty(spark, path, FACT_DDL).select(*FACT_COLUMNS)
 
 
@@ -265,8 +269,9 @@ WHERE valid_from <= TIMESTAMP '{DEFAULT_AS_OF}'
 
 def fact_dim_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact row enriched with the station version valid at its snapshot."""
-    fact = append_fact(spark, folder)
-    return merge.asof_enrich(fact, dimension_of(spark, folder))
+    base = publish(spark, base_of(spark, folder), "base")
+    fact = _append_base(spark, read_fact_history(spark, folder), base)
+    return merge.asof_enrich(fact, scd2.scd2_rebuild(collapse_observations(base)))
 
 
 FACT_DIM_ASOF_JOIN_SQL = with_ctes(DIM_CTE + """,

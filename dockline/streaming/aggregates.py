@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-from dockline.functions.parsing import snapshot_time
-from dockline.operators.base import build_base, parse_document, property_bag
+from dockline.functions.parsing import snapshot_time, strict_cast
+from dockline.operators.base import (
+    PIVOT_GROUP,
+    flatten_properties,
+    parse_document,
+    pivot_properties,
+    project_station,
+    property_bag,
+)
 from dockline.session import checkpoint_root
 from dockline.streaming.refresh import _exists, raw_stream, read_or_empty
 
@@ -42,35 +49,33 @@ def _write_days(df: DataFrame, path: str) -> None:
 
 # -- network totals -------------------------------------------------------
 
-STATE_DDL = ("bike_point_id string, extract_timestamp timestamp_ntz, nb_standard_bikes bigint, "
-             "nb_e_bikes bigint, nb_empty_docks bigint, day date")
+COUNTERS = ("nb_standard_bikes", "nb_e_bikes", "nb_empty_docks")
+STATE_DDL = ("bike_point_id string, lat double, lon double, common_name string, "
+             "extract_timestamp timestamp_ntz, modified timestamp_ntz, nb_standard_bikes string, "
+             "nb_e_bikes string, nb_empty_docks string, day date")
 
 
 def merge_totals_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Merge one batch of raw rows into the observation state and totals.
+    """Merge one batch of raw rows into the counter state and totals.
 
-    Observations merge by taking the greatest value per column, which is
-    idempotent, so a replayed batch changes nothing. Only days the batch
+    The state has the grain of the base table and keeps the counters as text,
+    where the greatest string wins, as when all rows are loaded at once. That
+    is idempotent, so a replayed batch changes nothing. Only days the batch
     touches are rewritten.
     """
     checkpoint_root(spark)
     state_path, totals_path = f"{root}/observations", f"{root}/totals"
-    base = build_base(batch.select("json", "filename", "landed_at"))
-    part = base.groupBy(KEY, TS).agg(
-        F.max("nb_standard_bikes").alias("nb_standard_bikes"),
-        F.max("nb_e_bikes").alias("nb_e_bikes"),
-        F.max("nb_empty_docks").alias("nb_empty_docks")).withColumn("day", F.to_date(TS))
+    part = pivot_properties(flatten_properties(project_station(batch))).select(
+        *PIVOT_GROUP, *COUNTERS, F.to_date(TS).alias("day"))
     if _exists(spark, state_path):
         days = part.select("day").distinct()
         old = spark.read.schema(STATE_DDL).parquet(state_path).join(days, "day", "left_semi")
         part = part.unionByName(old)
-    merged = part.groupBy(KEY, TS, "day").agg(
-        F.max("nb_standard_bikes").alias("nb_standard_bikes"),
-        F.max("nb_e_bikes").alias("nb_e_bikes"),
-        F.max("nb_empty_docks").alias("nb_empty_docks")).checkpoint()
+    merged = part.groupBy(*PIVOT_GROUP, "day").agg(*(F.max(c).alias(c) for c in COUNTERS)).checkpoint()
     _write_days(merged, state_path)
+    seen = merged.groupBy(KEY, TS, "day").agg(*(F.max(strict_cast(F.col(c), "bigint", c)).alias(c) for c in COUNTERS))
     keyed = F.col(KEY).isNotNull()
-    totals = merged.groupBy(TS, "day").agg(
+    totals = seen.groupBy(TS, "day").agg(
         F.count(KEY).alias("stations"),
         F.coalesce(F.sum(F.when(keyed, F.col("nb_standard_bikes"))), F.lit(0)).alias("standard_bikes"),
         F.coalesce(F.sum(F.when(keyed, F.col("nb_e_bikes"))), F.lit(0)).alias("e_bikes"),

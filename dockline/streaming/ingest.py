@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockline.sources.landing import FEED_GLOB, explode_documents, raw_rows, read_lines
+from dockline.sources.landing import FEED_GLOB, explode_documents, raw_rows, read_lines, read_paths
 
 
 def landing_stream(spark: SparkSession, landing: str, glob: str = FEED_GLOB,
@@ -55,12 +55,11 @@ def start_inbox(spark: SparkSession, inbox: str, log_path: str, checkpoint: str,
     """Take files matching ``glob`` from an inbox as a stream.
 
     Each taken file is recorded once in the log at ``log_path`` with its
-    modification time. With ``cleanup`` the file source removes each file
+    modification time. A file of no bytes gives no record: Spark's file
+    sources consume such files without reading them. With ``cleanup`` the file source removes each file
     after the batch that read it commits; other objects are never touched.
     """
-    lines = read_lines(spark, inbox, glob=glob, streaming=True,
-                       clean_source="delete" if cleanup else None)
-    taken = lines.select("filename", "file_modified").dropDuplicates(["filename"])
+    taken = read_paths(spark, inbox, glob=glob, clean_source="delete" if cleanup else None)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         (batch.select("filename", "file_modified", F.lit(batch_id).alias("batch_id"))

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline import spec
 from dockline.operators.incremental import FLOOR
 from dockline.operators.observations import collapse_observations
-from dockline.operators.scd2 import scd2_apply
+from dockline.operators.scd2 import current_rows, scd2_apply
 
 KEY = "bike_point_id"
 TS = "extract_timestamp"
@@ -142,8 +142,10 @@ def init_silver(spark: SparkSession, silver: Silver, fact: DataFrame | None = No
                       F.lit(0).cast("bigint").alias("dim_opened"),
                       F.lit(0).cast("bigint").alias("null_key_rows"))
     _write_partition(log, silver.log)
-    spark.createDataFrame([], "bike_point_id string, last_ord timestamp_ntz, "
-                              "last_ts timestamp_ntz").write.mode("overwrite").parquet(
+    # A current row counts as an observation at its start, as it does in scd2_apply.
+    current_rows(dimension).select(
+        KEY, F.col("valid_from").alias("last_ord"),
+        F.lit(None).cast("timestamp_ntz").alias("last_ts")).write.mode("overwrite").parquet(
         silver.version("seen", INITIAL))
     dimension.select(*spec.DIM_COLUMNS).distinct().write.mode("overwrite").parquet(
         silver.version("dimension", INITIAL))
@@ -237,10 +239,10 @@ def _refresh_dimension(spark: SparkSession, silver: Silver, base: DataFrame,
     seen_v = latest_version(spark, silver.seen, before=n)
     seen = spark.read.parquet(silver.version("seen", seen_v))
     obs = collapse_observations(base.select(*spec.BASE_COLUMNS)).persist()
-    # A station is late when a new observation is not after everything
-    # already seen for it (or repeats a snapshot already seen).
+    # A station is late when a new observation is not after everything already
+    # seen for it. Of two with the same time, the newer snapshot comes later.
     check = obs.join(seen, KEY, "left").groupBy(KEY).agg(
-        F.max(F.coalesce((F.col(TS) <= F.col("last_ts")) | (F.col("ord") <= F.col("last_ord")),
+        F.max(F.coalesce((F.col(TS) <= F.col("last_ts")) | (F.col("ord") < F.col("last_ord")),
                          F.lit(False)).cast("int")).alias("_late")).persist()
     late = check.where(F.col("_late") == 1).select(KEY)
     touched = check.select(KEY)

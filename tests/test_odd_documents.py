@@ -9,8 +9,9 @@ from dockline.functions.parsing import feed_date
 from dockline.operators.base import build_base, flatten_properties, project_station
 from dockline.operators.scd2 import scd2_apply
 from dockline.plans.quality import quarantine_split
-from dockline.sources.landing import document_columns
-from dockline.streaming.refresh import Silver, init_silver, refresh_call
+from dockline.sources.landing import document_columns, explode_documents, read_lines, write_snapshot_json
+from dockline.streaming.aggregates import merge_totals_batch, read_totals
+from dockline.streaming.refresh import Silver, init_silver, read_dimension, refresh_batch, refresh_call
 
 MODIFIED = "2024-01-05T10:00:00Z"
 
@@ -72,3 +73,48 @@ def test_refresh_call_reports_its_own_counts(spark, tmp_path):
 
     assert call() == {"base_rows": 1, "fact_rows": 1, "fact_skipped": 0, "dim_closed": 0, "dim_opened": 1}
     assert call() == dict.fromkeys(["base_rows", "fact_rows", "fact_skipped", "dim_closed", "dim_opened"], 0)
+
+
+def test_refresh_does_not_depend_on_batches_with_an_existing_dimension(spark, tmp_path):
+    """A current row that starts after some observations, and one without a start."""
+    dim = spark.createDataFrame(
+        [("S1", 51.5, 0.1, "A", 5, None, None, None, None, dt.datetime(2024, 1, 5, 12), None),
+         ("S2", 51.5, 0.1, "B", 5, None, None, None, None, None, None)], spec.DIM_DDL)
+    loads = []
+    for hour, docks in ((10, 9), (11, 5), (13, 7)):
+        docs = [station(entry("NbDocks", docks).replace("T10", f"T{hour}")).replace("S1", key) for key in ("S1", "S2")]
+        loads.append(spark.createDataFrame(
+            [(d, f"2024-01-05_{hour}-00-00.json", dt.datetime(2024, 1, 5, hour)) for d in docs], spec.RAW_DDL))
+
+    def refreshed(name, order):
+        silver = Silver(str(tmp_path / name))
+        init_silver(spark, silver, dimension=dim)
+        for batch_id, batch in enumerate(order):
+            refresh_batch(spark, silver, batch, batch_id)
+        return sorted(((r.bike_point_id, r.nb_docks, r.valid_from, r.valid_to) for r in read_dimension(spark, silver).collect()), key=str)
+
+    def at(hour):
+        return dt.datetime(2024, 1, 5, hour)
+
+    want = sorted([("S1", 9, at(10), at(11)), ("S1", 5, at(11), at(13)), ("S1", 7, at(13), None),
+                   ("S2", 5, None, at(10)), ("S2", 9, at(10), at(11)), ("S2", 5, at(11), at(13)), ("S2", 7, at(13), None)], key=str)
+    assert refreshed("one", [loads[0].union(loads[1]).union(loads[2])]) == want
+    assert refreshed("each", loads) == want
+    assert refreshed("reversed", loads[::-1]) == want
+
+
+def test_totals_do_not_depend_on_batches(spark, tmp_path):
+    """The greatest text wins between repeated counters, "9" over "10"."""
+    docs = [raw(spark, station(entry("NbStandardBikes", n))) for n in ("10", "9")]
+    merge_totals_batch(spark, str(tmp_path / "one"), docs[0].union(docs[1]))
+    for batch in docs:
+        merge_totals_batch(spark, str(tmp_path / "two"), batch)
+    assert [[r.standard_bikes for r in read_totals(spark, str(tmp_path / name)).collect()] for name in ("one", "two")] == [[9], [9]]
+
+
+def test_snapshot_files_keep_documents_as_they_are(spark, tmp_path):
+    docs = ['{"label": "x", "id": 1, "Id": 2, "n": 1.50}', '{"id":\n"a"}', '{"id":\n"a"}']
+    write_snapshot_json(raw(spark, *docs), str(tmp_path / "out"))
+    back = explode_documents(read_lines(spark, str(tmp_path / "out"))).collect()
+    assert sorted(r.doc for r in back) == sorted(d.replace("\n", " ") for d in docs)
+    assert all("2024-01-05_13-00-00" in r.filename for r in back)
