@@ -4,8 +4,11 @@ A small network predicts every token from the two tokens on either side of it.
 The sum of the log-probabilities of a document's own tokens is its score: text
 like the rest of the corpus scores high, noise scores low.
 
-The vocabulary holds the most frequent words of all documents; other words
-share buckets. The output is a softmax over groups and then within the group.
+The network knows the most frequent words of all documents by themselves; other
+words share buckets. The probability of such a word is that of its bucket, given
+the context, times the word's own share of the bucket, so every word of the corpus
+counts by how common it is. These shares stay in a Spark table, joined to the words
+of each document. The output is a softmax over groups and then within the group.
 The network is written in numpy. In each round every task trains on its share of
 the documents from the same start, and Spark averages the weights, each task
 counting as many times as it has tokens. Every document is used once.
@@ -24,6 +27,8 @@ from dockline.sources.tables import read_table
 GROUP = 32
 VOCABULARY = GROUP * GROUP
 BUCKETS = 256  # of the vocabulary, for words that are not frequent
+# Taken off every count in a bucket: a word seen once is less common than its one occurrence says.
+DISCOUNT = 0.5
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
@@ -67,9 +72,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def learn_vocabulary(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the most frequent words, sorted, and the share of each token id in all documents."""
-    counts = staged(count_words(docs), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     top = sorted((np.uint64(row.word % 2**64), row.n)
                  for row in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - BUCKETS).collect())
@@ -79,8 +83,16 @@ def learn_vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([code for code, _ in top], np.uint64), share / share.sum()
 
 
+def bucket_shares(counts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """For every word outside the vocabulary, the logarithm of its share of its bucket: ``word, log_share``."""
+    others = counts.where(~F.col("word").isin(vocabulary.view(np.int64).tolist())) \
+        .select("word", F.pmod("word", F.lit(BUCKETS)).alias("bucket"), (F.col("n") - DISCOUNT).alias("n"))
+    totals = others.groupBy("bucket").agg(F.sum("n").alias("total"))
+    return others.join(F.broadcast(totals), "bucket").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+
+
 def token_blocks(column: pa.Array, vocabulary: np.ndarray):
-    """Blocks of texts: first row, last row + 1, token ids, context ids by offset, first token of each row."""
+    """Blocks of texts: first row, last row + 1, token ids, context ids by offset, first token of each row, word codes."""
     for lo, hi, data, offsets in text_blocks(column):
         starts, ends, first = word_ranges(data, offsets)
         codes = word_codes(data, starts, ends)
@@ -94,7 +106,7 @@ def token_blocks(column: pa.Array, vocabulary: np.ndarray):
         for k, offset in enumerate(OFFSETS):
             inside = (at + offset >= first[row]) & (at + offset < first[row + 1])
             context[k, inside] = ids[at[inside] + offset]
-        yield lo, hi, ids, context, first
+        yield lo, hi, ids, context, first, codes
 
 
 def _chosen(scores: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +182,7 @@ def train(docs: DataFrame, vocabulary: np.ndarray, share: np.ndarray) -> dict[st
         def fit(batches, start=start):
             w, seen = _shaped(start), 0
             for batch in batches:
-                for _, _, ids, context, _ in token_blocks(batch.column("text"), vocabulary):
+                for _, _, ids, context, _, _ in token_blocks(batch.column("text"), vocabulary):
                     for lo in range(0, len(ids), BATCH):
                         train_step(w, ids[lo:lo + BATCH], context[:, lo:lo + BATCH], LEARNING_RATE)
                     seen += len(ids)
@@ -192,21 +204,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Natural logarithms. A null or empty text has no tokens, the sum 0 and a null
     mean. Repeated rows get equal scores; other columns are ignored.
     """
-    vocabulary, share = learn_vocabulary(docs)
+    counts = staged(count_words(docs), "word-counts")
+    vocabulary, share = learn_vocabulary(counts)
     weights = train(docs, vocabulary, share)
 
     def score(batches):
         for batch in batches:
-            for lo, hi, ids, context, first in token_blocks(batch.column("text"), vocabulary):
+            for lo, hi, ids, context, first, codes in token_blocks(batch.column("text"), vocabulary):
                 sums = np.concatenate([[0], np.cumsum(log_probabilities(weights, ids, context))])
-                n, total = np.diff(first), sums[first[1:]] - sums[first[:-1]]
+                shared = ids >= VOCABULARY - BUCKETS
+                at = np.concatenate([[0], np.cumsum(shared)])[first]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(lo, hi - lo).cast(pa.int64()), pa.array(n, pa.int64()), pa.array(total),
-                     pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                    ["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, log_likelihood double, mean_log_likelihood double")
+                    [batch.column("row").slice(lo, hi - lo), batch.column("doc_id").slice(lo, hi - lo).cast(pa.int64()),
+                     pa.array(np.diff(first), pa.int64()), pa.array(sums[first[1:]] - sums[first[:-1]]),
+                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(codes[shared].view(np.int64)))],
+                    ["row", "doc_id", "n_tokens", "by_bucket", "words"])
+
+    # Written once, so that the row numbers hold on both sides of the join.
+    scored = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, by_bucket double, words array<long>"), "bucket-scores")
+    within = scored.select("row", F.explode("words").alias("word")) \
+        .join(bucket_shares(counts, vocabulary).hint("shuffle_hash"), "word") \
+        .groupBy("row").agg(F.sum("log_share").alias("in_bucket"))
+    total = F.col("by_bucket") + F.coalesce("in_bucket", F.lit(0.0))
+    return scored.drop("words").join(within, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"),
+        F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,27 @@ def test_scores_prefer_likely_text(spark):
     assert min(scores[i] for i in range(1500)) > max(scores[i] for i in range(1500, 1503)) + 0.5
 
 
+def test_scores_tell_known_words_from_noise(spark):
+    """Both words of a pair are too rare for a token of their own; only one is known to the corpus."""
+    rng = random.Random(9)
+    frequent, known = [f"often{i}" for i in range(800)], [f"seldom{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(frequent, k=80) + rng.choices(known, k=10)) for _ in range(1000)]
+    lines = [rng.choices(frequent, k=40) for _ in range(20)]
+    texts += [" ".join(w for pair in zip(line, rng.choices(known, k=40), strict=True) for w in pair) for line in lines]
+    # Made-up noise words.
+    texts += [" ".join(w for i, a in enumerate(line) for w in (a, f"xq{n}z{i}")) for n, line in enumerate(lines)]
+    scores = {r.doc_id: r.mean_log_likelihood for r in masked_scoring.score_documents(table(spark, texts)).collect()}
+    assert min(scores[i] for i in range(1000, 1020)) > max(scores[i] for i in range(1020, 1040)) + 1
+
+
+def test_shares_of_a_bucket_sum_to_one(spark):
+    counts = spark.createDataFrame([(i - 500, 1 + i % 7) for i in range(1000)], "word long, n long")
+    vocabulary = np.array([3, 4], np.uint64)
+    shares = masked_scoring.bucket_shares(counts, vocabulary).toPandas()
+    assert len(shares) == 998
+    assert np.allclose(np.exp(shares.log_share).groupby(shares.word % masked_scoring.BUCKETS).sum(), 1)
+
+
 def test_softmax_of_network_sums_to_one():
     w = masked_scoring.initial_weights(np.full(masked_scoring.VOCABULARY, 1 / masked_scoring.VOCABULARY))
     ids = np.arange(masked_scoring.VOCABULARY, dtype=np.int16)
