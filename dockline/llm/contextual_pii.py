@@ -6,7 +6,8 @@ pattern, and Spark scores the graph of patterns and instances for a few rounds.
 A pattern is trusted as far as the places where its word occurs are followed by
 trusted instances; an instance is trusted as far as one of its patterns is.
 Identifier-like words after a pattern of high confidence are reported as
-``id``.
+``id``. Patterns stay in Spark tables throughout, since their number grows with
+the corpus.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import string
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm.text_blocks import staged
@@ -26,8 +27,6 @@ KINDS = ["email", "ip", "card", "phone", "id"]
 ROUNDS = 3
 MIN_CONFIDENCE = 0.5
 MIN_INSTANCES = 5
-# The best supported patterns whose occurrences are counted; their codes go to every task.
-PATTERNS = 10_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -126,14 +125,12 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(find, "pattern long, instance long, seed boolean")
 
 
-def _occurrences(docs: DataFrame, patterns: list[int]) -> DataFrame:
-    """How often the context of each pattern occurs in the corpus, whatever follows it."""
-    wanted = frozenset(patterns)
-
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in the corpus as a context, whatever follows it."""
     def count(batches):
+        codes: dict[str, int] = {}
         for batch in batches:
             seen: dict[int, int] = {}
-            codes: dict[str, int] = {}
             for text in batch.column("text").to_pylist():
                 for word in _WORD.findall(text or ""):
                     code = codes.get(word)
@@ -141,46 +138,53 @@ def _occurrences(docs: DataFrame, patterns: list[int]) -> DataFrame:
                         if len(codes) > 200_000:
                             codes.clear()
                         code = codes[word] = zlib.crc32(re.sub("[0-9]", "0", word.lower()).encode("utf-8", "replace")) or 1
-                    if code in wanted:
-                        seen[code] = seen.get(code, 0) + 1
+                    seen[code] = seen.get(code, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
                                              ["pattern", "n"])
 
     return docs.select("text").mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("occurs"))
 
 
-def learn_patterns(docs: DataFrame) -> frozenset[int]:
-    """The codes of the contexts that announce an identifier, at most PATTERNS."""
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """The codes of all contexts that announce an identifier: ``pattern``."""
     edges = staged(_mentions(docs).where("pattern <> 0").groupBy("pattern", "instance").agg(
         F.count("*").alias("n"), F.max("seed").alias("seed")), "pattern-mentions")
-    best = edges.groupBy("pattern").agg(F.count("*").alias("instances")).where(F.col("instances") >= MIN_INSTANCES) \
-        .orderBy(F.desc("instances"), "pattern").limit(PATTERNS)
-    codes = [row.pattern for row in best.collect()]
-    if not codes:
-        return frozenset()
-    occurs = staged(_occurrences(docs, codes), "pattern-counts")
+    supported = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("n").alias("mentions")) \
+        .where(F.col("instances") >= MIN_INSTANCES)
     # A context of several words has no count of its own; its mentions stand for it.
-    mentions = edges.join(F.broadcast(best.select("pattern")), "pattern")
-    totals = mentions.groupBy("pattern").agg(F.sum("n").alias("mentions")).join(occurs, "pattern", "left") \
-        .select("pattern", F.greatest("mentions", F.coalesce("occurs", F.lit(0))).alias("total"))
-    graph = staged(mentions, "pattern-graph")
+    totals = staged(supported.join(_occurrences(docs), "pattern", "left").select(
+        "pattern", F.greatest("mentions", F.coalesce("occurs", F.lit(0))).alias("total")), "pattern-counts")
+    graph = staged(edges.join(totals.select("pattern"), "pattern"), "pattern-graph")
     trust = graph.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("trust"))
     for _ in range(ROUNDS):
         confidence = staged(
             graph.join(trust, "instance").groupBy("pattern").agg(F.sum(F.col("n") * F.col("trust")).alias("found"))
             .join(totals, "pattern").select("pattern", (F.col("found") / F.col("total")).alias("confidence")),
             "pattern-confidence")
-        trust = graph.join(F.broadcast(confidence), "pattern").groupBy("instance").agg(
+        trust = graph.join(confidence, "pattern").groupBy("instance").agg(
             F.greatest(F.max(F.col("seed").cast("double")), F.max("confidence")).alias("trust"))
-    return frozenset(row.pattern for row in confidence.where(F.col("confidence") >= MIN_CONFIDENCE).collect())
+    return confidence.where(F.col("confidence") >= MIN_CONFIDENCE).select("pattern")
 
 
-def all_spans(text: str, patterns: frozenset[int]) -> list[tuple[str, int, int]]:
-    """Entities by format, then identifiers announced by a learned context."""
-    spans = format_spans(text)
-    if patterns:
-        spans += [("id", a, b) for a, b in _candidates(text, spans) if _context(text, a) in patterns]
-    return spans
+def _row_key() -> Column:
+    """Tells rows apart by id and text; rows that share both have the same identifiers."""
+    return F.xxhash64("doc_id", "text")
+
+
+def announced_identifiers(docs: DataFrame) -> DataFrame:
+    """Identifiers after a learned context: ``row_key`` and ``ids``, an array of {start, end} by start."""
+    def find(batches):
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                rows += [(key, _context(text, a), a, b) for a, b in _candidates(text, format_spans(text))]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row_key", "pattern", "start", "end"])
+
+    found = docs.where(F.col("text").rlike("[0-9]")).select(_row_key().alias("row_key"), "text") \
+        .mapInArrow(find, "row_key long, pattern long, start long, end long")
+    return found.join(learn_patterns(docs), "pattern").groupBy("row_key").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ids"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -190,16 +194,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     KINDS, then by start. A null or empty text has none. Repeated rows give
     repeated results; other columns are ignored.
     """
-    patterns = learn_patterns(docs)
-
     def find(batches):
         for batch in batches:
-            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in all_spans(text or "", patterns)]
+            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in format_spans(text or "")]
                      for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(spans, _SPANS)], ["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_key"), batch.column("doc_id").cast(pa.int64()), pa.array(spans, _SPANS)], ["row_key", "doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    by_format = docs.select(_row_key().alias("row_key"), "doc_id", "text").mapInArrow(
+        find, "row_key long, doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    ids = F.transform("ids", lambda s: F.struct(F.lit("id").alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    return by_format.join(announced_identifiers(docs), "row_key", "left").select(
+        "doc_id", F.when(F.col("ids").isNull(), F.col("spans")).otherwise(F.concat("spans", ids)).alias("spans"))
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -207,13 +213,12 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind in brackets; all columns and rows stay."""
-    patterns = learn_patterns(docs)
-
-    def clean(text: str | None) -> str | None:
+    def clean(text: str | None, ids: list[dict[str, int]] | None) -> str | None:
         if text is None:
             return None
+        spans = format_spans(text) + [("id", s["start"], s["end"]) for s in ids or []]
         out, done = [], 0
-        for start, end, kind in sorted((a, b, k) for k, a, b in all_spans(text, patterns)):
+        for start, end, kind in sorted((a, b, k) for k, a, b in spans):
             if start >= done:
                 out += [text[done:start], f"[{kind}]"]
             done = max(done, end)
@@ -221,11 +226,15 @@ def redact(docs: DataFrame) -> DataFrame:
 
     def replace(batches):
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = pa.array([clean(t) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), texts)
-
-    return docs.mapInArrow(replace, docs.schema)
+            row, ids = batch.column("row"), batch.column("ids").to_pylist()
+            fields = dict(zip(row.type.names, row.flatten(), strict=True))
+            texts = map(clean, fields["text"].to_pylist(), ids)
+            fields["text"] = pa.array(texts, fields["text"].type)
+            yield pa.RecordBatch.from_arrays(list(fields.values()), list(fields))
+
+    # The columns travel in a struct, so that none can clash with those of the join.
+    rows = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(announced_identifiers(docs), "row_key", "left").select("row", "ids").mapInArrow(replace, docs.schema)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scores, languages, quality, licences, personal data, benchmark items and tokens."""
 
 import base64
+import itertools
 import os
 import random
 
@@ -110,6 +111,19 @@ def test_context_reveals_unseen_identifiers(spark):
     assert [k for k, _, _ in spans[0]] == ["email", "ip"]
 
 
+def test_rare_context_among_many_frequent_ones(spark):
+    """A reliable context counts, however many others have more instances."""
+    # Invented contact data.
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijk", repeat=4), 10_100)]
+    texts = [" ".join(f"{w} {100_000 + i}" for w in words) for i in range(8)]
+    texts += [f"member-id: 10.0.{i}.7 today" for i in range(5)] + ["the member-id: ZX-90817-Q was lost"]
+    docs = table(spark, texts)
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in contextual_pii.find_personal_data(docs).collect()}
+    assert spans[13] == [("id", 15, 25)]
+    assert spans[0] == []
+    assert contextual_pii.redact(docs).where("doc_id = 13").first().text == "the member-id: [id] was lost"
+
+
 def test_formats_and_redaction(spark):
     # Invented contact data; the card number only passes the checksum.
     text = "mail a.b@c.example.org or +1 (212) 555-0100, host 10.0.0.300 and 10.0.0.30, card 4111 1111 1111 1111."
