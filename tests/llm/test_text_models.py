@@ -92,6 +92,27 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.license) for r in found} == set(enumerate(names))
 
 
+def test_licence_versions(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    notices = {
+        "Licensed under the GNU General Public License v3.0.": "GPL-3.0",
+        "Licensed under the GPL: GNU General Public License, version 2": "GPL-2.0",
+        gnu.format("General") + "; either version 2 of the License, or any later version.": "GPL-2.0",
+        gnu.format("Lesser General") + "; either version 2.1 of the License": "LGPL-2.1",
+        gnu.format("Affero General") + ", either version 3 of the License": "AGPL-3.0",
+        gnu.format("General") + ".": "GPL",
+        "This text is licensed under CC BY 3.0.": "CC-BY-3.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "SPDX-License-Identifier: ISC": "ISC",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    }
+    filler = sentence(random.Random(8), 50)
+    found = license_scan.find_notices(table(spark, [f"{filler} {t} {filler}" for t in notices])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(notices.values()))
+    both = "GNU Lesser General Public License version 2.1 or the GNU General Public License version 3"
+    assert {r.license for r in license_scan.find_notices(table(spark, [both])).collect()} == {"LGPL-2.1", "GPL-3.0"}
+
+
 def test_reordered_benchmark_item(spark):
     item = "Alpha beta gamma delta epsilon, zeta eta theta iota kappa lambda mu."
     moved = "noise zeta eta theta iota kappa lambda mu noise noise alpha beta gamma delta epsilon"
