@@ -9,16 +9,18 @@ counted in it: each distinct chunk once, weighted by its frequency. A chunk
 counts only the phrases that begin before its overlap with the next one.
 
 A phrase can only be frequent if its words and word pairs are. So these are
-totalled first, as hashes: each part of the dictionary sends its counts to the
-range of hashes they fall into and hears back which totals are high enough.
-Then it reports its phrases as text, and Spark sums them exactly; a hash shared
-by chance only lets a phrase through to that sum.
+totalled first. Each part of the dictionary sends their counts under 128-bit
+codes to the range of codes they fall into. It hears back which totals are high
+enough, and one part for each phrase gets the total, since the text has to be
+reported only once. Longer phrases made of frequent pairs are then totalled in
+the same way. Among n different phrases, two share a code with a probability of
+about n**2 / 2**129.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,7 @@ PIECE_BYTES = 12 << 20
 GATHERED_BYTES = 32 << 20
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
+_OTHER_BYTES = np.random.default_rng(3).permutation(256).astype(np.uint8)
 _GAP = _BREAK | np.isin(np.arange(256), [32, 9])
 
 
@@ -126,65 +129,126 @@ class _Dictionary:
         self.code = self._codes(lang)
 
     def _codes(self, lang: str) -> np.ndarray:
-        """A hash for each distinct word in this language."""
-        joined = pa.array([lang.encode() + b" "], pa.large_binary())[0]
-        named = pc.binary_join_element_wise(joined, self.words, pa.scalar(b"", pa.large_binary()))
-        data = np.frombuffer(named.buffers()[2], np.uint8) if len(named) else np.zeros(0, np.uint8)
+        """A code of two 64-bit numbers for each distinct word in this language."""
+        before = pa.scalar(lang.encode() + b" ", pa.large_binary())
+        named = pc.binary_join_element_wise(before, self.words, pa.scalar(b"", pa.large_binary()))
+        data = np.frombuffer(named.buffers()[2], np.uint8)
         at = np.frombuffer(named.buffers()[1], np.int64)[:len(named) + 1]
-        return word_codes(data, at[:-1], at[1:])
+        return np.stack([word_codes(data, at[:-1], at[1:]), word_codes(_OTHER_BYTES[data], at[:-1], at[1:])], 1)
 
-    def totals(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct keys, their summed weights and each place's number among them; ``keys`` belong to the words ``at``."""
+    def _longer(self, at: np.ndarray, number: np.ndarray, codes: np.ndarray, size: int) -> tuple[_Phrases, np.ndarray]:
+        """The distinct phrases of ``size`` words at ``at``, where ``number`` tells the phrase of one word less; then theirs."""
+        next_word = self.word[at + size - 1]
+        keys = number[at] << 32 | next_word
         order = np.argsort(keys, kind="stable")
-        ranked = keys[order]
-        new = np.diff(ranked, prepend=-1) != 0
-        number = np.empty(len(keys), np.int64)
-        number[order] = np.cumsum(new) - 1
+        new = np.diff(keys[order], prepend=-1) != 0
         first = np.flatnonzero(new)
-        weights = np.add.reduceat(self.weight[at][order], first) if len(first) else np.zeros(0, np.int64)
-        return ranked[first], weights, number
-
-    def words_and_pairs(self):
-        """Hash and count of every distinct word and pair of words; then, for both, each place's number among them."""
-        words = np.bincount(self.word, self.weight, len(self.words)).astype(np.int64)
-        at = np.flatnonzero(self.joined)
-        pairs, counts, number = self.totals(self.word[at] << 32 | self.word[at + 1], at)
-        codes = mix(self.code[pairs >> 32] * np.uint64(3) + self.code[pairs & 0xFFFFFFFF])
-        pair = np.full(len(self.word), -1)
-        pair[at] = number + len(words)
-        return np.concatenate([self.code, codes]), np.concatenate([words, counts]), pair
-
-    def phrases(self, high: np.ndarray, pair: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """Texts and counts of the phrases of 1 to 5 words made of words and pairs marked as ``high``."""
-        text = self.words
-        ranks, at = self.word, np.flatnonzero(high[self.word])
-        kept = np.flatnonzero(high[:len(self.words)])
-        yield text.take(pa.array(kept)), np.bincount(self.word, self.weight, len(self.words)).astype(np.int64)[kept]
+        place = at[order[first]]
+        counts = np.add.reduceat(self.weight[at][order], first) if len(first) else np.zeros(0, np.int64)
+        numbers = np.full(len(self.word), -1)
+        numbers[at[order]] = np.cumsum(new) - 1
+        codes = mix(codes[number[place]] * np.uint64(3) + self.code[self.word[place + size - 1]])
+        return _Phrases(np.full(len(place), size), place, codes, counts), numbers
+
+    def short_phrases(self) -> tuple[_Phrases, np.ndarray]:
+        """All words and pairs of words; then the number of the pair that begins at each word, or -1."""
+        n = len(self.words)
+        place = np.zeros(n, np.int64)
+        place[self.word] = np.arange(len(self.word))
+        counts = np.bincount(self.word, self.weight, n).astype(np.int64)
+        pairs, pair = self._longer(np.flatnonzero(self.joined), self.word, self.code, 2)
+        return _Phrases(np.ones(n, np.int64), place, self.code, counts).with_more(pairs), np.where(pair < 0, -1, pair + n)
+
+    def long_phrases(self, short: _Phrases, pair: np.ndarray, high: np.ndarray) -> _Phrases:
+        """All phrases of 3 to 5 words whose pairs are marked as ``high``."""
         linked = (pair >= 0) & high[pair]
-        for size in range(2, MAX_WORDS + 1):
-            at = at[at + size - 1 < len(self.word)]
+        at, number, codes, out = np.flatnonzero(linked), pair, short.codes, short.none()
+        for size in range(3, MAX_WORDS + 1):
+            at = at[at + size - 2 < len(linked)]
             at = at[linked[at + size - 2]]
-            keys, counts, number = self.totals(ranks[at] << 32 | self.word[at + size - 1], at)
-            text = pc.binary_join_element_wise(text.take(pa.array(keys >> 32)), self.words.take(pa.array(keys & 0xFFFFFFFF)),
-                                               pa.scalar(b" ", pa.large_binary()))
-            ranks = np.zeros(len(self.word), np.int64)
-            ranks[at] = number
-            yield text, counts
-
+            found, number = self._longer(at, number, codes, size)
+            codes, out = found.codes, out.with_more(found)
+        return out
+
+    def texts(self, phrases: _Phrases, chosen: np.ndarray, size: int) -> pa.Array:
+        """The chosen phrases, all of ``size`` words, with single spaces."""
+        words = [self.words.take(pa.array(self.word[phrases.place[chosen] + i])) for i in range(size)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
+
+
+class _Phrases(NamedTuple):
+    """Distinct phrases: their words, where one of them stands, code and count."""
+
+    size: np.ndarray
+    place: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    def with_more(self, other: _Phrases) -> _Phrases:
+        return _Phrases(*(np.concatenate(pair) for pair in zip(self, other, strict=True)))
+
+    def none(self) -> _Phrases:
+        return _Phrases(*(column[:0] for column in self))
+
+    def ranges(self, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+        """An order by code, the buckets of equal ranges the codes fall into, and the part of the order in each."""
+        order = np.argsort(self.codes[:, 0])
+        bucket = ((self.codes[order, 0] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**63)))
+        ends = np.append(first, len(order))[1:]
+        return order, bucket[first].astype(np.int64), list(zip(first, ends, strict=True))
+
+    def pack(self, lang: str, piece: int, buckets: int) -> pa.Table:
+        """The rows that one part of the dictionary sends, one for each bucket."""
+        order, bucket, cuts = self.ranges(buckets)
+        codes, counts = self.codes[order], self.counts[order]
+        return pa.table({
+            "lang": pa.array([lang] * len(bucket), pa.string()), "piece": pa.array([piece] * len(bucket), pa.int64()),
+            "bucket": pa.array(bucket, pa.int64()), "codes": pa.array([codes[a:b].tobytes() for a, b in cuts], pa.binary()),
+            "counts": pa.array([counts[a:b].astype(np.uint8 if counts[a:b].max() < 256 else np.int64).tobytes() for a, b in cuts],
+                               pa.binary())})
 
-def _ranges(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts the codes, the buckets of equal ranges they fall into, and where each begins (one more at the end)."""
-    order = np.argsort(codes)
-    bucket = ((codes[order] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**63)))
-    return order, bucket[first].astype(np.int64), np.append(first, len(codes))
+    def unpack(self, answer: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which phrases are frequent, and the totals of those that this part has to report (else 0)."""
+        order, bucket, cuts = self.ranges(buckets)
+        high, totals = np.zeros(len(order), bool), np.zeros(len(order), np.int64)
+        for b, bits, sums in zip(*(answer.column(c).to_pylist() for c in ("bucket", "high", "totals")), strict=True):
+            own = order[slice(*cuts[int(np.searchsorted(bucket, b))])]
+            own = own[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)]
+            high[own], totals[own] = True, np.frombuffer(sums, np.int64)
+        return high, totals
 
 
 _SENT = "lang string, piece long, bucket long, codes binary, counts binary"
-_HIGH = "lang string, piece long, bucket long, high binary"
+_TOTALS = "lang string, piece long, bucket long, high binary, totals binary"
 _COUNTED = "lang string, phrase string, words int, n long"
 
 
+def _total(sent: DataFrame, min_count: int) -> DataFrame:
+    """For each row sent with a frequent phrase: a bit per phrase and, for the set ones, the total or 0 (see ``unpack``)."""
+    def total(rows: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint64).reshape(-1, 2) for x in rows.column("codes").to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, np.uint8 if len(x) == len(p) else np.int64)
+                                 for x, p in zip(rows.column("counts").to_pylist(), parts, strict=True)]).astype(np.int64)
+        codes = np.concatenate(parts)
+        order = np.lexsort((codes[:, 1], codes[:, 0]))
+        ranked = codes[order]
+        first = np.flatnonzero(np.concatenate([[True], (ranked[1:] != ranked[:-1]).any(axis=1)]))
+        sums = np.add.reduceat(counts[order], first)
+        high, totals = np.empty(len(codes), bool), np.zeros(len(codes), np.int64)
+        high[order] = np.repeat(sums >= min_count, np.diff(np.append(first, len(codes))))
+        totals[order[first]] = sums
+        ends = np.cumsum([len(p) for p in parts])
+        cuts = [slice(e - len(p), e) for p, e in zip(parts, ends, strict=True)]
+        keep = [bool(high[c].any()) for c in cuts]
+        cuts = [c for c, k in zip(cuts, keep, strict=True) if k]
+        return pa.table({**{c: rows.column(c).filter(pa.array(keep)) for c in ("lang", "piece", "bucket")},
+                         "high": pa.array([np.packbits(high[c]).tobytes() for c in cuts], pa.binary()),
+                         "totals": pa.array([totals[c][high[c]].tobytes() for c in cuts], pa.binary())})
+
+    return sent.groupBy("bucket").applyInArrow(total, _TOTALS)
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``lang, phrase, words, n``: all phrases of 1 to 5 words that occur ``min_count`` times in a language.
 
@@ -192,54 +256,41 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, piece_bytes: int
     """
     pieces = pieces_of(docs, piece_bytes)
     chunks = parse(docs).withColumn("piece", F.pmod(F.xxhash64("chunk"), F.lit(pieces)))
+    parts = chunks.groupBy("lang", "piece")
 
-    def send(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def send_short(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         lang, piece = key[0].as_py(), key[1].as_py()
-        codes, counts, _ = _Dictionary(rows, lang).words_and_pairs()
-        order, bucket, at = _ranges(codes, pieces)
-        codes, counts = codes[order], counts[order]
-        cuts = list(zip(at[:-1], at[1:], strict=True))
-        return pa.table({
-            "lang": pa.array([lang] * len(bucket), pa.string()), "piece": pa.array([piece] * len(bucket), pa.int64()),
-            "bucket": pa.array(bucket, pa.int64()), "codes": pa.array([codes[a:b].tobytes() for a, b in cuts], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() if counts[a:b].max() > 255 else counts[a:b].astype(np.uint8).tobytes()
-                                for a, b in cuts], pa.binary())})
+        return _Dictionary(rows, lang).short_phrases()[0].pack(lang, piece, pieces)
 
-    def total(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), np.uint64) for x in rows.column("codes")]
-        counts = [np.frombuffer(x.as_py(), np.uint8 if len(x.as_py()) == len(p) else np.int64)
-                  for x, p in zip(rows.column("counts"), parts, strict=True)]
-        codes, counts = np.concatenate(parts), np.concatenate(counts).astype(np.int64)
-        order = np.argsort(codes)
-        ranked = codes[order]
-        first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        high = np.empty(len(codes), bool)
-        high[order] = np.repeat(np.add.reduceat(counts[order], first) >= min_count, np.diff(np.append(first, len(codes))))
-        bits = np.split(high, np.cumsum([len(p) for p in parts])[:-1])
-        keep = pa.array([b.any() for b in bits])
-        return pa.table({**{c: rows.column(c).filter(keep) for c in ("lang", "piece", "bucket")},
-                         "high": pa.array([np.packbits(b).tobytes() for b in bits if b.any()], pa.binary())})
+    def send_long(key: tuple[pa.Scalar, ...], rows: pa.Table, answer: pa.Table) -> pa.Table:
+        lang, piece = key[0].as_py(), key[1].as_py()
+        part = _Dictionary(rows, lang)
+        short, pair = part.short_phrases()
+        return part.long_phrases(short, pair, short.unpack(answer, pieces)[0]).pack(lang, piece, pieces)
 
     def report(key: tuple[pa.Scalar, ...], rows: pa.Table, answer: pa.Table) -> pa.Table:
         lang = key[0].as_py()
         part = _Dictionary(rows, lang)
-        codes, _, pair = part.words_and_pairs()
-        order, bucket, at = _ranges(codes, pieces)
-        high = np.zeros(len(codes), bool)
-        for b, bits in zip(answer.column("bucket").to_pylist(), answer.column("high"), strict=True):
-            i = int(np.searchsorted(bucket, b))
-            high[order[at[i]:at[i + 1]]] = np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=at[i + 1] - at[i]).astype(bool)
-        out = [(pa.array([b""], pa.large_binary()), np.array([part.weight.sum()])), *part.phrases(high, pair)]
+        short, pair = part.short_phrases()
+        of_short = answer.column("short")
+        high, totals = short.unpack(answer.filter(of_short), pieces)
+        long = part.long_phrases(short, pair, high)
+        phrases = short.with_more(long)
+        totals = np.concatenate([totals, long.unpack(answer.filter(pc.invert(of_short)), pieces)[1]])
+        out = [(pa.array([""]), np.array([part.weight.sum()]))]
+        for size in range(1, MAX_WORDS + 1):
+            chosen = np.flatnonzero((phrases.size == size) & (totals > 0))
+            out.append((part.texts(phrases, chosen, size), totals[chosen]))
         return pa.concat_tables([pa.table({
-            "lang": pa.array([lang] * len(text), pa.string()), "phrase": text.cast(pa.large_string()).cast(pa.string()),
+            "lang": pa.array([lang] * len(text), pa.string()), "phrase": text,
             "words": pa.array(np.full(len(text), words, np.int32)), "n": pa.array(counts, pa.int64())})
             for words, (text, counts) in enumerate(out)])
 
-    sent = chunks.groupBy("lang", "piece").applyInArrow(send, _SENT)
-    answers = sent.groupBy("bucket").applyInArrow(total, _HIGH)
-    counted = chunks.groupBy("lang", "piece").cogroup(answers.groupBy("lang", "piece")).applyInArrow(report, _COUNTED)
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")) \
-        .where((F.col("n") >= min_count) | (F.col("words") == 0))
+    short = staged(_total(parts.applyInArrow(send_short, _SENT), min_count), "short-phrases")
+    long = _total(parts.cogroup(short.groupBy("lang", "piece")).applyInArrow(send_long, _SENT), min_count)
+    answers = short.withColumn("short", F.lit(True)).unionByName(long.withColumn("short", F.lit(False)))
+    counted = parts.cogroup(answers.groupBy("lang", "piece")).applyInArrow(report, _COUNTED)
+    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, piece_bytes: int = PIECE_BYTES) -> DataFrame:
