@@ -33,14 +33,16 @@ def parse_document(json_text: Column) -> Column:
     return F.from_json(json_text, spec.DOCUMENT_SCHEMA)
 
 
-def property_bag(doc: Column) -> Column:
-    """The property entries of a parsed document; NULL if it has no array of them.
+def property_bag(json_text: Column, doc: Column) -> Column:
+    """The property entries of a document, ``doc`` being its parsed form; NULL if it has no array of them.
 
-    Every element is parsed on its own. One that is not an object gives an
-    entry without a key and leaves the others as they are.
+    An element that is not an object, also a string that holds JSON text, is
+    NULL. Since one such element leaves the whole array out of ``doc``, documents
+    without entries there are looked up again as a Variant.
     """
-    return F.transform(doc.getField("additionalProperties"),
-                       lambda e: F.from_json(e, spec.PROPERTY_SCHEMA))
+    again = F.try_variant_get(F.try_parse_json(json_text), "$.additionalProperties",
+                              spec.DOCUMENT_SCHEMA["additionalProperties"].dataType.simpleString())
+    return F.coalesce(doc.getField("additionalProperties"), again)
 
 
 def project_station(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -58,7 +60,7 @@ def project_station(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         doc.getField("lat").try_cast("double").alias("lat"),
         doc.getField("lon").try_cast("double").alias("lon"),
         doc.getField("commonName").alias("common_name"),
-        property_bag(doc).alias("properties"),
+        property_bag(F.col("json"), doc).alias("properties"),
         path_snapshot_time(F.col("filename")).alias("extract_timestamp"),
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.geo import EARTH_RADIUS_M, chord_for_metres, haversine_m, unit_vector
 from dockline.session import checkpoint_root
+from dockline.sources.tables import staged
 
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
@@ -69,10 +70,11 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int,
     Both inputs have ``id``, ``lat``, ``lon`` (non-NULL). Returns ``id``,
     ``rank`` (1..k), ``neighbour``, ``distance_m``; ties go to the smaller
     neighbour id. A query with fewer than ``k`` candidates in total gets
-    fewer rows, and one with none gets no row.
+    fewer rows, and one with none gets no row. Every round starts from the
+    files that the one before it wrote.
     """
-    q_all = with_unit_vector(queries.select("id", "lat", "lon"))
-    c_all = with_unit_vector(candidates.select("id", "lat", "lon"))
+    q_all = staged(with_unit_vector(queries.select("id", "lat", "lon")), "search-points")
+    c_all = staged(with_unit_vector(candidates.select("id", "lat", "lon")), "candidates")
     pending = q_all
     results = []
     metres = start_metres
@@ -94,6 +96,7 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int,
         w = Window.partitionBy("q").orderBy("distance_m", "neighbour")
         top = (j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                .select("q", "rank", "neighbour", "distance_m"))
+        top = staged(top, "neighbours")
         if final:
             results.append(top)
             break
@@ -103,9 +106,8 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int,
         status = top.groupBy("q").agg(F.count(F.lit(1)).alias("_n"),
                                       F.max("distance_m").alias("_far"))
         done = status.where((F.col("_n") == k) & (F.col("_far") <= radius)).select("q")
-        top = top.persist()
         results.append(top.join(done, "q", "left_semi"))
-        pending = pending.join(done.withColumnRenamed("q", "id"), "id", "left_anti").persist()
+        pending = staged(pending.join(done.withColumnRenamed("q", "id"), "id", "left_anti"), "search-points")
         if pending.isEmpty():
             break
         metres *= growth

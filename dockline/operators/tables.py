@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockline.streaming.refresh import _fs, latest_version
 
@@ -28,9 +29,41 @@ def truncate(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+class ColumnMismatch(ValueError):
+    """The offered columns don't fit the table's."""
+
+
+# Types whose every value a wider type can hold.
+_WIDER = {
+    "tinyint": ("smallint", "int", "bigint"), "smallint": ("int", "bigint"), "int": ("bigint", "double"),
+    "float": ("double",), "void": None,
+}
+
+
+def fitted(df: DataFrame, target: StructType) -> DataFrame:
+    """``df`` under the names and types of ``target``, matched by column position.
+
+    Raises ColumnMismatch unless there are as many columns and every type is the
+    target's or a narrower one; text, for example, fits only text. Names don't
+    matter. A column of untyped NULLs fits any type.
+    """
+    if len(df.columns) != len(target):
+        raise ColumnMismatch(f"{len(df.columns)} columns offered, the table has {len(target)}")
+    for offered, own in zip(df.schema, target, strict=True):
+        kind, needed = offered.dataType.simpleString(), own.dataType.simpleString()
+        wider = _WIDER.get(kind, ())
+        if kind != needed and wider is not None and needed not in wider:
+            raise ColumnMismatch(f"{offered.name} ({kind}) doesn't fit column {own.name} ({needed})")
+    renamed = df.toDF(*(f"c{i}" for i in range(len(target))))
+    return renamed.select(*(F.col(f"c{i}").cast(c.dataType).alias(c.name) for i, c in enumerate(target)))
+
+
 def append(df: DataFrame, path: str) -> None:
-    """Append rows to the table at ``path`` (columns by name)."""
-    df.write.mode("append").parquet(path)
+    """Append all rows of ``df`` to the table at ``path``, columns by position.
+
+    Columns that don't fit raise ColumnMismatch before anything is written.
+    """
+    fitted(df, df.sparkSession.read.parquet(path).schema).write.mode("append").parquet(path)
 
 
 def replace(df: DataFrame, path: str) -> None:

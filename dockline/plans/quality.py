@@ -29,7 +29,7 @@ def _entries(raw: DataFrame, keep=("filename",)) -> DataFrame:
     doc = parse_document(F.col("json"))
     return raw.select(
         *keep, doc.getField("id").alias(KEY),
-        F.explode(property_bag(doc)).alias("e"),
+        F.explode(property_bag(F.col("json"), doc)).alias("e"),
     ).select(*keep, KEY, F.col("e.key").alias("key"), F.col("e.value").alias("value"),
              F.col("e.modified").alias("modified"))
 
@@ -264,7 +264,7 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     make it fail or vanish in the base build, with sorted reason codes.
     """
     doc = parse_document(F.col("json"))
-    bag = property_bag(doc)
+    bag = property_bag(F.col("json"), doc)
     keys = F.transform(bag, lambda e: e.getField("key"))
     kept = F.filter(keys, lambda k: k.isNotNull() & ~k.isin(*spec.EXCLUDED_KEYS))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline import spec
-from dockline.session import apply_conf
+from dockline.session import apply_conf, work_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,3 +46,14 @@ def read_fact_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "events")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the session's shared work area and read it back.
+
+    What follows starts from files: its plan stays short, and a lost executor
+    does not repeat the steps before.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

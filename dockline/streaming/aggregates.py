@@ -216,7 +216,7 @@ def start_windowed_availability(spark: SparkSession, raw_path: str, out_path: st
     seen are dropped, and a window is written once the watermark passes it.
     """
     doc = parse_document(F.col("json"))
-    bag = property_bag(doc)
+    bag = property_bag(F.col("json"), doc)
     bikes = (document_value(bag, "NbStandardBikes").try_cast("bigint")
              + document_value(bag, "NbEBikes").try_cast("bigint"))
     docs = raw_stream(spark, raw_path, max_files).select(

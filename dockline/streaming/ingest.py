@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockline.sources.landing import FEED_GLOB, explode_documents, raw_rows, read_lines, read_paths
+from dockline.sources.landing import FEED_GLOB, explode_documents, raw_rows, read_bodies, read_paths
 
 
 def landing_stream(spark: SparkSession, landing: str, glob: str = FEED_GLOB,
-                   wholetext: bool = False, clean_source: str | None = None,
+                   clean_source: str | None = None,
                    max_files: int | None = None) -> DataFrame:
     """Streaming raw rows (``json``, ``filename``, ``landed_at``) from a landing folder."""
-    lines = read_lines(spark, landing, glob=glob, wholetext=wholetext, streaming=True,
-                       clean_source=clean_source, max_files=max_files)
-    return raw_rows(explode_documents(lines))
+    files = read_bodies(spark, landing, glob=glob, streaming=True,
+                        clean_source=clean_source, max_files=max_files)
+    return raw_rows(explode_documents(files))
 
 
 def start_ingest(spark: SparkSession, landing: str, raw_path: str, checkpoint: str,

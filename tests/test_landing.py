@@ -15,7 +15,7 @@ from dockline.sources.landing import (
     explode_documents,
     lineage,
     raw_rows,
-    read_lines,
+    read_bodies,
     write_snapshot_json,
 )
 from dockline.streaming.ingest import bulk_load, read_raw_table
@@ -54,7 +54,25 @@ def test_scan_documents(spark, landing_dir):
 
 def test_invalid_json_fails(spark, landing_dir):
     with pytest.raises(Exception):
-        explode_documents(read_lines(spark, landing_dir, glob="*.tmp")).collect()
+        explode_documents(read_bodies(spark, landing_dir, glob="*.tmp")).collect()
+
+
+@pytest.mark.parametrize("body", [
+    '[{"id":"a"}] rubbish', '{"id":"a"}\n{"id":"b"}', '{"id":"a"},{"id":"b"}', '[{"id":"a"}],[]', "{'id':'a'}", "5", '"[1]"', "\n"])
+def test_only_whole_json_values_load(spark, body):
+    """Contents that are wrong on purpose, most of them only after a first valid value."""
+    root = tempfile.mkdtemp(prefix="dockline-landing-")
+    _write(root, "2024-03-05_13-00-00.json", body)
+    with pytest.raises(Exception, match="not a JSON array or object"):
+        explode_documents(read_bodies(spark, root)).collect()
+
+
+def test_values_over_several_lines(spark):
+    root = tempfile.mkdtemp(prefix="dockline-landing-")
+    _write(root, "2024-03-05_13-00-00.json", json.dumps([{"id": "a"}, {"id": "b", "additionalProperties": ["{}", 1]}], indent=2) + "\n\n")
+    _write(root, "2024-03-05_14-00-00.json", '\n{"id":\n"c"}')
+    rows = landing.scan_documents(spark, root).collect()
+    assert sorted((r.station_id, r.element_index, r.n_properties) for r in rows) == [("a", 0, None), ("b", 1, 2), ("c", 0, None)]
 
 
 def test_listing_includes_hidden_and_partial_files(spark, landing_dir):
@@ -81,7 +99,9 @@ def test_sink_round_trip(spark):
             ({"other": True}, "2024-03-06_01-02-03.json")]
     raw = spark.createDataFrame([(json.dumps(d), f) for d, f in docs], "json string, filename string")
     write_snapshot_json(raw, out)
-    back = explode_documents(read_lines(spark, out))
+    names = [name for _, _, files in os.walk(out) for name in files if not name.startswith((".", "_"))]
+    assert all(name.endswith(".json") for name in names)
+    back = explode_documents(read_bodies(spark, out, lines=True))
     label = F.regexp_extract("filename", r".*(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})", 1)
     got = sorted((r.label, json.dumps(json.loads(r.doc), sort_keys=True))
                  for r in back.select(label.alias("label"), "doc").collect())
@@ -90,7 +110,7 @@ def test_sink_round_trip(spark):
 
 
 def test_raw_rows_keep_document_text(spark, landing_dir):
-    rows = raw_rows(explode_documents(read_lines(spark, landing_dir))).collect()
+    rows = raw_rows(explode_documents(read_bodies(spark, landing_dir))).collect()
     assert {json.loads(r.json).get("id") for r in rows} == {"a", 7, "solo", "sp+ace"}
 
 

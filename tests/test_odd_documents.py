@@ -1,6 +1,7 @@
 """Small cases with results worked out by hand. All documents are made up for the tests."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from dockline.functions.parsing import feed_date
 from dockline.operators.base import build_base, flatten_properties, project_station
 from dockline.operators.scd2 import scd2_apply
 from dockline.plans.quality import quarantine_split
-from dockline.sources.landing import document_columns, explode_documents, read_lines, write_snapshot_json
+from dockline.sources.landing import document_columns, explode_documents, read_bodies, write_snapshot_json
 from dockline.streaming.aggregates import merge_totals_batch, read_totals
 from dockline.streaming.refresh import Silver, init_silver, read_dimension, refresh_batch, refresh_call
 
@@ -30,7 +31,8 @@ def entry(key, value):
 
 
 def test_odd_bag_element_leaves_the_others(spark):
-    docs = raw(spark, station(entry("NbDocks", "9"), "7", '"x"'))
+    text = json.dumps(entry("NbDocks", "12"))  # a string that holds an entry is no entry
+    docs = raw(spark, station(entry("NbDocks", "9"), "7", '"x"', text))
     assert [(r.key, r.value) for r in flatten_properties(project_station(docs)).collect()] == [("NbDocks", "9")]
     assert [r.nb_docks for r in build_base(docs).collect()] == [9]
 
@@ -115,6 +117,6 @@ def test_totals_do_not_depend_on_batches(spark, tmp_path):
 def test_snapshot_files_keep_documents_as_they_are(spark, tmp_path):
     docs = ['{"label": "x", "id": 1, "Id": 2, "n": 1.50}', '{"id":\n"a"}', '{"id":\n"a"}']
     write_snapshot_json(raw(spark, *docs), str(tmp_path / "out"))
-    back = explode_documents(read_lines(spark, str(tmp_path / "out"))).collect()
+    back = explode_documents(read_bodies(spark, str(tmp_path / "out"), lines=True)).collect()
     assert sorted(r.doc for r in back) == sorted(d.replace("\n", " ") for d in docs)
     assert all("2024-01-05_13-00-00" in r.filename for r in back)

@@ -38,6 +38,15 @@ def test_k_nearest_is_exact(spark):
     assert got[("dup1", 1)] == ("dup2", 0.0)
 
 
+def test_few_points_far_apart(spark):
+    """Every round widens the search a little; the last ones cover the whole sphere."""
+    pts = [("a", 0.0, 0.0), ("b", 0.0, 90.0), ("c", 80.0, 0.0), ("d", -60.0, -170.0)]
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    got = {(r.id, r.rank): r.neighbour for r in k_nearest(df, df, k=3).collect()}
+    assert got == {(a[0], k): b[0] for a in pts
+                   for k, b in enumerate(sorted((b for b in pts if b != a), key=lambda b: (round(_hav(a, b), 3), b[0])), 1)}
+
+
 def test_pairs_and_components_match_union_find(spark):
     pts = _points()
     df = spark.createDataFrame(pts, "id string, lat double, lon double")
