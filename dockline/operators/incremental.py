@@ -53,3 +53,22 @@ def skipped_by_mark(base: DataFrame, fact: DataFrame, floor: str | None = FLOOR)
     mark = mark_of(fact, floor)
     entered = F.coalesce(F.col("extract_timestamp") > mark, F.lit(False))
     return base.agg(F.count(F.when(~entered, 1)).alias("skipped_rows"))
+
+
+COUNTS = tuple(c for c in spec.FACT_COLUMNS if c not in ("bike_point_id", "extract_timestamp"))
+
+
+def repair_fact(fact: DataFrame, base: DataFrame) -> DataFrame:
+    """The fact table with one row per station and snapshot, late snapshots included.
+
+    Every station snapshot of ``fact`` or ``base`` gives one row. Each count is
+    the greatest that base has for it; where base has none, the greatest in
+    ``fact``. Rows without a station or time are left out. Repairing the result
+    again changes nothing. Both sides go through one aggregation, so a station
+    with very many rows is reduced before the shuffle.
+    """
+    sides = [df.select("bike_point_id", "extract_timestamp", *(F.col(c).alias(f"{side}_{c}") for c in COUNTS))
+             for side, df in (("base", base), ("fact", fact))]
+    rows = sides[0].unionByName(sides[1], allowMissingColumns=True).dropna(subset=["bike_point_id", "extract_timestamp"])
+    return rows.groupBy("bike_point_id", "extract_timestamp").agg(
+        *(F.coalesce(F.max(f"base_{c}"), F.max(f"fact_{c}")).alias(c) for c in COUNTS))

@@ -99,6 +99,35 @@ def scd2_apply(dim: DataFrame, obs: DataFrame,
     return kept.unionByName(_versions(seq, tracked))
 
 
+def clean_versions(dim: DataFrame) -> DataFrame:
+    """One row per station and ``valid_from``, without rows that lack one or end at or before their start.
+
+    Of several rows, each column's greatest value counts, but the version is
+    open if any of them is.
+    """
+    valid = dim.where(F.col(KEY).isNotNull() & F.col("valid_from").isNotNull()
+                      & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+    is_open = F.max(F.col("valid_to").isNull())
+    return valid.groupBy(KEY, "valid_from").agg(
+        *(F.max(c).alias(c) for c in ATTRS), F.when(~is_open, F.max("valid_to")).alias("valid_to")).select(*spec.DIM_COLUMNS)
+
+
+def merge_histories(dim: DataFrame, older: DataFrame) -> DataFrame:
+    """One history of both dimensions, in which ``dim`` wins wherever both speak.
+
+    A station's versions from ``older`` count if they start before its first one
+    in ``dim``. Every version ends where the next one starts, if not before, so
+    intervals never overlap; gaps stay. Merging ``older`` again changes nothing.
+    """
+    dim, older = clean_versions(dim), clean_versions(older)
+    begins = dim.groupBy(KEY).agg(F.min("valid_from").alias("_begins"))
+    earlier = older.join(begins, KEY, "left").where(F.col("_begins").isNull() | (F.col("valid_from") < F.col("_begins")))
+    merged = with_neighbour(dim.unionByName(earlier.drop("_begins")), KEY, ["valid_from"], ["valid_from"],
+                            bucket=day_bucket(F.col("valid_from")), direction="next")
+    return merged.withColumn("valid_to", F.least("valid_to", F.col("next_valid_from").cast("timestamp_ntz"))) \
+        .select(*spec.DIM_COLUMNS)
+
+
 def dim_current(dim: DataFrame) -> DataFrame:
     """One row per station: attributes and valid_from of its open row with
     the greatest valid_from. A station whose rows are all closed, or with

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.plans.sql_common import BASE_CTE, with_ctes
+from dockline.plans.sql_common import BASE_CTE, OBS_CTE, with_ctes
 from dockline.session import work_dir
 from dockline.sources.tables import table_path
 from dockline.streaming import aggregates as agg
+from dockline.streaming import status
 from dockline.streaming.refresh import read_or_empty
 
 
@@ -78,3 +79,16 @@ def stream_windowed_availability(spark: SparkSession, folder: str) -> DataFrame:
                                            f"{root}/out", f"{root}/_checkpoints/windows"))
     return read_or_empty(spark, f"{root}/out", "window_start timestamp_ntz, window_end timestamp_ntz, "
                          "bike_point_id string, observations bigint, avg_bikes double")
+
+
+def live_station_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest known availability of every station after streaming all raw rows."""
+    root = work_dir(spark, "status")
+    _await(status.start_status(spark, table_path(folder, "station_raw"), root))
+    return status.read_status(spark, root)
+
+
+LIVE_STATION_STATUS_SQL = with_ctes(OBS_CTE, """
+SELECT bike_point_id, extract_timestamp AS observed_at, common_name, lat, lon, installed, locked,
+       nb_docks, nb_standard_bikes, nb_e_bikes, nb_empty_docks
+FROM obs QUALIFY row_number() OVER (PARTITION BY bike_point_id ORDER BY extract_timestamp DESC) = 1""")

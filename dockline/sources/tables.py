@@ -39,6 +39,11 @@ def read_dim_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dim_history").select(*spec.DIM_COLUMNS)
 
 
+def read_dim_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The station dimension of a still older system, in the same columns."""
+    return read_table(spark, folder, "dim_legacy").select(*spec.DIM_COLUMNS)
+
+
 def read_fact_history(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot fact table as an earlier system left it."""
     return read_table(spark, folder, "fact_history").select(*spec.FACT_COLUMNS)

@@ -55,24 +55,21 @@ STATE_DDL = ("bike_point_id string, lat double, lon double, common_name string,
              "nb_e_bikes string, nb_empty_docks string, day date")
 
 
-def merge_totals_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Merge one batch of raw rows into the counter state and totals.
+def merge_totals_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add one batch of raw rows to the counter state and total its days again.
 
     The state has the grain of the base table and keeps the counters as text,
-    where the greatest string wins, as when all rows are loaded at once. That
-    is idempotent, so a replayed batch changes nothing. Only days the batch
-    touches are rewritten.
+    where the greatest string wins, as when all rows are loaded at once. Each
+    batch only writes its own part of the state, and totals come from the state
+    alone, so a batch that is replayed after a crash loses and changes nothing.
     """
-    checkpoint_root(spark)
     state_path, totals_path = f"{root}/observations", f"{root}/totals"
     part = pivot_properties(flatten_properties(project_station(batch))).select(
-        *PIVOT_GROUP, *COUNTERS, F.to_date(TS).alias("day"))
-    if _exists(spark, state_path):
-        days = part.select("day").distinct()
-        old = spark.read.schema(STATE_DDL).parquet(state_path).join(days, "day", "left_semi")
-        part = part.unionByName(old)
-    merged = part.groupBy(*PIVOT_GROUP, "day").agg(*(F.max(c).alias(c) for c in COUNTERS)).checkpoint()
-    _write_days(merged, state_path)
+        *PIVOT_GROUP, *COUNTERS, F.to_date(TS).alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(state_path))
+    state = spark.read.schema(STATE_DDL + ", batch_id bigint").parquet(state_path)
+    days = state.where(F.col("batch_id") == batch_id).select("day").distinct()
+    merged = state.join(days, "day", "left_semi").groupBy(*PIVOT_GROUP, "day").agg(*(F.max(c).alias(c) for c in COUNTERS))
     seen = merged.groupBy(KEY, TS, "day").agg(*(F.max(strict_cast(F.col(c), "bigint", c)).alias(c) for c in COUNTERS))
     keyed = F.col(KEY).isNotNull()
     totals = seen.groupBy(TS, "day").agg(
@@ -87,7 +84,7 @@ def start_network_totals(spark: SparkSession, raw_path: str, root: str,
                          available_now: bool = True, interval: str = "1 minute",
                          max_files: int | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_totals_batch(batch.sparkSession, root, batch)
+        merge_totals_batch(batch.sparkSession, root, batch, batch_id)
     return _start(raw_stream(spark, raw_path, max_files), handle,
                   f"{root}/_checkpoints/totals", available_now, interval)
 

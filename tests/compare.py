@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("station_raw", "feed_files", "dim_history", "fact_history", "events")
+FEED_TABLES = ("station_raw", "feed_files", "dim_history", "dim_legacy", "fact_history", "events")
 
 
 def data_dir() -> str:

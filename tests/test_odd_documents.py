@@ -108,9 +108,9 @@ def test_refresh_does_not_depend_on_batches_with_an_existing_dimension(spark, tm
 def test_totals_do_not_depend_on_batches(spark, tmp_path):
     """The greatest text wins between repeated counters, "9" over "10"."""
     docs = [raw(spark, station(entry("NbStandardBikes", n))) for n in ("10", "9")]
-    merge_totals_batch(spark, str(tmp_path / "one"), docs[0].union(docs[1]))
-    for batch in docs:
-        merge_totals_batch(spark, str(tmp_path / "two"), batch)
+    merge_totals_batch(spark, str(tmp_path / "one"), docs[0].union(docs[1]), 0)
+    for n, batch in [*enumerate(docs), (1, docs[1])]:  # the last one twice
+        merge_totals_batch(spark, str(tmp_path / "two"), batch, n)
     assert [[r.standard_bikes for r in read_totals(spark, str(tmp_path / name)).collect()] for name in ("one", "two")] == [[9], [9]]
 
 
