@@ -1,19 +1,22 @@
 """Quality rules that compare a document's make-up with that of its language.
 
 Two histograms describe a document: its characters by class, and its words by
-the most common words of a language (all other words share one cell). The
-references are the summed histograms of all documents of each language. A
-document is rejected when the Jensen-Shannon distance to the nearest reference
-is too large in either histogram; short documents, whose histograms are mostly
-chance, are not judged by distance. Plain rules on length and repetition come
-first.
+the most common words of a language (all other words share one cell). Word lists
+and references come from the corpus, from all documents of each language that
+labels at least one in a hundred. A document is rejected when the Jensen-Shannon
+distance to the nearest reference is too large in either histogram. Short
+documents, whose histograms are mostly chance, are not judged by distance, nor
+are those labelled with a language that has no reference. Plain rules on length
+and repetition come first.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockline.llm.text_blocks import staged
@@ -28,23 +31,33 @@ MIN_CHARS_FOR_CLASSES = 200
 MAX_CLASS_DISTANCE = 0.27
 MAX_COMMON_DISTANCE = 0.27
 
-# Frequent function words of each language.
-COMMON_WORDS = {
-    "de": ["der", "die", "das", "und", "ist", "nicht", "mit", "von", "den", "zu", "ein", "sich"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "was"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "del", "se", "las", "por", "con"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "est", "que", "pour"],
-}
+# A language has references if it labels this share of the documents. Its common
+# words make up this share of its words each; at most so many are listed.
+MIN_LANGUAGE_SHARE = 0.01
+MIN_WORD_SHARE = 0.004
+LISTED_WORDS = 12
 # Character classes counted one by one; what remains of the words is the last class.
 CHARACTER_CLASSES = {"upper": "[A-Z]", "digit": "[0-9]", "beyond_ascii": r"[^\x00-\x7F]",
                      "punctuation": r"[!-/:-@\[-`{-~]"}
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _repeated_words(words: Column, codes: Column, windows: Column) -> Column:
-    """Words covered by the windows whose hash occurs at least twice."""
-    ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _windows(codes: Column) -> Column:
+    """A hash of each run of 8 codes, from those of its halves."""
+    def joined(codes: Column, half: int) -> Column:
+        return _let(codes, lambda c: F.transform(c, lambda x, i: F.xxhash64(x, F.get(c, i + half))))
+
+    codes = joined(joined(joined(codes, 1), 2), 4)
+    return _let(codes, lambda c: F.slice(c, F.lit(1), F.greatest(F.lit(0), F.size(c) - (REPEAT_WINDOW - 1))))
 
+
+def _repeated_words(windows: Column) -> Column:
+    """Words covered by the windows whose hash occurs at least twice."""
     def covered(ranked: Column) -> Column:
         at = F.sort_array(F.filter(
             F.transform(ranked, lambda x, j: F.when(
@@ -55,34 +68,62 @@ def _repeated_words(words: Column, codes: Column, windows: Column) -> Column:
             lambda acc, i: F.struct((acc.n + F.least(F.lit(REPEAT_WINDOW), i - acc.last)).alias("n"), i.alias("last")),
             lambda acc: acc.n)
 
-    once = F.size(F.array_distinct(windows)) == F.size(windows)
-    # The one-element transform names the sorted array, so it is built once.
-    return F.when(once, 0).otherwise(F.transform(F.array(ranked), covered)[0])
+    def count(windows: Column) -> Column:
+        ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(ranked, covered))
+
+    return _let(windows, count)
+
 
+def _counts(words: Column) -> Column:
+    """A map from each distinct word to how often it occurs."""
+    def count(ranked: Column) -> Column:
+        first = F.filter(F.transform(ranked, lambda w, i: F.when(~w.eqNullSafe(F.get(ranked, i - 1)), F.struct(w.alias("w"), i.alias("i")))),
+                         lambda x: x.isNotNull())
+        return _let(first, lambda f: F.map_from_entries(F.transform(
+            f, lambda x, j: F.struct(x.w, (F.coalesce(F.get(f, j + 1).i, F.size(ranked)) - x.i).cast("long")))))
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every whole text; a null text has no words."""
+    return _let(F.sort_array(words), count)
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SPACE), "")
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The most frequent words of each language that labels enough documents."""
+    words = docs.where("lang IS NOT NULL").select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    counts = staged(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
+    sizes = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    every = F.sum("docs").over(Window.partitionBy())  # one row a language
+    sizes = sizes.withColumn("every", every).where((F.col("docs") >= MIN_LANGUAGE_SHARE * F.col("every")) & F.col("lang").isNotNull())
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).join(sizes, "lang")
+    frequent = counts.join(totals, "lang").where(F.col("n") >= MIN_WORD_SHARE * F.col("total"))  # 250 a language at most
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "word"))
+    rows = frequent.withColumn("rank", rank).where(F.col("rank") <= LISTED_WORDS).orderBy("lang", "rank").collect()
+    lists = {r.lang: [] for r in rows}
+    for r in rows:
+        lists[r.lang].append(r.word)
+    return lists
+
+
+def measure(docs: DataFrame, listed: list[str]) -> DataFrame:
+    """Counts and histograms of every whole text; a null text has no words.
+
+    ``common`` maps the ``listed`` words in a text to their counts.
+    """
     text = F.coalesce("text", F.lit(""))
-    out = docs.select("doc_id", "lang", text.alias("text")) \
-        .withColumn("words", F.array_remove(F.split("text", _SPACE), "")) \
-        .withColumn("n_words", F.size("words").cast("long")) \
-        .withColumn("codes", F.transform("words", lambda w: F.xxhash64(w))) \
-        .withColumn("windows", F.when(
-            F.col("n_words") >= REPEAT_WINDOW,
-            F.transform(F.sequence(F.lit(1), F.size("words") - (REPEAT_WINDOW - 1)),
-                        lambda i: F.xxhash64(F.slice("codes", i, REPEAT_WINDOW)))).otherwise(F.array().cast("array<bigint>")))
+    out = docs.select("doc_id", "lang", text.alias("text")).withColumn("words", _words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    listed = sorted({w for words in COMMON_WORDS.values() for w in words})
-    out = out.select(
-        "doc_id", "lang", "n_words",
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    return out.select(
+        "doc_id", "lang", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words"), F.col("codes"), F.col("windows")).cast("long").alias("n_repeat_words"),
+        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _repeated_words(_windows(hashes)).cast("long").alias("n_repeat_words"),
         *(F.regexp_count("text", F.lit(p)).cast("long").alias(f"class_{c}") for c, p in CHARACTER_CLASSES.items()),
-        F.filter("words", lambda w: w.isin(listed)).alias("hits"))
-    return out.select("*", *(
-        (F.size("hits") - F.size(F.array_remove("hits", w))).cast("long").alias(f"word_{w}") for w in listed)).drop("hits")
+        _counts(F.filter("words", lambda w: w.isin(listed))).alias("common"))
 
 
 def _class_cells() -> list[Column]:
@@ -90,20 +131,22 @@ def _class_cells() -> list[Column]:
     return [*named, F.greatest(F.lit(0), F.col("word_chars") - sum(named[1:], named[0]))]
 
 
-def _common_cells(lang: str) -> list[Column]:
-    named = [F.col(f"word_{w}") for w in COMMON_WORDS[lang]]
+def _common_cells(words: list[str]) -> list[Column]:
+    named = [F.coalesce(F.try_element_at("common", F.lit(w)), F.lit(0)) for w in words]
     return [*named, F.col("n_words") - sum(named[1:], named[0])]
 
 
-def language_references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+def language_references(measured: DataFrame, lists: dict[str, list[str]]) -> dict[str, tuple[list[float], list[float]]]:
     """The shares of each cell over all documents of each language that has a word list."""
     sums = []
-    for lang in COMMON_WORDS:
+    for lang, words in lists.items():
         own = F.when(F.col("lang") == lang, F.lit(1)).otherwise(0)
-        sums += [F.coalesce(F.sum(own * c), F.lit(0)) for c in [*_class_cells(), *_common_cells(lang)]]
+        sums += [F.coalesce(F.sum(own * c), F.lit(0)) for c in [*_class_cells(), *_common_cells(words)]]
+    if not sums:
+        return {}
     row = iter(measured.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first())
     out = {}
-    for lang, words in COMMON_WORDS.items():
+    for lang, words in lists.items():
         classes = [next(row) for _ in range(len(CHARACTER_CLASSES) + 1)]
         common = [next(row) for _ in range(len(words) + 1)]
         if sum(classes) and sum(common):
@@ -130,23 +173,28 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, class_distance, common_distance``. A
-    null or empty text has no words and fails. ``lang`` only tells which
-    documents make up a reference; a null or unlisted one takes no part there.
-    Without any reference the distances are null and reject nothing. Repeated
-    rows give repeated results; other columns are ignored.
+    null or empty text has no words and fails. ``lang`` tells which documents
+    make up a reference; a table without that column has no references. A
+    document with a null ``lang`` is compared with all references. Without any
+    to compare with, the distances are null and reject nothing. Repeated rows
+    give repeated results; other columns are ignored.
     """
-    measured = staged(measure(docs), "text-measures")
-    references = language_references(measured)
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    lists = common_words(docs)
+    measured = staged(measure(docs, sorted({w for words in lists.values() for w in words})), "text-measures")
+    references = language_references(measured, lists)
+    comparable = F.col("lang").isNull() | F.col("lang").isin(list(references))
 
     def nearest(distances: list[Column]) -> Column:
-        return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+        return F.when(comparable, F.array_min(F.array(*distances))) if distances else F.lit(None).cast("double")
 
     out = measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < MIN_WORDS)
          | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).alias("base_failed"),
         nearest([jensen_shannon(_class_cells(), r[0]) for r in references.values()]).alias("class_distance"),
-        nearest([jensen_shannon(_common_cells(k), r[1]) for k, r in references.items()]).alias("common_distance"))
+        nearest([jensen_shannon(_common_cells(lists[k]), r[1]) for k, r in references.items()]).alias("common_distance"))
     strange = ((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) \
         | ((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("common_distance") > MAX_COMMON_DISTANCE))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
