@@ -87,17 +87,18 @@ def flatten_properties(stations: DataFrame, keep: tuple[str, ...] = ()) -> DataF
             & ~F.col("key").isin(*spec.EXCLUDED_KEYS))
 
 
-def pivot_properties(properties: DataFrame,
-                     group: tuple[str, ...] = PIVOT_GROUP) -> DataFrame:
+def pivot_properties(properties: DataFrame, group: tuple[str, ...] = PIVOT_GROUP,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Turn the listed keys into string columns, keeping the greatest string.
 
     Groups compare NULLs as equal. String order decides between repeated
     keys ("9" beats "10"), as in the feed's original load. Unknown keys add
-    no column, but a group holding only them still yields a row of NULLs.
+    no column, but a group holding only them still yields a row of NULLs. Each
+    column in ``carry`` comes along with its least value in the group.
     """
     aggs = [F.max(F.when(F.col("key") == k, F.col("value"))).alias(name)
             for k, name, _ in spec.PIVOT_KEYS]
-    return properties.groupBy(*group).agg(*aggs)
+    return properties.groupBy(*group).agg(*aggs, *(F.min(c).alias(c) for c in carry))
 
 
 def cast_base(pivoted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,8 @@ to ``refresh_batch`` through ``foreachBatch``. A batch runs, in order:
    observations merged (``scd2_apply``), written as version ``v=N``.
    Stations whose new observations are not all later than anything seen
    before are rebuilt from the initial dimension and all of base.
-4. **log**: per-batch row counts, written to ``_log/batch_id=N``.
+4. **log**: row counts of every load, written to ``_log/batch_id=N``. Changes to
+   the dimension are counted once a batch, in the row of its last load.
 
 Every write replaces only what batch ``N`` owns (dynamic partition
 overwrite, or a version folder of its own), so a batch replayed after a
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -133,6 +134,7 @@ def init_silver(spark: SparkSession, silver: Silver, fact: DataFrame | None = No
                      silver.fact)
     mark = fact.agg(F.max(TS).alias("mark_after"))
     log = mark.select(F.lit(INITIAL).cast("bigint").alias("batch_id"),
+                      F.lit(None).cast("timestamp_ntz").alias("landed_at"),
                       F.lit(0).cast("bigint").alias("base_rows"),
                       fact.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
                       F.lit(0).cast("bigint").alias("fact_skipped"),
@@ -186,10 +188,8 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     marked = base.join(marks, on=base["landed_at"].eqNullSafe(marks["landed_at"])).drop(
         marks["landed_at"])
     passed = F.coalesce(F.col(TS) > F.col("mark"), F.lit(False))
-    fact = marked.where(passed).select(*spec.FACT_COLUMNS).persist()
-    fact_rows = fact.count()
+    fact = marked.where(passed).select(*spec.FACT_COLUMNS)
     _write_partition(fact.withColumn("batch_id", F.lit(n).cast("bigint")), silver.fact)
-    fact.unpersist()
     skipped = marked.where(~passed).groupBy("filename", TS).agg(
         F.count(F.lit(1)).alias("skipped_rows"), F.max("mark").alias("mark"))
     _write_partition(skipped.withColumn("batch_id", F.lit(n).cast("bigint")), silver.skipped)
@@ -199,26 +199,35 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     dim_closed, dim_opened = _refresh_dimension(spark, silver, base, n)
     hook("dimension", n)
 
-    counts = base.agg(
+    # One row a load, also for one without base rows.
+    counts = marked.groupBy("landed_at").agg(
         F.count(F.lit(1)).alias("base_rows"),
+        F.count(F.when(passed, 1)).alias("fact_rows"),
         F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_key_rows"),
-        F.max(TS).alias("_batch_max"))
-    entry = counts.select(
-        F.lit(n).cast("bigint").alias("batch_id"), "base_rows",
-        F.lit(fact_rows).cast("bigint").alias("fact_rows"),
-        (F.col("base_rows") - F.lit(fact_rows)).alias("fact_skipped"),
-        start_mark.cast("timestamp_ntz").alias("mark_before"),
-        F.greatest(start_mark, F.col("_batch_max")).cast("timestamp_ntz").alias("mark_after"),
-        F.lit(dim_closed).cast("bigint").alias("dim_closed"),
-        F.lit(dim_opened).cast("bigint").alias("dim_opened"),
-        "null_key_rows")
+        F.max(TS).alias("_newest"), F.max("mark").alias("_mark"))
+    every = raw.select(F.col("landed_at").alias("_landed")).distinct()
+    logged = every.join(counts, F.col("_landed").eqNullSafe(F.col("landed_at")), "left")
+    is_last = F.col("_landed").eqNullSafe(raw.agg(F.max("landed_at")).scalar())
+
+    def rows(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0).cast("bigint"))
+
+    entry = logged.select(
+        F.lit(n).cast("bigint").alias("batch_id"), F.col("_landed").alias("landed_at"),
+        rows("base_rows").alias("base_rows"), rows("fact_rows").alias("fact_rows"),
+        (rows("base_rows") - rows("fact_rows")).alias("fact_skipped"),
+        F.col("_mark").cast("timestamp_ntz").alias("mark_before"),
+        F.greatest(start_mark, F.col("_mark"), F.col("_newest")).cast("timestamp_ntz").alias("mark_after"),
+        F.when(is_last, F.lit(dim_closed)).otherwise(0).cast("bigint").alias("dim_closed"),
+        F.when(is_last, F.lit(dim_opened)).otherwise(0).cast("bigint").alias("dim_opened"),
+        rows("null_key_rows").alias("null_key_rows"))
     _write_partition(entry, silver.log)
     hook("log", n)
     base.unpersist()
 
 
 def _base_with_lineage(raw: DataFrame) -> DataFrame:
-    """Base rows of a batch, each load on its own, keeping load and file."""
+    """Base rows of a batch, each load on its own, with the load and the (first) file of each row."""
     from dockline.operators.base import (
         PIVOT_GROUP,
         cast_base,
@@ -229,7 +238,8 @@ def _base_with_lineage(raw: DataFrame) -> DataFrame:
     keep = ("landed_at", "filename")
     st = project_station(raw, keep=keep)
     props = flatten_properties(st, keep=keep)
-    return cast_base(pivot_properties(props, group=keep + PIVOT_GROUP), keep=keep)
+    pivoted = pivot_properties(props, group=("landed_at", *PIVOT_GROUP), carry=("filename",))
+    return cast_base(pivoted, keep=keep)
 
 
 def _refresh_dimension(spark: SparkSession, silver: Silver, base: DataFrame,
