@@ -98,7 +98,8 @@ def common_words(docs: DataFrame) -> dict[str, list[str]]:
     every = F.sum("docs").over(Window.partitionBy())  # one row a language
     sizes = sizes.withColumn("every", every).where((F.col("docs") >= MIN_LANGUAGE_SHARE * F.col("every")) & F.col("lang").isNotNull())
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).join(sizes, "lang")
-    frequent = counts.join(totals, "lang").where(F.col("n") >= MIN_WORD_SHARE * F.col("total"))  # 250 a language at most
+    # At most a hundred languages hold that share, so their totals go to every task.
+    frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= MIN_WORD_SHARE * F.col("total"))  # 250 a language at most
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "word"))
     rows = frequent.withColumn("rank", rank).where(F.col("rank") <= LISTED_WORDS).orderBy("lang", "rank").collect()
     lists = {r.lang: [] for r in rows}
