@@ -28,7 +28,6 @@ from dockline.operators.base import (
     project_station,
     property_bag,
 )
-from dockline.session import checkpoint_root
 from dockline.streaming.refresh import _exists, raw_stream, read_or_empty
 
 KEY = "bike_point_id"
