@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, also when their parts are reordered.
 
 Runs of four tokens that a document shares with a benchmark item are the seeds;
-Spark joins them. For each pair with enough seeds, greedy string tiling marks
+Spark joins them, on each item's rarest seeds only, so that a common phrase
+pairs nothing. For each pair with enough seeds, greedy string tiling marks
 the longest run of tokens common to both that is not yet marked, found by
 running Karp-Rabin hashes, and repeats until no run of four is left. The share
 of the item's tokens under tiles decides, whatever order the tiles have in the
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm.text_blocks import text_blocks, window_hashes, word_codes, word_ranges
+from dockline.llm.text_blocks import staged, text_blocks, window_hashes, word_codes, word_ranges
 from dockline.sources.tables import read_table
 
 SEED_TOKENS = 4
@@ -99,6 +100,30 @@ def _near_seeds(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     return codes[keep]
 
 
+def _telling_seeds(seeds: DataFrame, held: DataFrame) -> DataFrame:
+    """For each item its rarest seeds, at least one of which every document that covers enough of it holds.
+
+    An item's most frequent seeds are left out as long as the tokens under all
+    of them stay below MIN_COVERAGE: they alone cannot make a match.
+    """
+    def choose(table: pa.Table) -> pa.Table:
+        place, uses = table.column("place").to_numpy(), table.column("uses").to_numpy()
+        under = np.zeros(int(place.max()) + SEED_TOKENS, bool)
+        order = np.lexsort((place, -uses))
+        n, left_out = 0, 0
+        for at in place[order]:
+            n += SEED_TOKENS - int(under[at:at + SEED_TOKENS].sum())
+            if n / len(under) >= MIN_COVERAGE:
+                break
+            under[at:at + SEED_TOKENS] = True
+            left_out += 1
+        return table.select(["item", "seed"]).take(pa.array(order[left_out:]))
+
+    uses = held.groupBy("seed").agg(F.count("*").alias("uses"))
+    return seeds.join(uses, "seed", "left").select("item", "seed", "place", F.coalesce("uses", F.lit(0)).alias("uses")) \
+        .groupBy("item").applyInArrow(choose, "item long, seed long").distinct()
+
+
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, n_tokens, n_tiled, coverage``.
 
@@ -109,22 +134,24 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are ignored.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    items = benchmark.select("item_id", F.col("text").alias("item")).where("item_id IS NOT NULL AND item IS NOT NULL")
-    seeds = _seeds(items.withColumnRenamed("item", "text"), "item_id").withColumnRenamed("place", "item_place").distinct()
-    seeds = seeds.persist()
-    few = seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS
-    lengths = seeds.groupBy("item_id").agg((F.max("item_place") + SEED_TOKENS).alias("length"))
-    shared = _seeds(docs, "doc_id").select("doc_id", "seed").join(F.broadcast(seeds) if few else seeds, "seed")
-    places = shared.groupBy("doc_id", "item_id").agg(F.collect_set("item_place").alias("places"))
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
+        F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").alias("item_text")).distinct()
+    seeds = staged(_seeds(items.withColumnRenamed("item_text", "text"), "item"), "item-seeds")
+    known = seeds.select("seed").distinct()
+    few = seeds.count() <= BROADCAST_SEEDS
+    held = staged(_seeds(docs, "doc_id").select("doc_id", "seed").join(F.broadcast(known) if few else known, "seed"), "held-seeds")
+    likely = held.join(_telling_seeds(seeds, held), "seed").select("doc_id", "item").distinct()
+    places = likely.join(held, "doc_id").join(seeds, ["item", "seed"]).groupBy("doc_id", "item").agg(F.collect_set("place").alias("places"))
     # The places say which of the item's tokens a tile can cover at all.
     possible = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + SEED_TOKENS - 1)))))
-    pairs = places.join(F.broadcast(lengths) if few else lengths, "item_id") \
-        .where(possible >= MIN_COVERAGE * F.col("length")).select("doc_id", "item_id")
+    lengths = seeds.groupBy("item").agg((F.max("place") + SEED_TOKENS).alias("length"))
+    # Written, so that Spark knows its size: while it is small, it goes to the documents and no text is shuffled.
+    pairs = staged(places.join(lengths, "item").where(possible >= MIN_COVERAGE * F.col("length")).select("doc_id", "item"), "likely-pairs")
 
     def tile(batches):
         for batch in batches:
             texts, parts = [], []
-            for column, out in ((batch.column("text"), texts), (batch.column("item"), parts)):
+            for column, out in ((batch.column("text"), texts), (batch.column("item_text"), parts)):
                 for _, _, codes, first in token_codes(column):
                     out += [codes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
             tiled = [int(tiled_tokens(i, _near_seeds(i, t)).sum()) for i, t in zip(parts, texts, strict=True)]
@@ -132,8 +159,8 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), batch.column("item_id"), pa.array([len(i) for i in parts], pa.int64()),
                  pa.array(tiled, pa.int64())], ["doc_id", "item_id", "n_tokens", "n_tiled"])
 
-    found = docs.join(pairs, "doc_id").join(items, "item_id") \
-        .select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "text", "item") \
+    found = docs.join(pairs, "doc_id").join(items, "item") \
+        .select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "text", "item_text") \
         .mapInArrow(tile, "doc_id long, item_id long, n_tokens long, n_tiled long")
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct((F.col("n_tiled") / F.col("n_tokens")).alias("coverage"),
                                                                  "n_tokens", "n_tiled")).alias("best"))
