@@ -12,9 +12,10 @@ the corpus.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import string
-import zlib
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +36,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD_WITH_DIGIT = re.compile(r"[0-9][^\x20\x09-\x0D]*")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SPACE = re.compile(r"[\x20\x09-\x0D]")
+_DIGIT = re.compile("[0-9]")
+_SPACES = frozenset(" \t\n\v\f\r")
 
 
 def _emails(text: str):
@@ -72,13 +74,43 @@ def format_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _context(text: str, start: int) -> int:
-    """A code for the words right before ``start``: back to the nearest with a letter, digits alike; 0 if there is none."""
-    before = _WORD.findall(text, max(0, start - 80), start)[-3:]
-    for i in range(len(before) - 1, -1, -1):
-        if any(map(str.isalpha, before[i])):
-            return zlib.crc32(re.sub("[0-9]", "0", " ".join(before[i:]).lower()).encode("utf-8", "replace")) or 1
-    return 0
+def _code(text: str) -> int:
+    """A 64-bit code for a context or an instance, never 0."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
+
+
+def _context_code(words: str) -> int:
+    """Upper and lower case, and all digits, count alike."""
+    return _code(_DIGIT.sub("0", words.lower()))
+
+
+def _contexts(text: str, places: list[tuple[int, int]]) -> list[int]:
+    """For each place a code for the words right before it, 0 if there are none.
+
+    A context goes back to the nearest of up to three whole words with a
+    letter. Inside a word it goes back to the word's start or to the place
+    before it, so a long list without spaces is read once.
+    """
+    ends, codes = sorted(b for _, b in places), []
+    for start, _ in places:
+        i = bisect_right(ends, start)
+        floor = ends[i - 1] if i else 0
+        at = start
+        while at > floor and text[at - 1] not in _SPACES:
+            at -= 1
+        found = at < start and any(map(str.isalpha, text[at:start]))
+        words = int(at < start)
+        follows_place = at == floor > 0 and text[at - 1] not in _SPACES
+        while not found and not follows_place and words < 3 and at > 0:
+            while at > 0 and text[at - 1] in _SPACES:
+                at -= 1
+            end = at
+            while at > 0 and text[at - 1] not in _SPACES:
+                at -= 1
+            found = any(map(str.isalpha, text[at:end]))
+            words += 1
+        codes.append(_context_code(" ".join(_WORD.findall(text, at, start))) if found else 0)
+    return codes
 
 
 def _candidates(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
@@ -90,7 +122,7 @@ def _candidates(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int,
     out, i, done = [], 0, 0
     for m in _WORD_WITH_DIGIT.finditer(text):
         start = m.start()
-        while start > done and not _SPACE.match(text[start - 1]):
+        while start > done and text[start - 1] not in _SPACES:
             start -= 1
         done = m.end()
         word = text[start:m.end()]
@@ -114,9 +146,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
             rows = []
             for text in batch.column("text").to_pylist():
                 spans = format_spans(text or "")
-                known = [(a, b, True) for _, a, b in spans]
-                for a, b, seed in known + [(a, b, False) for a, b in _candidates(text or "", spans)]:
-                    rows.append((_context(text, a), zlib.crc32(text[a:b].encode("utf-8", "replace")), seed))
+                places = [(a, b) for _, a, b in spans] + _candidates(text or "", spans)
+                for i, (context, (a, b)) in enumerate(zip(_contexts(text, places), places, strict=True)):
+                    rows.append((context, _code(text[a:b]), i < len(spans)))
             pattern, instance, seed = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pattern, pa.int64()), pa.array(instance, pa.int64()), pa.array(seed, pa.bool_())],
@@ -137,7 +169,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                     if code is None:
                         if len(codes) > 200_000:
                             codes.clear()
-                        code = codes[word] = zlib.crc32(re.sub("[0-9]", "0", word.lower()).encode("utf-8", "replace")) or 1
+                        code = codes[word] = _context_code(word)
                     seen[code] = seen.get(code, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
                                              ["pattern", "n"])
@@ -177,7 +209,9 @@ def announced_identifiers(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                rows += [(key, _context(text, a), a, b) for a, b in _candidates(text, format_spans(text))]
+                spans = format_spans(text)
+                places = [(a, b) for _, a, b in spans] + _candidates(text, spans)
+                rows += [(key, context, a, b) for context, (a, b) in zip(_contexts(text, places), places, strict=True)][len(spans):]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row_key", "pattern", "start", "end"])
 
