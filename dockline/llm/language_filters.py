@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from dockline.llm.text_blocks import mix, staged
 from dockline.sources.tables import read_table
 
-CELLS = 1 << 18
 HASHES = 3
-# The most typical sequences kept of each language; they are gathered on the driver.
-PROFILE_SIZE = 10_000
+# The filter has at least this many cells, and eight or more for each sequence of the largest profile.
+MIN_CELLS = 1 << 18
+# A sequence needs this share of a language's uses. The shares sum to one, so no profile can exceed a million.
+MIN_SHARE = 1e-6
 # A sequence belongs to every language that uses it at least this often relative to its heaviest user.
 RELATIVE_USE = 0.3
 UNKNOWN = "und"
@@ -65,25 +66,24 @@ def count_sequences(docs: DataFrame) -> DataFrame:
         .mapInArrow(count, "lang string, seq long, n long").groupBy("lang", "seq").agg(F.sum("n").alias("n"))
 
 
+def cells_of(seq: np.ndarray, cells: int) -> np.ndarray:
+    """The HASHES cells of each sequence, one row a hash; ``cells`` is a power of two."""
+    h = mix(seq.astype(np.uint64))
+    step = (h >> np.uint64(32)) | np.uint64(1)
+    return np.stack([(h + np.uint64(i) * step) & np.uint64(cells - 1) for i in range(HASHES)]).astype(np.int64)
+
+
 class LanguageFilter:
-    """The bit-sliced Bloom filter of all profiles."""
-
-    def __init__(self, profiles: dict[str, np.ndarray]):
-        self.languages = sorted(profiles)
-        self.cells = np.zeros((CELLS, (len(profiles) + 7) // 8), np.uint8)
-        for i, lang in enumerate(self.languages):
-            self.cells[self._places(profiles[lang]).ravel(), i // 8] |= np.uint8(1 << i % 8)
-        filled = self._bits(self.cells).mean(axis=0)
+    """The bit-sliced Bloom filter of all profiles: a row for each cell, a bit for each language."""
+
+    def __init__(self, languages: list[str], cells: np.ndarray):
+        self.languages, self.cells = languages, cells
+        filled = np.array([np.count_nonzero(cells[:, i // 8] & np.uint8(1 << i % 8)) for i in range(len(languages))]) / len(cells)
         self.false_positives = filled**HASHES
 
     def _bits(self, masks: np.ndarray) -> np.ndarray:
         return np.unpackbits(masks, axis=1, count=len(self.languages), bitorder="little")
 
-    @staticmethod
-    def _places(seq: np.ndarray) -> np.ndarray:
-        h = mix(seq.astype(np.uint64))
-        return np.stack([(h >> np.uint64(18 * i)) & np.uint64(CELLS - 1) for i in range(HASHES)]).astype(np.int64)
-
     def decide(self, text: str | None) -> tuple[str, float]:
         """The language and the share of sequences that speak for it; ties go to the first by name."""
         seq = sequences(text or "")
@@ -91,25 +91,45 @@ class LanguageFilter:
             return UNKNOWN, 0.0
         count = np.zeros(len(self.languages))
         for lo in range(0, len(seq), 1 << 16):
-            masks = np.bitwise_and.reduce(self.cells[self._places(seq[lo:lo + (1 << 16)])], axis=0)
+            masks = np.bitwise_and.reduce(self.cells[cells_of(seq[lo:lo + (1 << 16)], len(self.cells))], axis=0)
             count += self._bits(masks).sum(axis=0)
         share = (count / len(seq) - self.false_positives) / np.maximum(1 - self.false_positives, 1e-9)
         best = int(share.argmax())
         return self.languages[best], float(np.clip(share[best], 0, 1))
 
 
+def profiles(counts: DataFrame) -> DataFrame:
+    """The typical sequences of each language, from ``lang, seq, n``: ``lang, seq``."""
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    share = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= MIN_SHARE)
+    return share.withColumn("most", F.max("share").over(Window.partitionBy("seq"))) \
+        .where(F.col("share") >= RELATIVE_USE * F.col("most")).select("lang", "seq")
+
+
+def build_filter(typical: DataFrame) -> LanguageFilter:
+    """The filter of all profiles ``lang, seq``. Spark sets the bits; the driver gets the finished cells."""
+    sizes = {r.lang: r["count"] for r in typical.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    number = {lang: i for i, lang in enumerate(languages)}
+    n_cells = max(MIN_CELLS, 1 << (8 * max(sizes.values(), default=0) - 1).bit_length()) if sizes else MIN_CELLS
+
+    def set_bits(batches):
+        for batch in batches:
+            at = cells_of(batch.column("seq").to_numpy(), n_cells)
+            lang = np.tile(np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64), HASHES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(at.ravel()), pa.array(lang // 8), pa.array(np.left_shift(1, lang % 8))], ["cell", "slice", "bits"])
+
+    cells = np.zeros((n_cells, (len(languages) + 7) // 8), np.uint8)
+    bits = typical.mapInArrow(set_bits, "cell long, slice long, bits long").groupBy("cell", "slice").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells[bits.column("cell").to_numpy(), bits.column("slice").to_numpy()] = bits.column("bits").to_numpy()
+    return LanguageFilter(languages, cells)
+
+
 def learn(docs: DataFrame) -> LanguageFilter:
     """Fit the filter on all documents with a text and a ``lang``."""
     counts = staged(count_sequences(docs), "sequence-counts")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    share = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total"))
-    typical = share.withColumn("most", F.max("share").over(Window.partitionBy("seq"))) \
-        .where(F.col("share") >= RELATIVE_USE * F.col("most"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "seq"))
-    profiles: dict[str, list[int]] = {}
-    for row in typical.withColumn("rank", rank).where(F.col("rank") <= PROFILE_SIZE).select("lang", "seq").collect():
-        profiles.setdefault(row.lang, []).append(row.seq)
-    return LanguageFilter({lang: np.array(seq, np.int64) for lang, seq in profiles.items()})
+    return build_filter(staged(profiles(counts), "language-profiles"))
 
 
 def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
@@ -119,7 +139,7 @@ def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     is every text if no language was learned. Only the text is read; repeated
     rows give repeated results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(languages)  # CELLS bytes for every eight languages
+    shared = docs.sparkSession.sparkContext.broadcast(languages)  # at most 8 MB for every eight languages
 
     def predict(batches):
         for batch in batches:
