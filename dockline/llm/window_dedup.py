@@ -5,8 +5,8 @@ the hashes over the whole corpus. Words covered by a window that occurs more
 than once are removed; overlapping windows merge into maximal intervals.
 
 All windows take part: each piece of the corpus sends eight bytes per distinct
-window. Two different windows among n share a hash with a probability of about
-n**2 / 2**64.
+window. Windows that repeat by this hash are compared once more by a second one,
+so that a window is taken for another only if both hashes agree.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dockline.llm.repeat_counts import PACKED, PIECE_BYTES, find_repeats, pack,
 from dockline.llm.text_blocks import (
     chosen_bytes,
     covered,
+    mix,
     pieces_of,
     runs,
     text_blocks,
@@ -31,19 +32,32 @@ from dockline.sources.tables import read_table
 
 WINDOW_WORDS = 35
 
+_SECOND = np.uint64(0xA0761D6478BD642F)  # turns word codes into those of the second hash
+
 
 def _windows(data: np.ndarray, offsets: np.ndarray, size: int):
-    """Word ranges, first word of each row, and start and hash of each window within a row."""
+    """Word ranges, first word of each row, start of each window within a row, and two hashes of each."""
     starts, ends, first = word_ranges(data, offsets)
-    hashes = window_hashes(word_codes(data, starts, ends), size)
-    last = np.repeat(first[1:], np.diff(first))[:len(hashes)]
-    at = np.flatnonzero(np.arange(len(hashes)) + size <= last)
-    return starts, ends, first, at, hashes[at]
+    codes = word_codes(data, starts, ends)
+    last = np.repeat(first[1:], np.diff(first))[:max(0, len(codes) - size + 1)]
+    at = np.flatnonzero(np.arange(len(last)) + size <= last)
+    return starts, ends, first, at, window_hashes(codes, size)[at], window_hashes(mix(codes ^ _SECOND), size)[at]
+
 
+def _all_hashes(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    found = [_windows(data, offsets, size)[4:] for _, _, data, offsets in text_blocks(texts.combine_chunks())]
+    none = np.zeros(0, np.uint64)
+    return np.concatenate([none, *(x for x, _ in found)]), np.concatenate([none, *(x for _, x in found)])
 
-def _all_hashes(texts: pa.ChunkedArray, size: int) -> np.ndarray:
-    found = [_windows(data, offsets, size)[4] for _, _, data, offsets in text_blocks(texts.combine_chunks())]
-    return np.concatenate([np.zeros(0, np.uint64), *found])
+
+def _repeated(hashes: np.ndarray, seconds: np.ndarray, answer: pa.Table, pieces: int) -> np.ndarray:
+    """Which windows occur again by both hashes. Answers on the second have negative buckets."""
+    bucket = answer.column("bucket").to_numpy()
+    again = unpack(hashes, answer.filter(pa.array(bucket >= 0)), pieces)
+    confirmed = answer.filter(pa.array(bucket < 0))
+    confirmed = confirmed.set_column(confirmed.column_names.index("bucket"), "bucket", pa.array(-1 - bucket[bucket < 0], pa.int64()))
+    again[again] = unpack(seconds[again], confirmed, pieces)
+    return again
 
 
 def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -60,16 +74,21 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, piece_byt
     cut = with_pieces(docs, pieces)
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([pack(_all_hashes(table.column("text"), size), key[0].as_py(), pieces)])
+        return pa.Table.from_batches([pack(_all_hashes(table.column("text"), size)[0], key[0].as_py(), pieces)])
+
+    def send_second(docs: pa.Table, answer: pa.Table) -> pa.Table:
+        hashes, seconds = _all_hashes(docs.column("text"), size)
+        piece = docs.column("piece")[0].as_py() if docs.num_rows else 0
+        return pa.Table.from_batches([pack(seconds[unpack(hashes, answer, pieces)], piece, pieces)])
 
     def remove(docs: pa.Table, answer: pa.Table) -> pa.Table:
         texts = docs.column("text").combine_chunks()
-        again = unpack(_all_hashes(docs.column("text"), size), answer, pieces)
+        again = _repeated(*_all_hashes(docs.column("text"), size), answer, pieces)
         done, out = 0, []
         for lo, hi, data, offsets in text_blocks(texts):
-            starts, ends, first, at, hashes = _windows(data, offsets, size)
-            gone = covered(at[again[done:done + len(hashes)]], size, len(starts))
-            done += len(hashes)
+            starts, ends, first, at, _, _ = _windows(data, offsets, size)
+            gone = covered(at[again[done:done + len(at)]], size, len(starts))
+            done += len(at)
             kept = np.flatnonzero(~gone)
             row = np.searchsorted(first, kept, "right")
             joined = kept[:-1][row[1:] == row[:-1]]  # a kept word follows in the same row
@@ -87,6 +106,8 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, piece_byt
         return pa.Table.from_batches(out, schema=_SCHEMA)
 
     answers = find_repeats(cut.groupBy("piece").applyInArrow(send, PACKED))
+    seconds = find_repeats(cut.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(send_second, PACKED))
+    answers = answers.unionByName(seconds.withColumn("bucket", -1 - F.col("bucket")))
     return cut.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string")
 
