@@ -6,7 +6,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from dockline.llm import hyperminhash, suffix_index, window_dedup
+import numpy as np
+import pyarrow as pa
+
+from dockline.llm import hyperminhash, repeat_counts, suffix_index, window_dedup
 from tests.llm.texts import sentence, table
 
 
@@ -93,3 +96,15 @@ def test_levels_stay_logarithmic(spark):
         family.add(spark.createDataFrame([(batch, 1), (7, 1)], "key long, n long"))
     assert sorted(family.levels) == [0, 2]
     assert [r.key for r in family.repeated().collect()] == [7]
+
+
+def test_windows_that_share_one_hash_stay(spark):
+    hashes, seconds = np.array([8, 8, 20, 20], np.uint64), np.array([64, 96, 128, 128], np.uint64)
+
+    def answers(values):
+        return repeat_counts.find_repeats(spark.createDataFrame(pa.Table.from_batches([repeat_counts.pack(values, 0, 1)]))).toArrow()
+
+    second = answers(seconds)
+    second = second.set_column(second.column_names.index("bucket"), "bucket", pa.array([-1] * len(second), pa.int64()))
+    answer = pa.concat_tables([answers(hashes), second.cast(answers(hashes).schema)])
+    assert window_dedup._repeated(hashes, seconds, answer, 1).tolist() == [False, False, True, True]

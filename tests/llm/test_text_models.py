@@ -38,6 +38,18 @@ def test_held_out_languages(spark, data_root):
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count() > 100
 
 
+def test_profiles_have_no_fixed_size(spark):
+    """More typical sequences than the smallest filter has room for; all of them are found again."""
+    n = 60_000
+    seq = np.arange(2 * n) + (1 << 45)
+    counts = spark.createDataFrame([("ab"[i >= n], int(s), 1) for i, s in enumerate(seq)], "lang string, seq long, n long")
+    languages = language_filters.build_filter(language_filters.profiles(counts))
+    masks = np.bitwise_and.reduce(languages.cells[language_filters.cells_of(seq, len(languages.cells))], axis=0)[:, 0]
+    assert len(languages.cells) == 1 << 19
+    assert (masks[:n] & 1).all() and (masks[n:] & 2).all()
+    assert (masks == 3).mean() < 0.05
+
+
 def test_scores_prefer_likely_text(spark):
     rng = random.Random(6)
     line = "the cat sat on the mat and the dog lay by the door".split()
@@ -122,6 +134,50 @@ def test_reordered_benchmark_item(spark):
     assert {(r.doc_id, r.n_tiled) for r in found} == {(0, 12), (2, 12)}
 
 
+def tiled_by_brute_force(item, text):
+    """The number of the item's tokens under tiles, comparing all places in each round."""
+    item, text, n = list(item), list(text), 0
+    while True:
+        best = (3, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                k = 0
+                while i + k < len(item) and j + k < len(text) and item[i + k] == text[j + k]:
+                    k += 1
+                if k > best[0]:
+                    best = (k, i, j)
+        k, i, j = best
+        if k == 3:
+            return n
+        item[i:i + k], text[j:j + k], n = [object() for _ in range(k)], [object() for _ in range(k)], n + k
+
+
+def test_benchmark_items_equal_brute_force(spark):
+    """All items and many documents share a phrase, which alone makes no match."""
+    rng = random.Random(12)
+    common = "which of the following is true".split()
+    items = [common + [f"i{n}w{k}" for k in range(rng.randrange(6, 30))] for n in range(12)]
+    texts = []
+    for n in range(60):
+        item = items[n % 12]
+        parts = [item[a:a + 6] for a in range(0, len(item), 6)]
+        rng.shuffle(parts)
+        kept = parts[:rng.randrange(len(parts) + 1)]
+        texts.append([*common, "noise", *(w for p in kept for w in [*p, f"x{n}"]), *common])
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    found = string_tiling.contaminated_pairs(table(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    tiled = {(d, i): tiled_by_brute_force(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.n_tiled for r in found} == {
+        (d, i): n for (d, i), n in tiled.items() if n / len(items[i]) >= 0.6}
+    assert len(found) > 10
+
+
+def test_short_row_of_a_repeated_item(spark):
+    benchmark = spark.createDataFrame([(1, "one two three four five"), (1, sentence(random.Random(4), 80))], "item_id long, text string")
+    found = string_tiling.contaminated_pairs(table(spark, ["so one two three four five it is"]), benchmark).collect()
+    assert [(r.item_id, r.n_tokens, r.n_tiled) for r in found] == [(1, 5, 5)]
+
+
 def test_context_reveals_unseen_identifiers(spark):
     # Invented contact data.
     known = [f"please write: user{i}@mail.example and member-id: 10.0.{i}.7 today" for i in range(12)]
@@ -132,6 +188,21 @@ def test_context_reveals_unseen_identifiers(spark):
     assert [k for k, _, _ in spans[0]] == ["email", "ip"]
 
 
+def test_contexts_are_told_apart_by_whole_words(spark):
+    # Invented contact data. The second pair of words has the same 32-bit checksum.
+    long = "k" * 100
+    for known, other in [("a" + long, "b" + long), ("plumless", "buckeroo")]:
+        texts = [f"{known} 10.0.{i}.7 today" for i in range(8)] + [f"{known} ZX-90817-Q", f"{other} ZX-90818-Q"]
+        spans = {r.doc_id: [s.kind for s in r.spans] for r in contextual_pii.find_personal_data(table(spark, texts)).collect()}
+        assert (spans[8], spans[9]) == (["id"], [])
+
+
+def test_long_list_without_spaces(spark):
+    # Invented addresses.
+    text = ",".join(f"u{i}@mail.example" for i in range(100_000))
+    assert len(contextual_pii.find_personal_data(table(spark, [text])).first().spans) == 100_000
+
+
 def test_rare_context_among_many_frequent_ones(spark):
     """A reliable context counts, however many others have more instances."""
     # Invented contact data.
