@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.geo import EARTH_RADIUS_M, chord_for_metres, haversine_m, unit_vector
-from dockline.session import checkpoint_root
 from dockline.sources.tables import staged
 
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
@@ -118,8 +117,7 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int,
                       "neighbour", "distance_m")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 1000, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every vertex with the least vertex id of its connected component.
 
     ``vertices`` has ``id``; ``edges`` has ``a``, ``b`` (undirected). Each
@@ -128,27 +126,24 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     in a number of rounds logarithmic in their length. Labels are always
     ids of the same component and the least one is a fixed point, so the
     rounds end with every vertex labelled by its component's least id.
-    Lineage is cut with reliable checkpoints in the session's checkpoint
-    folder.
+    Every round starts from the files that the one before it wrote: it reads
+    the labels several times, so plans would otherwise multiply by the round.
     """
-    checkpoint_root(vertices.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct()
-    for i in range(max_rounds):
+    both = staged(both.distinct(), "links")
+    labels = staged(vertices.select("id", F.col("id").alias("label")).distinct(), "labels")
+    for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(
             F.col("a").alias("id"), F.col("label").alias("offer"))
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        step = labels.join(best, "id", "left").select(
+        step = staged(labels.join(best, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"))
+            F.col("label").alias("_old")), "offers")
         hop = step.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
-        new = step.join(hop, step["label"] == hop["_via"], "left").select(
+        new = staged(step.join(hop, step["label"] == hop["_via"], "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
-            "_old")
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count() > 0
+            "_old"), "labels")
         labels = new.select("id", "label")
-        if not changed:
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
     raise RuntimeError("connected components did not converge")

@@ -16,6 +16,7 @@ from dockline.plans.analytics import latest_full_snapshot
 from dockline.plans.common import base_from, dimension_of, stations_of
 from dockline.plans.sql_common import DIM_CTE, with_ctes
 from dockline.session import checkpoint_root
+from dockline.sources.tables import staged
 
 KEY = "bike_point_id"
 
@@ -87,8 +88,7 @@ LEFT JOIN (
 def station_proximity_components(spark: SparkSession, folder: str,
                                  metres: float = 300.0) -> DataFrame:
     """Clusters of stations linked by chains of neighbours closer than ``metres``."""
-    checkpoint_root(spark)
-    pos = current_positions(spark, folder).cache()
+    pos = staged(current_positions(spark, folder), "positions")
     edges = pairs_within(pos, metres)
     labels = connected_components(pos.select("id"), edges.select("a", "b"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

@@ -69,3 +69,13 @@ def test_pairs_and_components_match_union_find(spark):
     want = {m: min(g) for g in groups.values() for m in g}
     labels = connected_components(df.select("id"), edges.select("a", "b"))
     assert {r.id: r.label for r in labels.collect()} == want
+
+
+def test_component_plans_do_not_grow_with_the_rounds(spark):
+    """A long chain takes several rounds; the labels start from files, not from the joins of all rounds."""
+    n = 40
+    ids = spark.range(n).selectExpr("format_string('s%03d', id) AS id")
+    edges = spark.range(n - 1).selectExpr("format_string('s%03d', id) AS a", "format_string('s%03d', id + 1) AS b")
+    labels = connected_components(ids, edges)
+    assert {(r.id, r.label) for r in labels.collect()} == {(f"s{i:03d}", "s000") for i in range(n)}
+    assert "Join" not in labels._jdf.queryExecution().optimizedPlan().toString()
