@@ -109,6 +109,21 @@ def test_sink_round_trip(spark):
     assert got == want
 
 
+def test_sink_makes_no_folder_per_snapshot(spark, tmp_path):
+    """Thousands of snapshots fit into a few folders, and all their documents come back."""
+    raw = spark.range(3000).selectExpr(
+        """concat('{"id":"s', id, '"}') AS json""",
+        "concat(date_format(timestamp_seconds(1700000000 + 60 * (id DIV 2)), 'yyyy-MM-dd_HH-mm-ss'), '.json') AS filename")
+    out = str(tmp_path / "snapshots")
+    write_snapshot_json(raw.coalesce(3), out)
+    assert sum(len(folders) for _, folders, _ in os.walk(out)) == 3
+    back = explode_documents(read_bodies(spark, out, lines=True))
+    name = F.concat(F.regexp_extract("filename", r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})", 1), F.lit(".json"))
+    assert sorted(map(tuple, back.select("doc", name).collect())) == sorted(map(tuple, raw.collect()))
+    with pytest.raises(FileExistsError):
+        write_snapshot_json(raw, out)
+
+
 def test_raw_rows_keep_document_text(spark, landing_dir):
     rows = raw_rows(explode_documents(read_bodies(spark, landing_dir))).collect()
     assert {json.loads(r.json).get("id") for r in rows} == {"a", 7, "solo", "sp+ace"}
