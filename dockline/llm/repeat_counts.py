@@ -3,7 +3,8 @@
 Every piece sends its distinct hashes, sorted and packed, to the range of
 hashes they belong to; there Spark brings together what all pieces hold, and
 each piece gets back one bit per hash: does it occur again anywhere? A hash
-that a piece holds many times is sent once, with a mark.
+that a piece holds many times is sent once, with a mark. Sorted hashes travel as
+the gaps between them, whose high bytes are mostly zero.
 """
 
 from __future__ import annotations
@@ -30,6 +31,21 @@ def _ranges(distinct: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return bucket[first].astype(np.int64), np.append(first, len(distinct))
 
 
+def _gaps(ranked: np.ndarray) -> bytes:
+    """Sorted numbers as the gaps between them: all lowest bytes first, then the next ones, which compresses well."""
+    return np.diff(ranked, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_gaps(packed: list[pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of several such lists in one array, and where each list begins (one more at the end)."""
+    at = np.cumsum([0, *(len(p) // 8 for p in packed)])
+    every = np.empty(at[-1], np.uint64)
+    for p, a, b in zip(packed, at[:-1], at[1:], strict=True):
+        every[a:b].view(np.uint8).reshape(-1, 8)[:] = np.frombuffer(p, np.uint8).reshape(8, -1).T
+        np.cumsum(every[a:b], out=every[a:b])
+    return every, at
+
+
 def pack(hashes: np.ndarray, piece: int, buckets: int) -> pa.RecordBatch:
     """The rows of schema PACKED that one piece sends."""
     distinct, counts = np.unique(hashes >> np.uint64(1), return_counts=True)
@@ -37,22 +53,20 @@ def pack(hashes: np.ndarray, piece: int, buckets: int) -> pa.RecordBatch:
     bucket, at = _ranges(distinct, buckets)
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket, pa.int64()), pa.array(np.full(len(bucket), piece), pa.int64()),
-         pa.array([marked[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
+         pa.array([_gaps(marked[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
         ["bucket", "piece", "hashes"])
 
 
 def find_repeats(packed: DataFrame) -> DataFrame:
     """For each packed row with a repeated hash, a bit per hash that tells which (schema ANSWER)."""
     def compare(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")]
-        every = np.concatenate(parts)
+        every, at = _from_gaps([x.as_buffer() for x in table.column("hashes")])
         order = np.argsort(every >> np.uint64(1), kind="stable")
         ranked = every[order] >> np.uint64(1)
         same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
         again = (every & np.uint64(1)).astype(bool)
         again[order] |= same[1:] | same[:-1]
-        ends = np.cumsum([len(p) for p in parts])
-        bits = [again[e - len(p):e] for p, e in zip(parts, ends, strict=True)]
+        bits = [again[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         keep = [b.any() for b in bits]
         return pa.table({
             "piece": table.column("piece").filter(pa.array(keep)), "bucket": table.column("bucket").filter(pa.array(keep)),

@@ -108,3 +108,9 @@ def test_windows_that_share_one_hash_stay(spark):
     second = second.set_column(second.column_names.index("bucket"), "bucket", pa.array([-1] * len(second), pa.int64()))
     answer = pa.concat_tables([answers(hashes), second.cast(answers(hashes).schema)])
     assert window_dedup._repeated(hashes, seconds, answer, 1).tolist() == [False, False, True, True]
+
+
+def test_packed_hashes_travel_smaller_than_they_are():
+    hashes = np.random.default_rng(5).integers(0, 2**64, 1_000_000, dtype=np.uint64)
+    packed = repeat_counts.pack(hashes, 0, 2).column("hashes")
+    assert sum(len(pa.Codec("lz4_raw").compress(x.as_buffer())) for x in packed) < 0.8 * hashes.nbytes
