@@ -36,6 +36,11 @@ def observations_of(spark: SparkSession, folder: str) -> DataFrame:
     return collapse_observations(base_of(spark, folder))
 
 
+def written_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's observations, written once for jobs that use them repeatedly."""
+    return publish(spark, observations_of(spark, folder), "observations")
+
+
 def dimension_of(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 dimension rebuilt from all of the folder's observations."""
     return scd2_rebuild(observations_of(spark, folder))

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from dockline.functions.geo import haversine_m
 from dockline.operators.observations import bikes
 from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum
-from dockline.plans.common import observations_of
+from dockline.plans.common import written_observations
 from dockline.plans.geo import current_positions
+from dockline.sources.tables import staged
 
 KEY = "bike_point_id"
 TS = "extract_timestamp"
@@ -65,15 +66,16 @@ def forecast_features(obs: DataFrame) -> DataFrame:
     Features: previous two bike counts and the time since the previous
     observation, the station's mean of all earlier counts, its capacity then
     (0 if unknown), hour
-    and weekday.
+    and weekday. Each step reads its input twice, so it starts from the files
+    that the one before it wrote.
     """
     o = obs.withColumn("bikes", bikes()).select(KEY, TS, "bikes", "nb_docks")
-    seq = with_neighbour(o, KEY, [TS], [TS, "bikes", "nb_docks"], bucket=day_bucket(F.col(TS)))
-    seq = with_neighbour(seq, KEY, [TS], ["prev_bikes"], bucket=day_bucket(F.col(TS)),
-                         prefix="p2_")
+    seq = staged(with_neighbour(o, KEY, [TS], [TS, "bikes", "nb_docks"], bucket=day_bucket(F.col(TS))), "previous")
+    seq = staged(with_neighbour(seq, KEY, [TS], ["prev_bikes"], bucket=day_bucket(F.col(TS)),
+                                prefix="p2_"), "previous-two")
     known = F.col("bikes").isNotNull()
-    seq = with_running_sum(seq, KEY, [TS], F.when(known, F.col("bikes")).otherwise(0),
-                           bucket=day_bucket(F.col(TS)), name="_sum")
+    seq = staged(with_running_sum(seq, KEY, [TS], F.when(known, F.col("bikes")).otherwise(0),
+                                  bucket=day_bucket(F.col(TS)), name="_sum"), "running-sums")
     seq = with_running_sum(seq, KEY, [TS], F.when(known, 1).otherwise(0),
                            bucket=day_bucket(F.col(TS)), name="_cnt")
     before_sum = F.col("_sum") - F.coalesce(F.col("bikes"), F.lit(0))
@@ -106,14 +108,14 @@ def availability_forecast(spark: SparkSession, folder: str,
     part of the training period, where 0 means the previous count itself;
     so the forecast falls back to the last value unless learning helps.
     """
-    feats = forecast_features(observations_of(spark, folder))
+    feats = forecast_features(written_observations(spark, folder))
     feats = feats.where(F.col("prev_exists") & F.col("bikes").isNotNull()
                         & F.col("prev_bikes").isNotNull())
     feats = feats.withColumn("prev_bikes_d", F.col("prev_bikes").cast("double")).withColumn(
         "rev", F.col("hist_mean") - F.col("prev_bikes")).withColumn(
         "label", (F.col("bikes") - F.col("prev_bikes")).cast("double")).fillna(
         0.0, subset=["gap_min", "hist_mean", "docks", "rev"])
-    feats = feats.cache()
+    feats = staged(feats, "features")
     cut = F.lit(split).cast("timestamp_ntz")
     train = feats.where(F.col(TS) < cut).cache()
     test = feats.where(F.col(TS) >= cut)
@@ -152,8 +154,8 @@ def empty_risk_classifier(spark: SparkSession, folder: str, seed: int = 7) -> Da
     its latest observation. Output: the station, the time scored, its bikes
     then, the risk, and the share of its past observations that were empty.
     """
-    obs = observations_of(spark, folder)
-    feats = forecast_features(obs).where(F.col("bikes").isNotNull())
+    obs = written_observations(spark, folder)
+    feats = staged(forecast_features(obs).where(F.col("bikes").isNotNull()), "features")
     nxt = with_neighbour(feats.select(KEY, TS, "bikes"), KEY, [TS], ["bikes"],
                          bucket=day_bucket(F.col(TS)), direction="next").select(
         KEY, TS, "next_exists", "next_bikes")
@@ -162,6 +164,7 @@ def empty_risk_classifier(spark: SparkSession, folder: str, seed: int = 7) -> Da
         "bikes_d", F.col("bikes").cast("double")).withColumn(
         "fill", F.when(F.col("docks") > 0, F.col("bikes") / F.col("docks")).otherwise(0.0)
     ).fillna(0.0, subset=["gap_min", "hist_mean", "docks", "prev2_bikes"])
+    data = staged(data, "risk-features")
     cols = ["bikes_d", "fill", "empty_now", "hist_mean", "docks", "hour", "dow"]
     asm = VectorAssembler(inputCols=cols, outputCol="features")
     labelled = data.where(F.col("next_exists") & F.col("next_bikes").isNotNull()).withColumn(
