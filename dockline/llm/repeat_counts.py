@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 16 << 20
+_BLOCK = 1 << 19
 PACKED = "bucket long, piece long, hashes binary"
 ANSWER = "piece long, bucket long, again binary"
 
@@ -46,11 +47,32 @@ def _from_gaps(packed: list[pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
     return every, at
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 63-bit hashes in order, and which of them were given more than once."""
+    ranked = hashes >> np.uint64(1)
+    ranked.sort()
+    first = np.ones(len(ranked) + 1, bool)
+    first[1:-1] = ranked[1:] != ranked[:-1]
+    return ranked[first[:-1]], ~first[1:][first[:-1]]
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which 64-bit hashes are, without their last bit, in the sorted array ``known``."""
+    found = np.zeros(len(hashes), bool)
+    for lo in range(0, len(hashes) if len(known) else 0, _BLOCK):
+        part = hashes[lo:lo + _BLOCK] >> np.uint64(1)
+        order = np.argsort(part)  # searching in order is several times faster
+        part = part[order]
+        found[lo + order] = known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
+    return found
+
+
 def pack(hashes: np.ndarray, piece: int, buckets: int) -> pa.RecordBatch:
     """The rows of schema PACKED that one piece sends."""
-    distinct, counts = np.unique(hashes >> np.uint64(1), return_counts=True)
-    marked = (distinct << np.uint64(1)) | (counts > 1).astype(np.uint64)
-    bucket, at = _ranges(distinct, buckets)
+    marked, repeated = _distinct(hashes)
+    bucket, at = _ranges(marked, buckets)
+    marked <<= np.uint64(1)
+    marked |= repeated
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket, pa.int64()), pa.array(np.full(len(bucket), piece), pa.int64()),
          pa.array([_gaps(marked[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
@@ -61,11 +83,8 @@ def find_repeats(packed: DataFrame) -> DataFrame:
     """For each packed row with a repeated hash, a bit per hash that tells which (schema ANSWER)."""
     def compare(table: pa.Table) -> pa.Table:
         every, at = _from_gaps([x.as_buffer() for x in table.column("hashes")])
-        order = np.argsort(every >> np.uint64(1), kind="stable")
-        ranked = every[order] >> np.uint64(1)
-        same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
-        again = (every & np.uint64(1)).astype(bool)
-        again[order] |= same[1:] | same[:-1]
+        distinct, shared = _distinct(every)
+        again = _among(every, distinct[shared]) | (every & np.uint64(1)).astype(bool)
         bits = [again[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         keep = [b.any() for b in bits]
         return pa.table({
@@ -77,10 +96,10 @@ def find_repeats(packed: DataFrame) -> DataFrame:
 
 def unpack(hashes: np.ndarray, answer: pa.Table, buckets: int) -> np.ndarray:
     """Which of a piece's hashes, in their own order, occur more than once in the corpus."""
-    distinct, place = np.unique(hashes >> np.uint64(1), return_inverse=True)
+    distinct, _ = _distinct(hashes)
     again = np.zeros(len(distinct), bool)
     bucket, at = _ranges(distinct, buckets)
     for b, bits in zip(answer.column("bucket").to_pylist(), answer.column("again"), strict=True):
         i = int(np.searchsorted(bucket, b))
         again[at[i]:at[i + 1]] = np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=at[i + 1] - at[i])
-    return again[place]
+    return _among(hashes, distinct[again])

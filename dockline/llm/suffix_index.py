@@ -36,6 +36,7 @@ from dockline.sources.tables import read_table
 MATCH_BYTES = 200
 PREFIX_BYTES = 50
 BATCHES = 4
+BLOCK_BYTES = 1 << 18  # every byte of a block takes some ten numbers of 8 bytes
 
 _BYTE_CODES = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 _SUFFIXES = -1  # in place of a bucket: the row holds a piece's repeated suffixes
@@ -115,7 +116,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = MATCH_BYTES, piece_byte
         for batch in batches:
             piece_of = batch.column("piece").to_numpy()
             found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-            for lo, _, data, offsets in text_blocks(batch.column("text")):
+            for lo, _, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 _, _, places, keys = _windows(data, offsets, size)
                 found.append((piece_of[lo + np.searchsorted(offsets, places, "right") - 1], keys))
             piece, keys = map(np.concatenate, zip(*found, strict=True))
@@ -144,10 +145,10 @@ def remove_repeated_strings(docs: DataFrame, size: int = MATCH_BYTES, piece_byte
         keys = np.concatenate([np.zeros(0, np.uint64), *(
             np.frombuffer(x.as_py(), np.uint64) for b, x in zip(known.column("bucket").to_pylist(), known.column("again"), strict=True)
             if b == _SUFFIXES)])
-        for lo, hi, data, offsets in text_blocks(texts.combine_chunks()):
+        for lo, hi, data, offsets in text_blocks(texts.combine_chunks(), BLOCK_BYTES):
             at, least, _, _ = _windows(data, offsets, size)
             at = at[keys[np.minimum(np.searchsorted(keys, least), len(keys) - 1)] == least] if len(keys) else at[:0]
-            yield lo, hi, data, offsets, at, range_hashes(_BYTE_CODES[data], at, at + size)
+            yield lo, hi, data, offsets, at.astype(np.min_scalar_type(len(data))), range_hashes(_BYTE_CODES[data], at, at + size)
 
     def send(docs: pa.Table, known: pa.Table) -> pa.Table:
         if not docs.num_rows:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -114,3 +115,14 @@ def test_packed_hashes_travel_smaller_than_they_are():
     hashes = np.random.default_rng(5).integers(0, 2**64, 1_000_000, dtype=np.uint64)
     packed = repeat_counts.pack(hashes, 0, 2).column("hashes")
     assert sum(len(pa.Codec("lz4_raw").compress(x.as_buffer())) for x in packed) < 0.8 * hashes.nbytes
+
+
+def test_repeats_are_looked_up_in_little_memory():
+    hashes = np.random.default_rng(5).integers(0, 2**64, 4_000_000, dtype=np.uint64)
+    answer = pa.table({"piece": [0], "bucket": [0], "again": [np.full(len(hashes) // 8, 255, np.uint8).tobytes()]})
+    tracemalloc.start()
+    try:
+        assert repeat_counts.unpack(hashes, answer, 1).all()
+        assert tracemalloc.get_traced_memory()[1] < 5 * hashes.nbytes
+    finally:
+        tracemalloc.stop()
