@@ -18,7 +18,7 @@ from dockline.operators.sequence import day_bucket, with_neighbour, with_running
 from dockline.plans.common import base_of, publish
 from dockline.plans.sql_common import BASE_CTE, DOCS_CTE, feed_date_sql, with_ctes
 from dockline.plans.tables import append_fact
-from dockline.sources.tables import read_dim_history, read_fact_history, read_raw
+from dockline.sources.tables import read_dim_history, read_fact_history, read_raw, staged
 
 KEY = "bike_point_id"
 TS = "extract_timestamp"
@@ -262,9 +262,12 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The quarantine holds every raw row with at least one problem that would
     make it fail or vanish in the base build, with sorted reason codes.
+    Each row is checked once: both parts are read from the written reasons.
     """
-    doc = parse_document(F.col("json"))
-    bag = property_bag(F.col("json"), doc)
+    # Columns of their own, so that the many checks below share one parse.
+    parsed = raw.select("filename", "json", "landed_at", parse_document(F.col("json")).alias("doc"))
+    parsed = parsed.withColumn("bag", property_bag(F.col("json"), F.col("doc")))
+    doc, bag = F.col("doc"), F.col("bag")
     keys = F.transform(bag, lambda e: e.getField("key"))
     kept = F.filter(keys, lambda k: k.isNotNull() & ~k.isin(*spec.EXCLUDED_KEYS))
 
@@ -289,7 +292,7 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("no_properties", bag.isNull() | (F.size(bag) == 0)),
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
-    tagged = raw.select("filename", "json", "landed_at", reasons.alias("reasons"))
+    tagged = staged(parsed.select("filename", "json", "landed_at", reasons.alias("reasons")), "checked-documents")
     bad = tagged.where(F.size("reasons") > 0)
     clean = tagged.where(F.size("reasons") == 0).drop("reasons")
     return clean, bad

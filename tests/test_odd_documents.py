@@ -120,3 +120,9 @@ def test_snapshot_files_keep_documents_as_they_are(spark, tmp_path):
     back = explode_documents(read_bodies(spark, str(tmp_path / "out"), lines=True)).collect()
     assert sorted(r.doc for r in back) == sorted(d.replace("\n", " ") for d in docs)
     assert all("2024-01-05_13-00-00" in r.filename for r in back)
+
+
+def test_quarantine_checks_each_document_once(spark):
+    docs = spark.createDataFrame([("{}", "2024-01-05_13-00-00.json", None)], "json string, filename string, landed_at timestamp_ntz")
+    clean, bad = quarantine_split(docs)
+    assert bad.inputFiles() and clean.inputFiles() == bad.inputFiles()
