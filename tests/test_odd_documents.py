@@ -11,6 +11,7 @@ from dockline.operators.base import build_base, flatten_properties, project_stat
 from dockline.operators.scd2 import scd2_apply
 from dockline.plans.quality import quarantine_split
 from dockline.sources.landing import document_columns, explode_documents, read_bodies, write_snapshot_json
+from dockline.sources.tables import read_raw
 from dockline.streaming.aggregates import merge_totals_batch, read_totals
 from dockline.streaming.refresh import Silver, init_silver, read_dimension, refresh_batch, refresh_call
 
@@ -126,3 +127,13 @@ def test_quarantine_checks_each_document_once(spark):
     docs = spark.createDataFrame([("{}", "2024-01-05_13-00-00.json", None)], "json string, filename string, landed_at timestamp_ntz")
     clean, bad = quarantine_split(docs)
     assert bad.inputFiles() and clean.inputFiles() == bad.inputFiles()
+
+
+def test_many_raw_files_are_not_read_by_one_task(spark, tmp_path):
+    rows = "'{}' AS json", "'2024-01-05_13-00-00.json' AS filename", "localtimestamp() AS landed_at"
+    spark.range(0, 12, 1, 12).selectExpr(*rows).write.parquet(f"{tmp_path}/station_raw.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_raw(spark, str(tmp_path)).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
