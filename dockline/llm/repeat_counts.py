@@ -27,14 +27,17 @@ def with_pieces(docs: DataFrame, pieces: int) -> DataFrame:
 
 def _ranges(distinct: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The non-empty buckets of sorted 63-bit hashes and where each begins (one more at the end)."""
-    bucket = ((distinct >> np.uint64(31)) * np.uint64(buckets)) >> np.uint64(32)
-    first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**63)))
-    return bucket[first].astype(np.int64), np.append(first, len(distinct))
+    edges = np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)
+    edges = (edges + np.uint64(buckets - 1)) // np.uint64(buckets) << np.uint64(31)
+    first = np.searchsorted(distinct, edges)
+    bucket = np.flatnonzero(np.diff(first))
+    return bucket, np.append(first[bucket], len(distinct))
 
 
-def _gaps(ranked: np.ndarray) -> bytes:
-    """Sorted numbers as the gaps between them: all lowest bytes first, then the next ones, which compresses well."""
-    return np.diff(ranked, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _to_gaps(ranked: np.ndarray) -> None:
+    """Turn sorted numbers, where they lie, into the gaps between them: all lowest bytes first, then the next ones, which compresses well."""
+    gaps = np.diff(ranked, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    ranked.view(np.uint8).reshape(8, -1)[:] = gaps.T
 
 
 def _from_gaps(packed: list[pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +56,12 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ranked.sort()
     first = np.ones(len(ranked) + 1, bool)
     first[1:-1] = ranked[1:] != ranked[:-1]
-    return ranked[first[:-1]], ~first[1:][first[:-1]]
+    n = 0
+    for lo in range(0, len(ranked), _BLOCK):  # moved together where they lie, which saves a copy
+        part = ranked[lo:lo + _BLOCK][first[lo:min(lo + _BLOCK, len(ranked))]]
+        ranked[n:n + len(part)] = part
+        n += len(part)
+    return ranked[:n], ~first[1:][first[:-1]]
 
 
 def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -73,10 +81,12 @@ def pack(hashes: np.ndarray, piece: int, buckets: int) -> pa.RecordBatch:
     bucket, at = _ranges(marked, buckets)
     marked <<= np.uint64(1)
     marked |= repeated
+    for a, b in zip(at[:-1], at[1:], strict=True):
+        _to_gaps(marked[a:b])
+    # The column is the array itself, not a copy: a piece can hold as many hashes as bytes.
+    packed = pa.Array.from_buffers(pa.binary(), len(bucket), [None, pa.array(at * 8, pa.int32()).buffers()[1], pa.py_buffer(marked)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket, pa.int64()), pa.array(np.full(len(bucket), piece), pa.int64()),
-         pa.array([_gaps(marked[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
-        ["bucket", "piece", "hashes"])
+        [pa.array(bucket, pa.int64()), pa.array(np.full(len(bucket), piece), pa.int64()), packed], ["bucket", "piece", "hashes"])
 
 
 def find_repeats(packed: DataFrame) -> DataFrame:

@@ -157,11 +157,15 @@ def remove_repeated_strings(docs: DataFrame, size: int = MATCH_BYTES, piece_byte
         return pa.Table.from_batches([pack(hashes, docs.column("piece")[0].as_py(), pieces)])
 
     def remove(docs: pa.Table, answer: pa.Table) -> pa.Table:
-        blocks = list(possible(docs.column("text"), answer)) if docs.num_rows else []
+        blocks, hashes = [], [np.zeros(0, np.uint64)]
+        for *block, found in possible(docs.column("text"), answer) if docs.num_rows else ():
+            blocks.append(block)
+            hashes.append(found)
+        hashes = np.concatenate(hashes)  # the parts are let go
         bits = answer.filter(pa.array([b != _SUFFIXES for b in answer.column("bucket").to_pylist()], pa.bool_()))
-        again = unpack(np.concatenate([np.zeros(0, np.uint64), *(x[5] for x in blocks)]), bits, pieces)
+        again = unpack(hashes, bits, pieces)
         done, out = 0, []
-        for lo, hi, data, offsets, at, _ in blocks:
+        for lo, hi, data, offsets, at in blocks:
             gone = covered(at[again[done:done + len(at)]], size, len(data))
             done += len(at)
             removed = np.concatenate([[0], np.cumsum(gone)])[offsets]

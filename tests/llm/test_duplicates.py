@@ -117,6 +117,18 @@ def test_packed_hashes_travel_smaller_than_they_are():
     assert sum(len(pa.Codec("lz4_raw").compress(x.as_buffer())) for x in packed) < 0.8 * hashes.nbytes
 
 
+def test_hashes_are_packed_in_little_memory():
+    hashes = np.random.default_rng(5).integers(0, 2**64, 4_000_000, dtype=np.uint64)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        packed = repeat_counts.pack(hashes, 0, 32)
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert packed.num_rows == 32 and peak < 2 * hashes.nbytes
+
+
 def test_repeats_are_looked_up_in_little_memory():
     hashes = np.random.default_rng(5).integers(0, 2**64, 4_000_000, dtype=np.uint64)
     answer = pa.table({"piece": [0], "bucket": [0], "again": [np.full(len(hashes) // 8, 255, np.uint8).tobytes()]})
