@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dockline import spec
 from dockline.functions.parsing import path_snapshot_time
-from dockline.operators.base import build_base, build_fact
+from dockline.operators.base import build_base, build_fact, dealt_out
 from dockline.operators.observations import collapse_observations
 from dockline.operators.scd2 import scd2_rebuild
 from dockline.operators.tables import read_version, write_version
@@ -65,7 +65,7 @@ def _write_days(rows: DataFrame, root: str, table: str, days: list | None = None
 
 
 def _write_base_and_fact(spark: SparkSession, root: str, days: list | None = None) -> None:
-    base = build_base(read_days(spark, root, "raw", days)).withColumn(DAY, F.to_date("extract_timestamp"))
+    base = build_base(dealt_out(read_days(spark, root, "raw", days))).withColumn(DAY, F.to_date("extract_timestamp"))
     _write_days(staged(base, "base-days"), root, "base", days)
     base = read_days(spark, root, "base", days)
     _write_days(build_fact(base).withColumn(DAY, F.to_date("extract_timestamp")), root, "fact", days)

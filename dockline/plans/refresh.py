@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockline import spec
-from dockline.operators.base import build_base
+from dockline.operators.base import build_base, dealt_out
 from dockline.plans.sql_common import APPLIED_CTE, BASE_CTE, LOADS_CTE, with_ctes
 from dockline.session import work_dir
 from dockline.sources.tables import read_dim_history, read_fact_history, read_raw, table_path
@@ -97,7 +97,7 @@ def append_base_batch(raw_batch: DataFrame, base_path: str, batch_id: int) -> No
     The batch owns partition ``batch_id``; writing it again replaces it, so
     a replayed batch adds no rows.
     """
-    (build_base(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (build_base(dealt_out(raw_batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(base_path))
 

@@ -60,7 +60,7 @@ SELECT bike_point_id, extract_timestamp, key, value, modified FROM props""")
 
 def pivot_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Nine property keys as string columns per station, snapshot and time."""
-    st = base_ops.project_station(read_raw(spark, folder))
+    st = base_ops.project_station(base_ops.dealt_out(read_raw(spark, folder)))
     props = base_ops.flatten_properties(st)
     return base_ops.pivot_properties(
         props, group=("bike_point_id", "extract_timestamp", "modified"))

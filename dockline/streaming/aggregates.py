@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.functions.parsing import snapshot_time, strict_cast
 from dockline.operators.base import (
     PIVOT_GROUP,
+    dealt_out,
     flatten_properties,
     parse_document,
     pivot_properties,
@@ -63,7 +64,7 @@ def merge_totals_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     alone, so a batch that is replayed after a crash loses and changes nothing.
     """
     state_path, totals_path = f"{root}/observations", f"{root}/totals"
-    part = pivot_properties(flatten_properties(project_station(batch))).select(
+    part = pivot_properties(flatten_properties(project_station(dealt_out(batch)))).select(
         *PIVOT_GROUP, *COUNTERS, F.to_date(TS).alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
     (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(state_path))
     state = spark.read.schema(STATE_DDL + ", batch_id bigint").parquet(state_path)

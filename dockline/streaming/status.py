@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockline import spec
-from dockline.operators.base import PIVOT_GROUP, cast_base, flatten_properties, pivot_properties, project_station
+from dockline.operators.base import PIVOT_GROUP, cast_base, dealt_out, flatten_properties, pivot_properties, project_station
 from dockline.operators.observations import collapse_observations
 from dockline.streaming.refresh import latest_version, raw_stream
 
@@ -24,7 +24,7 @@ _VALUES = tuple(name for _, name, _ in spec.PIVOT_KEYS)
 
 def merge_status_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Write version ``batch_id`` of the state from the version before it and a batch of raw rows."""
-    rows = pivot_properties(flatten_properties(project_station(batch))).where(F.col(KEY).isNotNull())
+    rows = pivot_properties(flatten_properties(project_station(dealt_out(batch)))).where(F.col(KEY).isNotNull())
     before = latest_version(spark, f"{root}/status", before=batch_id)
     if before is not None:
         rows = rows.unionByName(spark.read.parquet(f"{root}/status/v={before}"))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from dockline.operators.base import build_base, build_fact
+from dockline.plans.common import base_of
 from tests.feed_docs import RAW_DDL, doc, props, raw_rows
 
 FILE = "2024-03-05_13-00-00.json"
@@ -98,3 +99,11 @@ def test_one_shuffle_when_input_has_enough_splits(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "RoundRobinPartitioning" not in plan
     assert build_base(raw).count() == 32
+
+
+def test_documents_of_one_file_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    rows = raw_rows({FILE: [doc(station=f"S{i}") for i in range(8)]})
+    spark.createDataFrame(rows, RAW_DDL).coalesce(1).write.parquet(f"{tmp_path}/station_raw.parquet")
+    base = base_of(spark, str(tmp_path))
+    assert "REBALANCE_PARTITIONS" in base._jdf.queryExecution().executedPlan().toString()
+    assert base.count() == 8
