@@ -231,12 +231,13 @@ def _base_with_lineage(raw: DataFrame) -> DataFrame:
     from dockline.operators.base import (
         PIVOT_GROUP,
         cast_base,
+        dealt_out,
         flatten_properties,
         pivot_properties,
         project_station,
     )
     keep = ("landed_at", "filename")
-    st = project_station(raw, keep=keep)
+    st = project_station(dealt_out(raw), keep=keep)
     props = flatten_properties(st, keep=keep)
     pivoted = pivot_properties(props, group=("landed_at", *PIVOT_GROUP), carry=("filename",))
     return cast_base(pivoted, keep=keep)

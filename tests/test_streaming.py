@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockline.streaming.ingest import bulk_load
 from dockline.streaming.refresh import (
     Silver,
+    _base_with_lineage,
     init_silver,
     read_base,
     read_dimension,
@@ -17,7 +18,7 @@ from dockline.streaming.refresh import (
     read_log,
     run_once,
 )
-from tests.feed_docs import doc, props
+from tests.feed_docs import RAW_DDL, doc, props, raw_rows
 
 
 def _land(root, label, docks="20"):
@@ -117,3 +118,9 @@ def test_dedup_keeps_first_arrival_across_batches_and_replays(spark):
     got = sorted((r.filename, r.json, r.landed_at.hour) for r in read_dedup(spark, root).collect())
     assert got == [("f1.json", '{"id":"a"}', 0), ("f1.json", '{"id":"b"}', 1),
                    ("f1.json", '{"id":"c"}', 4), ("f2.json", '{"id":"a"}', 3)]
+
+
+def test_a_batch_of_one_file_is_dealt_out_before_it_is_sorted(spark):
+    rows = raw_rows({"2024-03-05_13-00-00.json": [doc(station="S1"), doc(station="S2")]})
+    base = _base_with_lineage(spark.createDataFrame(rows, RAW_DDL).coalesce(1))
+    assert "REBALANCE_PARTITIONS" in base._jdf.queryExecution().executedPlan().toString()
