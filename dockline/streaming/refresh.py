@@ -171,8 +171,8 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     raw = batch.select("json", "filename", "landed_at")
     if not split_loads:
         raw = raw.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
-    base = _base_with_lineage(raw).persist()
-    _write_partition(base.withColumn("batch_id", F.lit(n).cast("bigint")), silver.base)
+    _write_partition(_base_with_lineage(raw).withColumn("batch_id", F.lit(n).cast("bigint")), silver.base)
+    base = read_base(spark, silver).where(F.col("batch_id") == n).drop("batch_id")
     hook("base", n)
 
     # Fact: the mark before each load is the newest snapshot in fact before
@@ -223,7 +223,6 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
         rows("null_key_rows").alias("null_key_rows"))
     _write_partition(entry, silver.log)
     hook("log", n)
-    base.unpersist()
 
 
 def _base_with_lineage(raw: DataFrame) -> DataFrame:

@@ -120,6 +120,19 @@ def test_dedup_keeps_first_arrival_across_batches_and_replays(spark):
                    ("f1.json", '{"id":"c"}', 4), ("f2.json", '{"id":"a"}', 3)]
 
 
+def test_refresh_reads_its_base_rows_from_the_table(spark, tmp_path):
+    silver = Silver(f"{tmp_path}/silver")
+    init_silver(spark, silver)
+    rows = raw_rows({"2024-03-05_13-00-00.json": [doc(station="S1"), doc(station="S2")]})
+    spark.createDataFrame(rows, RAW_DDL).coalesce(1).write.parquet(f"{tmp_path}/raw")
+    spark.catalog.clearCache()
+    held = []
+    run_once(spark, f"{tmp_path}/raw", silver.root, after_step=lambda step, n: held.append(
+        (step, spark._jsparkSession.sharedState().cacheManager().isEmpty())))
+    assert ("base", True) in held and ("fact", True) in held
+    assert _counts(spark, silver) == (2, 2, 2)
+
+
 def test_a_batch_of_one_file_is_dealt_out_before_it_is_sorted(spark):
     rows = raw_rows({"2024-03-05_13-00-00.json": [doc(station="S1"), doc(station="S2")]})
     base = _base_with_lineage(spark.createDataFrame(rows, RAW_DDL).coalesce(1))
