@@ -25,9 +25,10 @@ def collapse_observations(base: DataFrame) -> DataFrame:
     station's observations are ordered (ties broken by extract_timestamp).
     Rows with a NULL id are left out; ``null_key_rows`` counts them.
     """
-    obs = (base.where(F.col("bike_point_id").isNotNull())
-           .groupBy("bike_point_id", "extract_timestamp")
-           .agg(*[F.max(c).alias(c) for c in VALUE_COLUMNS]))
+    # A filter on the id itself would move down to the raw documents and parse each once more.
+    obs = (base.groupBy("bike_point_id", "extract_timestamp")
+           .agg(*[F.max(c).alias(c) for c in VALUE_COLUMNS], F.count("bike_point_id").alias("_ids"))
+           .where(F.col("_ids") > 0))
     return obs.select(*spec.BASE_COLUMNS).withColumn(
         "ord", F.coalesce(F.col("modified"), F.col("extract_timestamp")))
 

@@ -92,20 +92,26 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str],
 def with_running_sum(df: DataFrame, key: str, order: Sequence[str],
                      value: Column, bucket: Column, name: str) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order``, inclusive."""
+    return with_running_sums(df, key, order, {name: value}, bucket)
+
+
+def with_running_sums(df: DataFrame, key: str, order: Sequence[str],
+                      values: dict[str, Column], bucket: Column) -> DataFrame:
+    """Add a running sum of each of ``values``, under its name, in one pass."""
     ordering = _as_cols(order)
-    d = _keyed(df, key, bucket).withColumn("_seq_v", value)
+    d = _keyed(df, key, bucket).withColumns({f"_seq_v_{n}": v for n, v in values.items()})
     w = (Window.partitionBy(_KEY, _BKT).orderBy(*ordering)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_seq_local", F.sum("_seq_v").over(w))
-    totals = d.groupBy(_KEY, _BKT).agg(F.sum("_seq_v").alias("_seq_total"))
+    d = d.withColumns({f"_seq_local_{n}": F.sum(f"_seq_v_{n}").over(w) for n in values})
+    totals = d.groupBy(_KEY, _BKT).agg(*(F.sum(f"_seq_v_{n}").alias(f"_seq_total_{n}") for n in values))
     wb = (Window.partitionBy(_KEY).orderBy(F.col(_BKT))
           .rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select(
         _KEY, _BKT,
-        F.coalesce(F.sum("_seq_total").over(wb), F.lit(0)).alias("_seq_before"))
+        *(F.coalesce(F.sum(f"_seq_total_{n}").over(wb), F.lit(0)).alias(f"_seq_before_{n}") for n in values))
     d = d.join(totals, on=[_KEY, _BKT], how="left")
-    d = d.withColumn(name, F.col("_seq_before") + F.coalesce(F.col("_seq_local"), F.lit(0)))
-    return d.drop(_KEY, _BKT, "_seq_v", "_seq_local", "_seq_before")
+    d = d.withColumns({n: F.col(f"_seq_before_{n}") + F.coalesce(F.col(f"_seq_local_{n}"), F.lit(0)) for n in values})
+    return d.drop(_KEY, _BKT, *(f"_seq_{part}_{n}" for part in ("v", "local", "before") for n in values))
 
 
 def day_bucket(ts: Column) -> Column:

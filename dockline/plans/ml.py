@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.geo import haversine_m
 from dockline.operators.observations import bikes
-from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum
+from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sums
 from dockline.plans.common import written_observations
 from dockline.plans.geo import current_positions
 from dockline.sources.tables import staged
@@ -74,10 +74,9 @@ def forecast_features(obs: DataFrame) -> DataFrame:
     seq = staged(with_neighbour(seq, KEY, [TS], ["prev_bikes"], bucket=day_bucket(F.col(TS)),
                                 prefix="p2_"), "previous-two")
     known = F.col("bikes").isNotNull()
-    seq = staged(with_running_sum(seq, KEY, [TS], F.when(known, F.col("bikes")).otherwise(0),
-                                  bucket=day_bucket(F.col(TS)), name="_sum"), "running-sums")
-    seq = with_running_sum(seq, KEY, [TS], F.when(known, 1).otherwise(0),
-                           bucket=day_bucket(F.col(TS)), name="_cnt")
+    seq = with_running_sums(seq, KEY, [TS], {"_sum": F.when(known, F.col("bikes")).otherwise(0),
+                                             "_cnt": F.when(known, 1).otherwise(0)},
+                            bucket=day_bucket(F.col(TS)))
     before_sum = F.col("_sum") - F.coalesce(F.col("bikes"), F.lit(0))
     before_cnt = F.col("_cnt") - F.when(known, 1).otherwise(0)
     return seq.select(
@@ -156,10 +155,7 @@ def empty_risk_classifier(spark: SparkSession, folder: str, seed: int = 7) -> Da
     """
     obs = written_observations(spark, folder)
     feats = staged(forecast_features(obs).where(F.col("bikes").isNotNull()), "features")
-    nxt = with_neighbour(feats.select(KEY, TS, "bikes"), KEY, [TS], ["bikes"],
-                         bucket=day_bucket(F.col(TS)), direction="next").select(
-        KEY, TS, "next_exists", "next_bikes")
-    data = feats.join(nxt, [KEY, TS]).withColumn(
+    data = with_neighbour(feats, KEY, [TS], ["bikes"], bucket=day_bucket(F.col(TS)), direction="next").withColumn(
         "empty_now", (F.col("bikes") == 0).cast("double")).withColumn(
         "bikes_d", F.col("bikes").cast("double")).withColumn(
         "fill", F.when(F.col("docks") > 0, F.col("bikes") / F.col("docks")).otherwise(0.0)

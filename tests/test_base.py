@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from dockline.operators.base import build_base, build_fact
+from dockline.operators.observations import collapse_observations
 from dockline.plans.common import base_of
 from tests.feed_docs import RAW_DDL, doc, props, raw_rows
 
@@ -107,3 +108,12 @@ def test_documents_of_one_file_are_dealt_out_before_they_are_sorted(spark, tmp_p
     base = base_of(spark, str(tmp_path))
     assert "REBALANCE_PARTITIONS" in base._jdf.queryExecution().executedPlan().toString()
     assert base.count() == 8
+
+
+def test_observations_parse_each_document_once(spark):
+    nameless = doc()
+    nameless["id"] = None
+    obs = collapse_observations(_base(spark, {FILE: [doc(), nameless]}))
+    plan = obs._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+    assert [r.bike_point_id for r in obs.collect()] == ["Station_1"]

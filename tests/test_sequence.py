@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum
+from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum, with_running_sums
 
 
 def _data(spark):
@@ -43,6 +43,17 @@ def test_running_sum_matches_window(spark):
     assert {(r.k, r.i): r.s for r in got.collect()} == want
 
 
+def test_several_running_sums_in_one_pass(spark):
+    df = _data(spark)
+    known = F.coalesce("v", F.lit(0))
+    w = Window.partitionBy("k").orderBy("ts", "i").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.k, r.i): (r.s, r.c) for r in df.select(
+        "k", "i", F.sum(known).over(w).alias("s"), F.count("v").over(w).alias("c")).collect()}
+    got = with_running_sums(df, "k", ["ts", "i"], {"s": known, "c": F.col("v").isNotNull().cast("int")},
+                            bucket=day_bucket(F.col("ts")))
+    assert {(r.k, r.i): (r.s, r.c) for r in got.collect()} == want
+
+
 def test_type2_plan_never_windows_by_station_alone(spark):
     """Row-level windows of the dimension build partition by station and day;
     only the per-day summaries (one row per station and day) are windowed
