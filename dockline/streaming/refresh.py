@@ -39,6 +39,8 @@ from dockline.operators.scd2 import current_rows, scd2_apply
 KEY = "bike_point_id"
 TS = "extract_timestamp"
 INITIAL = -1
+# A task of the refresh sorts what it reads from a shuffle, which takes up to ten times the compressed size.
+SHUFFLE_PART = "8m"
 
 
 class Silver:
@@ -329,6 +331,8 @@ def start_refresh(spark: SparkSession, raw_path: str, root: str, available_now:
     silver = Silver(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own, so this reaches no other job.
+        batch.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_PART)
         refresh_batch(batch.sparkSession, silver, batch, batch_id,
                       split_loads=split_loads, after_step=after_step)
 

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from dockline.streaming import refresh
 from dockline.streaming.ingest import bulk_load
 from dockline.streaming.refresh import (
     Silver,
@@ -137,3 +138,13 @@ def test_a_batch_of_one_file_is_dealt_out_before_it_is_sorted(spark):
     rows = raw_rows({"2024-03-05_13-00-00.json": [doc(station="S1"), doc(station="S2")]})
     base = _base_with_lineage(spark.createDataFrame(rows, RAW_DDL).coalesce(1))
     assert "REBALANCE_PARTITIONS" in base._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_refresh_shuffles_in_small_parts_and_leaves_the_session_alone(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, seen = spark.conf.get(setting), []
+    monkeypatch.setattr(refresh, "refresh_batch", lambda session, *_, **__: seen.append(session.conf.get(setting)))
+    rows = raw_rows({"2024-03-05_13-00-00.json": [doc(station="S1")]})
+    spark.createDataFrame(rows, RAW_DDL).coalesce(1).write.parquet(f"{tmp_path}/raw")
+    run_once(spark, f"{tmp_path}/raw", f"{tmp_path}/silver")
+    assert seen == [refresh.SHUFFLE_PART] and spark.conf.get(setting) == before != refresh.SHUFFLE_PART
