@@ -114,6 +114,19 @@ def with_running_sums(df: DataFrame, key: str, order: Sequence[str],
     return d.drop(_KEY, _BKT, *(f"_seq_{part}_{n}" for part in ("v", "local", "before") for n in values))
 
 
+def with_earlier_max(df: DataFrame, time: str, value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` of all rows before each one in order of ``time``, which is unique.
+
+    All rows form one sequence, which is ordered a day at a time.
+    """
+    d = df.withColumn(_BKT, day_bucket(F.col(time)))
+    w = Window.partitionBy(_BKT).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    wb = Window.orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
+    days = d.groupBy(_BKT).agg(F.max(value).alias("_seq_max")).select(_BKT, F.max("_seq_max").over(wb).alias("_seq_before"))
+    return d.withColumn(name, F.max(value).over(w)).join(days, _BKT).withColumn(
+        name, F.greatest(name, "_seq_before")).drop(_BKT, "_seq_before")
+
+
 def day_bucket(ts: Column) -> Column:
     """Default bucket: the calendar day of a timestamp.
 

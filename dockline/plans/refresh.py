@@ -7,11 +7,12 @@ folder under the session's checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline import spec
 from dockline.operators.base import build_base, dealt_out
+from dockline.operators.sequence import day_bucket, with_running_sum
 from dockline.plans.sql_common import APPLIED_CTE, BASE_CTE, LOADS_CTE, with_ctes
 from dockline.session import work_dir
 from dockline.sources.tables import read_dim_history, read_fact_history, read_raw, table_path
@@ -67,14 +68,12 @@ def refresh_procedure_call(spark: SparkSession, folder: str) -> DataFrame:
 def half_landed_cutoff(raw: DataFrame):
     """Scalar column: the least landed_at by which at least half the rows landed.
 
-    Rows are counted per landed_at first, so the ordered step runs over
-    distinct load times only.
+    Rows are counted per landed_at first, and those counts are summed up a day at a time.
     """
-    per = raw.groupBy("landed_at").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per.withColumn("_cum", F.sum("_n").over(w)).withColumn(
-        "_total", F.sum("_n").over(Window.partitionBy()))
-    return cum.where(F.col("_cum") * 2 >= F.col("_total")).agg(F.min("landed_at")).scalar()
+    per = raw.groupBy("landed_at").agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(0))
+    cum = with_running_sum(per, "_all", ["landed_at"], F.col("_n"), day_bucket(F.col("landed_at")), "_cum")
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    return cum.where(F.col("_cum") * 2 >= total).agg(F.min("landed_at")).scalar()
 
 
 def append_base(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,7 @@ from dockline import spec
 from dockline.operators.incremental import FLOOR
 from dockline.operators.observations import collapse_observations
 from dockline.operators.scd2 import current_rows, scd2_apply
+from dockline.operators.sequence import with_earlier_max
 
 KEY = "bike_point_id"
 TS = "extract_timestamp"
@@ -183,10 +184,8 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     prior = log.agg(F.max("mark_after")).scalar()
     start_mark = F.coalesce(prior, F.lit(floor).cast("timestamp_ntz")) if floor else prior
     loads = base.groupBy("landed_at").agg(F.max(TS).alias("_load_max"))
-    w = Window.orderBy(F.col("landed_at").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    loads = loads.select("landed_at", F.max("_load_max").over(w).alias("_earlier"))
-    marks = loads.select("landed_at", F.greatest(start_mark, F.col("_earlier")).alias("mark"))
+    marks = with_earlier_max(loads, "landed_at", "_load_max", "_earlier").select(
+        "landed_at", F.greatest(start_mark, F.col("_earlier")).alias("mark"))
     marked = base.join(marks, on=base["landed_at"].eqNullSafe(marks["landed_at"])).drop(
         marks["landed_at"])
     passed = F.coalesce(F.col(TS) > F.col("mark"), F.lit(False))

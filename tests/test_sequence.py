@@ -5,7 +5,14 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dockline.operators.sequence import day_bucket, with_neighbour, with_running_sum, with_running_sums
+from dockline.operators.sequence import (
+    day_bucket,
+    with_earlier_max,
+    with_neighbour,
+    with_running_sum,
+    with_running_sums,
+)
+from dockline.plans.refresh import half_landed_cutoff
 
 
 def _data(spark):
@@ -70,3 +77,16 @@ def test_type2_plan_never_windows_by_station_alone(spark):
     assert row_level and summaries and len(row_level) + len(summaries) == len(windows)
     for ln in row_level:
         assert re.search(r"windowspecdefinition\(_seq_key#\d+, _seq_bucket#\d+, ", ln), ln
+
+
+def test_loads_of_many_days_are_ordered_a_day_at_a_time(spark):
+    times = [None, "2024-01-01 05:00:00", "2024-01-01 06:00:00", "2024-01-02 01:00:00", "2024-01-04 00:00:00"]
+    df = spark.createDataFrame(list(zip(times, [3, None, 7, 5, 1])), "t string, v int").withColumn(
+        "landed_at", F.col("t").cast("timestamp_ntz"))
+    got = with_earlier_max(df, "landed_at", "v", "earlier")
+    assert {r.t: r.earlier for r in got.collect()} == dict(zip(times, [None, 3, 3, 7, 7]))
+    cut = spark.range(1).select(half_landed_cutoff(df).cast("string").alias("cut"))
+    assert cut.first().cut == times[2]
+    for frame in (got, cut):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "windowspecdefinition(_seq_" in plan and "windowspecdefinition(landed_at" not in plan
