@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,6 +108,12 @@ def read_dimension(spark: SparkSession, silver: Silver, version: int | None = No
     return spark.read.schema(spec.DIM_DDL).parquet(silver.version("dimension", v))
 
 
+def read_seen(spark: SparkSession, silver: Silver, version: int) -> DataFrame:
+    """The newest times seen for each station up to a batch, and whether it was late in that batch."""
+    ddl = f"{KEY} STRING, last_ord TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, late BOOLEAN"
+    return spark.read.schema(ddl).parquet(silver.version("seen", version))
+
+
 def read_log(spark: SparkSession, silver: Silver) -> DataFrame:
     return spark.read.parquet(silver.log)
 
@@ -245,56 +252,60 @@ def _base_with_lineage(raw: DataFrame) -> DataFrame:
 
 def _refresh_dimension(spark: SparkSession, silver: Silver, base: DataFrame,
                        n: int) -> tuple[int, int]:
-    prev_v = latest_version(spark, silver.dimension, before=n)
-    prev = read_dimension(spark, silver, prev_v)
-    seen_v = latest_version(spark, silver.seen, before=n)
-    seen = spark.read.parquet(silver.version("seen", seen_v))
     obs = collapse_observations(base.select(*spec.BASE_COLUMNS)).persist()
-    # A station is late when a new observation is not after everything already
-    # seen for it. Of two with the same time, the newer snapshot comes later.
-    check = obs.join(seen, KEY, "left").groupBy(KEY).agg(
-        F.max(F.coalesce((F.col(TS) <= F.col("last_ts")) | (F.col("ord") < F.col("last_ord")),
-                         F.lit(False)).cast("int")).alias("_late")).persist()
-    late = check.where(F.col("_late") == 1).select(KEY)
-    touched = check.select(KEY)
-    fast_ids = check.where(F.col("_late") == 0).select(KEY)
-
-    keyed = prev.where(F.col(KEY).isNotNull())
-    untouched = keyed.join(touched, KEY, "left_anti").unionByName(
-        prev.where(F.col(KEY).isNull()))
-    fast = scd2_apply(keyed.join(fast_ids, KEY, "left_semi"), obs.join(fast_ids, KEY, "left_semi"))
-    new_dim = untouched.unionByName(fast)
+    seen = read_seen(spark, silver, latest_version(spark, silver.seen, before=n))
+    _now_seen(seen, obs).write.mode("overwrite").parquet(silver.version("seen", n))
+    stations = read_seen(spark, silver, n).select(KEY, "late")
+    late = stations.where("late").select(KEY)
+
+    prev = read_dimension(spark, silver, latest_version(spark, silver.dimension, before=n))
+    marked = prev.join(stations, KEY, "left").persist()
+    untouched, before = marked.where("late IS NULL").drop("late"), marked.where("late IS NOT NULL").drop("late")
+    dim, news = before, obs
     if not late.isEmpty():
         initial = read_dimension(spark, silver, INITIAL).join(late, KEY, "left_semi")
         history = read_base(spark, silver, upto=n).select(*spec.BASE_COLUMNS).join(
             late, KEY, "left_semi")
-        new_dim = new_dim.unionByName(scd2_apply(initial, collapse_observations(history)))
+        dim = marked.where("NOT late").drop("late").unionByName(initial)
+        # scd2_apply reads this several times; it grows with the table, so it stays out of memory.
+        news = obs.join(late, KEY, "left_anti").unionByName(
+            collapse_observations(history)).persist(StorageLevel.DISK_ONLY)
+    new_dim = untouched.unionByName(scd2_apply(dim, news))
     new_dim.write.mode("overwrite").parquet(silver.version("dimension", n))
-
-    new_seen = seen.unionByName(obs.groupBy(KEY).agg(
-        F.max("ord").alias("last_ord"), F.max(TS).alias("last_ts"))).groupBy(KEY).agg(
-        F.max("last_ord").alias("last_ord"), F.max("last_ts").alias("last_ts"))
-    new_seen.write.mode("overwrite").parquet(silver.version("seen", n))
+    news.unpersist()
     obs.unpersist()
 
     # Only touched stations can change; compare their rows alone.
-    before = prev.join(touched, KEY, "left_semi").distinct()
-    after = read_dimension(spark, silver, n).join(touched, KEY, "left_semi")
-    gone = before.subtract(after)
-    added = after.subtract(before)
-    attrs = [c for c in spec.DIM_COLUMNS if c != "valid_to"]
-    closed = _closed(gone, added, attrs)
-    n_closed = closed.count()
-    n_added = added.count()
-    check.unpersist()
-    return n_closed, n_added - n_closed
-
-
-def _closed(gone: DataFrame, added: DataFrame, attrs: list[str]) -> DataFrame:
-    """Rows that only lost their open end: open before, closed after."""
-    a = added.where(F.col("valid_to").isNotNull()).select(*[F.col(c).alias(f"_a_{c}") for c in attrs])
-    g = gone.where(F.col("valid_to").isNull())
-    return g.join(a, [g[c].eqNullSafe(a[f"_a_{c}"]) for c in attrs], "left_semi")
+    after = read_dimension(spark, silver, n).join(stations.where("late IS NOT NULL"), KEY, "left_semi")
+    counts = _changes(before, after).first()
+    marked.unpersist()
+    return counts.closed, counts.opened
+
+
+def _now_seen(seen: DataFrame, obs: DataFrame) -> DataFrame:
+    """``seen`` after the observations of a batch.
+
+    A station is late when a new observation is not after everything already
+    seen for it. Of two with the same time, the newer snapshot comes later.
+    ``late`` is NULL for stations that the batch does not have.
+    """
+    rows = seen.drop("late").unionByName(obs.select(KEY, "ord", TS, F.lit(True).alias("_new")), allowMissingColumns=True)
+    late = (F.min(TS) <= F.max("last_ts")) | (F.min("ord") < F.max("last_ord"))
+    return rows.groupBy(KEY).agg(
+        F.greatest(F.max("last_ord"), F.max("ord")).alias("last_ord"), F.greatest(F.max("last_ts"), F.max(TS)).alias("last_ts"),
+        F.when(F.some("_new"), F.coalesce(late, F.lit(False))).alias("late"))
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many versions only lost their open end (``closed``), and how many other rows are new (``opened``)."""
+    rows = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    sides = rows.groupBy(*spec.DIM_COLUMNS).agg(F.every("_new").alias("_added"), (~F.some("_new")).alias("_gone"))
+    is_open = F.col("valid_to").isNull()
+    versions = sides.groupBy(*(c for c in spec.DIM_COLUMNS if c != "valid_to")).agg(
+        F.count_if("_added").alias("_added"),
+        (F.some(F.col("_gone") & is_open) & F.some(F.col("_added") & ~is_open)).cast("int").alias("_closed"))
+    added, closed = (F.coalesce(F.sum(c), F.lit(0)) for c in ("_added", "_closed"))
+    return versions.agg(closed.alias("closed"), (added - closed).alias("opened"))
 
 
 # -- the stream -----------------------------------------------------------

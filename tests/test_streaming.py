@@ -148,3 +148,34 @@ def test_a_refresh_shuffles_in_small_parts_and_leaves_the_session_alone(spark, t
     spark.createDataFrame(rows, RAW_DDL).coalesce(1).write.parquet(f"{tmp_path}/raw")
     run_once(spark, f"{tmp_path}/raw", f"{tmp_path}/silver")
     assert seen == [refresh.SHUFFLE_PART] and spark.conf.get(setting) == before != refresh.SHUFFLE_PART
+
+
+def test_late_stations_join_the_others_in_one_pass_over_their_observations(spark, tmp_path, monkeypatch):
+    silver, passes, apply = Silver(f"{tmp_path}/silver"), [], refresh.scd2_apply
+    monkeypatch.setattr(refresh, "scd2_apply", lambda dim, obs: passes.append(obs.storageLevel.useDisk) or apply(dim, obs))
+    init_silver(spark, silver)
+    # Made-up snapshots: S1 is late in the second batch, S2 is not, S3 appears only in the first.
+    first = {"2024-03-05_13-00-00.json": [doc(station="S1"), doc(station="S3")]}
+    second = {"2024-03-05_12-00-00.json": [doc(station="S1")], "2024-03-05_14-00-00.json": [doc(station="S2")]}
+    for n, files in enumerate((first, second)):
+        refresh.refresh_batch(spark, silver, spark.createDataFrame(raw_rows(files), RAW_DDL), n)
+    assert passes == [True, True]
+    assert sorted(r.bike_point_id for r in read_dimension(spark, silver).collect()) == ["S1", "S2", "S3"]
+    assert {r.bike_point_id: r.late for r in refresh.read_seen(spark, silver, 1).collect()} == {"S1": True, "S2": False, "S3": None}
+
+
+def test_changed_versions_count_as_sets_of_rows(spark):
+    from dockline import spec
+    from dockline.operators.tables import fitted
+
+    def dim(*rows):
+        table = spark.createDataFrame([(k, a, b) for k, a, b in rows], "k string, a string, b string")
+        schema = spark.createDataFrame([], spec.DIM_DDL).schema
+        named = {"bike_point_id": "k", "valid_from": "cast(a AS timestamp_ntz)", "valid_to": "cast(b AS timestamp_ntz)"}
+        return fitted(table.selectExpr(*(named.get(c, "NULL") for c in spec.DIM_COLUMNS)), schema)
+
+    before = dim(("A", "2024-03-01", None), ("A", "2024-03-01", None), ("B", "2024-03-01", None), (None, None, None))
+    after = dim(("A", "2024-03-01", "2024-03-02"), ("A", "2024-03-02", None), ("A", "2024-03-02", None),
+                ("B", "2024-03-01", None), (None, None, None))
+    assert refresh._changes(before, after).collect() == [(1, 1)]
+    assert refresh._changes(after, after).collect() == refresh._changes(dim(), dim()).collect() == [(0, 0)]
