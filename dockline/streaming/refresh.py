stream_run_once: count a batch's base rows once

Symptom: each batch of the refresh read its base rows again for the marks, the fact rows, the skipped rows and the log.
Evidence: the three runs over 0.01 GB of input read 1,534,665 rows.
Fix: base rows are counted once by load, file and snapshot into a small table; marks, skipped rows and the log are worked out from it, and only the fact rows read the base rows again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2942 -> 2096 s, shuffle 5.38 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 8.03 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 136 -> 191 MB; at 6 GB of input CPU 9277 -> 6236 s, shuffle 34.68 -> 30.58 GB, spill 0.00 -> 0.00 GB, read 48.49 -> 48.57 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 215 -> 143 MB; with hot keys, at 1 GB of input CPU 2326 -> 1790 s, shuffle 5.21 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 7.83 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 136 -> 235 MB.

@@ -6,7 +6,9 @@ to ``refresh_batch`` through ``foreachBatch``. A batch runs, in order:
 1. **base**: ``build_base`` over the batch, each load (distinct
    ``landed_at``) pivoted on its own; written to partition ``batch_id=N``.
 2. **fact**: base rows strictly newer than the mark, the newest snapshot in
-   the fact table before that load; written to partition ``batch_id=N``.
+   the fact table before that load; written to partition ``batch_id=N``. The
+   batch's rows are first counted by load, file and snapshot (``snapshots/v=N``);
+   marks, skipped rows and the log come from these counts.
    Marks come from earlier batches' log entries (and, within a batch, from
    earlier loads), never from this batch's own output, so a replay selects
    the same rows.
@@ -54,6 +56,7 @@ class Silver:
         self.fact = f"{self.root}/fact"
         self.dimension = f"{self.root}/dimension"
         self.seen = f"{self.root}/seen"
+        self.snapshots = f"{self.root}/snapshots"
         self.log = f"{self.root}/_log"
         self.skipped = f"{self.root}/_skipped"
         self.checkpoint = f"{self.root}/_checkpoints/refresh"
@@ -114,6 +117,12 @@ def read_seen(spark: SparkSession, silver: Silver, version: int) -> DataFrame:
     return spark.read.schema(ddl).parquet(silver.version("seen", version))
 
 
+def read_snapshots(spark: SparkSession, silver: Silver, version: int) -> DataFrame:
+    """How many base rows each load, file and snapshot of a batch gave, and how many of them lack a station."""
+    ddl = f"landed_at TIMESTAMP_NTZ, filename STRING, {TS} TIMESTAMP_NTZ, rows BIGINT, null_key_rows BIGINT"
+    return spark.read.schema(ddl).parquet(silver.version("snapshots", version))
+
+
 def read_log(spark: SparkSession, silver: Silver) -> DataFrame:
     return spark.read.parquet(silver.log)
 
@@ -142,11 +151,11 @@ def init_silver(spark: SparkSession, silver: Silver, fact: DataFrame | None = No
     dimension = dimension if dimension is not None else spark.createDataFrame([], spec.DIM_DDL)
     _write_partition(fact.select(*spec.FACT_COLUMNS).withColumn("batch_id", F.lit(INITIAL)),
                      silver.fact)
-    mark = fact.agg(F.max(TS).alias("mark_after"))
+    mark = fact.agg(F.max(TS).alias("mark_after"), F.count(F.lit(1)).alias("fact_rows"))
     log = mark.select(F.lit(INITIAL).cast("bigint").alias("batch_id"),
                       F.lit(None).cast("timestamp_ntz").alias("landed_at"),
                       F.lit(0).cast("bigint").alias("base_rows"),
-                      fact.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
+                      "fact_rows",
                       F.lit(0).cast("bigint").alias("fact_skipped"),
                       F.lit(None).cast("timestamp_ntz").alias("mark_before"),
                       "mark_after",
@@ -185,21 +194,26 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
     base = read_base(spark, silver).where(F.col("batch_id") == n).drop("batch_id")
     hook("base", n)
 
+    base.groupBy("landed_at", "filename", TS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_key_rows")
+    ).write.mode("overwrite").parquet(silver.version("snapshots", n))
+    snapshots = read_snapshots(spark, silver, n)
+
     # Fact: the mark before each load is the newest snapshot in fact before
     # this batch, or before an earlier load of this batch that passed it.
     log = read_log(spark, silver).where(F.col("batch_id") < n)
     prior = log.agg(F.max("mark_after")).scalar()
     start_mark = F.coalesce(prior, F.lit(floor).cast("timestamp_ntz")) if floor else prior
-    loads = base.groupBy("landed_at").agg(F.max(TS).alias("_load_max"))
+    loads = snapshots.groupBy("landed_at").agg(F.max(TS).alias("_load_max"))
     marks = with_earlier_max(loads, "landed_at", "_load_max", "_earlier").select(
-        "landed_at", F.greatest(start_mark, F.col("_earlier")).alias("mark"))
-    marked = base.join(marks, on=base["landed_at"].eqNullSafe(marks["landed_at"])).drop(
-        marks["landed_at"])
+        F.col("landed_at").alias("_load"), F.greatest(start_mark, F.col("_earlier")).alias("mark"))
+    of_load = F.col("landed_at").eqNullSafe(F.col("_load"))
     passed = F.coalesce(F.col(TS) > F.col("mark"), F.lit(False))
-    fact = marked.where(passed).select(*spec.FACT_COLUMNS)
+    fact = base.join(marks, of_load).where(passed).select(*spec.FACT_COLUMNS)
     _write_partition(fact.withColumn("batch_id", F.lit(n).cast("bigint")), silver.fact)
+    marked = snapshots.join(marks, of_load)
     skipped = marked.where(~passed).groupBy("filename", TS).agg(
-        F.count(F.lit(1)).alias("skipped_rows"), F.max("mark").alias("mark"))
+        F.sum("rows").alias("skipped_rows"), F.max("mark").alias("mark"))
     _write_partition(skipped.withColumn("batch_id", F.lit(n).cast("bigint")), silver.skipped)
     hook("fact", n)
 
@@ -209,13 +223,13 @@ def refresh_batch(spark: SparkSession, silver: Silver, batch: DataFrame, batch_i
 
     # One row a load, also for one without base rows.
     counts = marked.groupBy("landed_at").agg(
-        F.count(F.lit(1)).alias("base_rows"),
-        F.count(F.when(passed, 1)).alias("fact_rows"),
-        F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_key_rows"),
+        F.sum("rows").alias("base_rows"),
+        F.sum(F.when(passed, F.col("rows"))).alias("fact_rows"),
+        F.sum("null_key_rows").alias("null_key_rows"),
         F.max(TS).alias("_newest"), F.max("mark").alias("_mark"))
     every = raw.select(F.col("landed_at").alias("_landed")).distinct()
     logged = every.join(counts, F.col("_landed").eqNullSafe(F.col("landed_at")), "left")
-    is_last = F.col("_landed").eqNullSafe(raw.agg(F.max("landed_at")).scalar())
+    is_last = F.col("_landed").eqNullSafe(every.agg(F.max("_landed")).scalar())
 
     def rows(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0).cast("bigint"))

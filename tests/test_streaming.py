@@ -179,3 +179,19 @@ def test_changed_versions_count_as_sets_of_rows(spark):
                 ("B", "2024-03-01", None), (None, None, None))
     assert refresh._changes(before, after).collect() == [(1, 1)]
     assert refresh._changes(after, after).collect() == refresh._changes(dim(), dim()).collect() == [(0, 0)]
+
+
+def test_counts_of_a_batch_come_from_one_pass_over_its_base_rows(spark, tmp_path):
+    silver = Silver(f"{tmp_path}/silver")
+    init_silver(spark, silver)
+    # Made-up loads: the second holds an older snapshot with a station twice and one without an id, the third no base rows.
+    new, old = "2024-03-05_13-00-00.json", "2024-03-05_12-00-00.json"
+    rows = [*raw_rows({new: [doc(station="S1"), doc(station="S2")]}, "2024-03-05 13:01:00"),
+            *raw_rows({old: [doc(station="S1"), doc(station="S1"), doc(station=None)]}, "2024-03-05 13:02:00"),
+            *raw_rows({new: [doc(bag=[])]}, "2024-03-05 13:03:00")]
+    refresh.refresh_batch(spark, silver, spark.createDataFrame(rows, RAW_DDL), 0)
+    assert sorted((r.filename, r.rows, r.null_key_rows) for r in refresh.read_snapshots(spark, silver, 0).collect()) == [
+        (old, 2, 1), (new, 2, 0)]
+    log = read_log(spark, silver).where("batch_id = 0").orderBy("landed_at").collect()
+    assert [(r.base_rows, r.fact_rows, r.fact_skipped, r.null_key_rows) for r in log] == [(2, 2, 0, 0), (2, 0, 2, 1), (0, 0, 0, 0)]
+    assert [(r.filename, r.skipped_rows) for r in spark.read.parquet(silver.skipped).collect()] == [(old, 2)]
